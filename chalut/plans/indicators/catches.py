@@ -12,7 +12,7 @@ from chalut.plans.model import Model
 from chalut.plans.warehouse import UNKNOWN_F, UNKNOWN_M, UNKNOWN_ZONE
 
 AXES = ("categorie_nom", "produit")
-NO_LABEL = "–"
+NO_LABEL = "\u2013"
 
 
 def catches_by_month(m: Model) -> DataFrame:
@@ -65,7 +65,7 @@ def weight_by_zone(m: Model) -> DataFrame:
     b = m.wh.bridge_catch_zone
     z = m.wh.dim_fishing_zone.where(F.col("zone_peche_id").isNotNull()).select(
         F.col("zone_peche_id").alias("_z"), F.col("label").alias("_label"))
-    w = m.wh.staging.catches.select(F.col("capture_id").alias("_c"), "capture_poids_entier_total")
+    w = m.wh._catch_grain.select(F.col("capture_id").alias("_c"), "capture_poids_entier_total")
     j = (b.join(w, b["capture_id"] == w["_c"], "left")
           .join(z, b["zone_peche_id"] == z["_z"], "left"))
     allocated = F.col("facteur") * F.coalesce("capture_poids_entier_total", F.lit(0.0))

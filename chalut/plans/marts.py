@@ -101,7 +101,7 @@ class Marts:
     @cached_property
     def mart_trip_expense(self) -> DataFrame:
         """One row per (trip, expense type) with period, captain, vessel and preferred engine."""
-        e = self.wh.staging.expenses.join(F.broadcast(self.wh.staging.expense_types), "frais_id")
+        e = self.wh._expense_rows
         t = self.wh._trip_base.select(F.col("campagne_id").alias("_trip"), "temps_debut_key",
                                       "capitaine_id", "navire_id",
                                       F.col("campagne_jours_mer").alias("jours_mer"))

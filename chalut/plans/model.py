@@ -16,11 +16,11 @@ class Model:
     once per model object and shared by every indicator that uses it.
     """
 
-    def __init__(self, staging: Staging, warehouse: Warehouse | None = None,
+    def __init__(self, staging: Staging | None, warehouse: Warehouse | None = None,
                  marts: Marts | None = None):
         self.staging = staging
-        self.spark = staging.spark
         self.wh = warehouse or Warehouse(staging)
+        self.spark = self.wh.spark
         self.marts = marts or Marts(self.wh)
 
     @classmethod

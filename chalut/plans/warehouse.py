@@ -314,15 +314,20 @@ class Warehouse:
     @cached_property
     def fact_expense(self) -> DataFrame:
         """One row per (trip, expense type) with the label and the trip's inherited keys."""
-        e = self.staging.expenses
-        types = F.broadcast(self.staging.expense_types)
-        labelled = e.join(types, "frais_id", "inner")
+        labelled = self._expense_rows
         t = self.fact_trip.select(F.col("campagne_id").alias("_trip"), "carte_id", "navire_id",
                                   F.col("temps_debut_key").alias("temps_key"))
         out = labelled.join(t, labelled["campagne_id"] == t["_trip"], "left")
         return out.select("campagne_id", "frais_id", "libelle", "montant", "carte_id", "navire_id",
                           F.coalesce("temps_key", F.lit(-1)).alias("temps_key"))
 
+    @cached_property
+    def _expense_rows(self) -> DataFrame:
+        """Staged expenses with their type label (a broadcast lookup in the 13-row seed)."""
+        e = self.staging.expenses
+        return e.join(F.broadcast(self.staging.expense_types), "frais_id", "inner").select(
+            "campagne_id", "frais_id", "libelle", "montant")
+
     # ---- bridges ---------------------------------------------------------
 
     @cached_property

@@ -35,3 +35,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's outputs, under the shared checkpoint folder.
+
+    The cluster names its shared folder in ``spark.checkpoint.dir``; nothing
+    is written to a machine-local temporary folder.
+    """
+    import os
+    import uuid
+
+    base = checkpoint_dir(spark)
+    if not base:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
+    return os.path.join(base, "chalut", f"{name}-{uuid.uuid4().hex[:12]}")
