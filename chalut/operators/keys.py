@@ -49,3 +49,17 @@ def null_safe_equal(left: list[Column], right: list[Column]) -> Column:
         c = a.eqNullSafe(b)
         cond = c if cond is None else cond & c
     return cond
+
+
+def left_lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                spread_by: str) -> DataFrame:
+    """Left join ``left[left_key] == right[right_key]`` that keeps NULL keys off one partition.
+
+    Rows whose key is NULL can never match, yet a plain hash join sends them
+    all to the same shuffle partition. Here their join value is replaced by a
+    value built from the row's own ``spread_by`` column, which spreads them
+    over all partitions; the extra NULL test guarantees such rows never match.
+    """
+    key = F.col(left_key)
+    spread = F.coalesce(key, F.concat(F.lit("\u0000"), F.col(spread_by).cast("string")))
+    return left.join(right, (spread == right[right_key]) & key.isNotNull(), "left")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chalut.functions.dates import key_to_date
 from chalut.functions.text import NOT_GIVEN, NOT_GIVEN_F
+from chalut.operators.keys import left_lookup
 from chalut.plans.warehouse import UNKNOWN_F, UNKNOWN_M, Warehouse
 
 MARTS = ["mart_trip_performance", "mart_trip_catch", "mart_trip_expense"]
@@ -36,7 +37,7 @@ class Marts:
         p = self.wh.dim_person.where(F.col("personne_id").isNotNull()).select(
             F.col("personne_id").alias("_pid"), F.col("commune").alias("_commune"),
             F.col("sexe").alias("_sexe"))
-        return t.join(p, t["capitaine_id"] == p["_pid"], "left").drop("_pid")
+        return left_lookup(t, p, "capitaine_id", "_pid", "campagne_id").drop("_pid")
 
     @cached_property
     def mart_trip_performance(self) -> DataFrame:
@@ -112,7 +113,8 @@ class Marts:
         pe = self.wh.preferred_engine.select(F.col("navire_id").alias("_pe"),
                                              F.col("marque").alias("marque_moteur_principal"),
                                              F.col("carburant").alias("carburant_moteur_principal"))
-        j = j.join(v, j["navire_id"] == v["_v"], "left").join(pe, j["navire_id"] == pe["_pe"], "left")
+        j = left_lookup(j, v, "navire_id", "_v", "campagne_id")
+        j = left_lookup(j, pe, "navire_id", "_pe", "campagne_id")
         start = key_to_date(F.coalesce("temps_debut_key", F.lit(-1)))
         return j.select(
             "campagne_id", "frais_id", F.col("libelle").alias("nature_frais"), "montant",

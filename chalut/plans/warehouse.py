@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from chalut.functions.dates import date_key, duration_days
 from chalut.functions.numbers import null_unless, safe_int
 from chalut.functions.text import NOT_GIVEN_F, canonical_licence_type, clean_text, cut
-from chalut.operators.keys import dense_keys, distinct_keys, with_unknown_member
+from chalut.operators.keys import dense_keys, distinct_keys, left_lookup, with_unknown_member
 from chalut.operators.modelling import attach_rollup, pick_preferred
 from chalut.plans.staging import Staging
 
@@ -268,7 +268,7 @@ class Warehouse:
         lic = self.staging.licences.select(
             F.col("carte_id").alias("_carte"), F.col("carte_autorisation_navire_id").alias("navire_id"),
             "capitaine_id")
-        return t.join(lic, t["campagne_carte_id"] == lic["_carte"], "left").select(
+        return left_lookup(t, lic, "campagne_carte_id", "_carte", "campagne_id").select(
             "campagne_id", F.col("campagne_carte_id").alias("carte_id"), "navire_id", "capitaine_id",
             date_key("campagne_date_debut").alias("temps_debut_key"),
             date_key("campagne_date_fin").alias("temps_fin_key"),
@@ -303,7 +303,7 @@ class Warehouse:
         c = self._catch_grain
         t = self.fact_trip.select(F.col("campagne_id").alias("_trip"), "carte_id", "navire_id",
                                   F.col("temps_debut_key").alias("temps_key"))
-        out = c.join(t, c["campagne_id"] == t["_trip"], "left")
+        out = left_lookup(c, t, "campagne_id", "_trip", "capture_id")
         return out.select(
             "capture_id", "campagne_id", "carte_id", "navire_id",
             F.coalesce("temps_key", F.lit(-1)).alias("temps_key"),
@@ -356,15 +356,6 @@ class Warehouse:
                               [F.when(F.col("usage_moteur") == MAIN_ENGINE, 0).otherwise(1),
                                F.col("moteur_id")], ["marque", "carburant"])
 
-    @cached_property
-    def licence_captain(self) -> DataFrame:
-        """Licence id to its captain with the captain's municipality and sex from the person dimension."""
-        lic = self.fact_licence.select("carte_id", "capitaine_id")
-        p = self.dim_person.where(F.col("personne_id").isNotNull()).select(
-            F.col("personne_id").alias("_pid"), F.col("commune").alias("capitaine_commune"),
-            F.col("sexe").alias("capitaine_sexe"))
-        return lic.join(p, lic["capitaine_id"] == p["_pid"], "left").drop("_pid")
-
     # ---- keyed layer -----------------------------------------------------
 
     def keyed_dimensions(self) -> dict[str, DataFrame]:
