@@ -34,27 +34,19 @@ def duplicate_keys(df: DataFrame, table: str, key: list[str]) -> DataFrame:
     return _rows(dups, table, "duplicate_key", ", ".join(key), F.count(F.lit(1)))
 
 
-def null_keys(df: DataFrame, table: str, key: list[str], not_null: list[str] = ()) -> list[DataFrame]:
-    """Rows with a NULL in a key or mandatory column; one pass for all columns."""
-    cols = list(key) + [c for c in not_null if c not in key]
-    agg = df.agg(*[F.count_if(F.col(c).isNull()).cast("long").alias(c) for c in cols])
-    rule = {c: ("null_key" if c in key else "null_value") for c in cols}
+def column_rules(df: DataFrame, table: str, key: list[str], not_null: list[str] = (),
+                 limits: dict[str, int] | None = None) -> DataFrame:
+    """NULL keys, NULL mandatory values and over-long texts of one table, in a single pass."""
+    limits = {c: n for c, n in (limits or {}).items() if c in df.columns}
+    null_cols = list(key) + [c for c in not_null if c not in key]
+    rules = ([("null_key" if c in key else "null_value", c, F.count_if(F.col(c).isNull()))
+              for c in null_cols]
+             + [("too_long", c, F.count_if(F.length(c) > n)) for c, n in limits.items()])
+    agg = df.agg(*[cnt.cast("long").alias(f"r{i}") for i, (_, _, cnt) in enumerate(rules)])
     stacked = agg.select(F.inline(F.array(*[
-        F.struct(F.lit(rule[c]).alias("rule"), F.lit(c).alias("column_name"),
-                 F.col(c).alias("violations")) for c in cols])))
-    return [stacked.select(F.lit(table).alias("table_name"), "rule", "column_name", "violations")]
-
-
-def too_long(df: DataFrame, table: str, limits: dict[str, int]) -> DataFrame | None:
-    """Texts longer than their declared length, counted per column in one pass."""
-    cols = [c for c in limits if c in df.columns]
-    if not cols:
-        return None
-    agg = df.agg(*[F.count_if(F.length(c) > limits[c]).cast("long").alias(c) for c in cols])
-    stacked = agg.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("violations")) for c in cols])))
-    return stacked.select(F.lit(table).alias("table_name"), F.lit("too_long").alias("rule"),
-                          "column_name", "violations")
+        F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"),
+                 F.col(f"r{i}").alias("violations")) for i, (rule, col, _) in enumerate(rules)])))
+    return stacked.select(F.lit(table).alias("table_name"), "rule", "column_name", "violations")
 
 
 def orphans(child: DataFrame, table: str, column: str, parent: DataFrame,

@@ -85,9 +85,20 @@ def _figures(m: Model, ref: dt.date) -> DataFrame:
     return side_by_side(*frames)
 
 
-def kpi_themes(m: Model, ref: dt.date | str = DEFAULT_REF) -> DataFrame:
-    """The headline figures of the sociological, fleet, environmental, activity and economic themes."""
+# Tables read by several figures; materialised once per report.
+SHARED_TABLES = ["dim_person", "dim_vessel", "dim_species", "dim_fishing_zone", "_catch_grain",
+                 "bridge_catch_zone", "mart_trip_performance", "mart_trip_catch", "mart_trip_expense"]
+
+
+def kpi_themes(m: Model, ref: dt.date | str = DEFAULT_REF, materialize: bool = True) -> DataFrame:
+    """The headline figures of the sociological, fleet, environmental, activity and economic themes.
+
+    With ``materialize`` the tables that several figures share are
+    checkpointed first (see ``Model.materialize``), so each is built once.
+    """
     ref = as_date(ref)
+    if materialize:
+        m.materialize(SHARED_TABLES)
     y = ref.year
     # (theme, code, label, value column, decimals, unit, previous-value column, text column)
     spec = [

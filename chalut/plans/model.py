@@ -32,3 +32,17 @@ class Model:
         if name.startswith("mart_"):
             return self.marts.table(name)
         return self.wh.table(name)
+
+    def materialize(self, names: list[str]) -> "Model":
+        """Checkpoint the named tables once, so every later use reads them instead of rebuilding.
+
+        For reports that read the same marts many times. The checkpoint goes to
+        the shared folder named by the session's checkpoint directory; without
+        one the tables stay lazy. Returns this model.
+        """
+        if not self.spark.sparkContext.getCheckpointDir():
+            return self
+        for name in names:
+            owner = self.marts if name.startswith("mart_") else self.wh
+            owner.__dict__[name] = getattr(owner, name).checkpoint(eager=True)
+        return self

@@ -87,8 +87,7 @@ def stage_snapshot(spark: SparkSession, source: str, store: TableStore,
     """Load the five datasets into the staging layer, refusing the load on any blocking violation."""
     staging = Staging.from_source(spark, source, fmt)
     staging.require_clean()
-    for name, df in staging.tables.items():
-        store.write(df, "staging", name)
+    store.write_all(staging.tables, "staging")
     stored = store.require("staging", STAGING_TABLES)
     bad = checks.load_count_check(staging, stored).where(~F.col("ok")).collect()
     if bad:
@@ -106,11 +105,8 @@ def build_warehouse(spark: SparkSession, store: TableStore, log_checks: bool = T
     staging = Staging.from_tables(spark, store.require("staging", STAGING_TABLES))
     wh = Warehouse(staging)
     keyed = wh.keyed_dimensions()
-    for name in DIMENSIONS:
-        store.write(keyed[name], "warehouse", name)
-    for name in TABLES:
-        if name not in DIMENSIONS:
-            store.write(wh.table(name), "warehouse", name)
+    store.write_all({name: keyed[name] for name in DIMENSIONS}, "warehouse")
+    store.write_all({name: wh.table(name) for name in TABLES if name not in DIMENSIONS}, "warehouse")
     if log_checks:
         m = Model(staging, StoredWarehouse(spark, store.require("warehouse", TABLES), staging))
         _log_rows("unknown rates", checks.unknown_rates(m))
@@ -125,8 +121,7 @@ def build_marts(spark: SparkSession, store: TableStore, log_checks: bool = True)
     """Rebuild the three trip marts from the stored warehouse."""
     wh = StoredWarehouse(spark, store.require("warehouse", MART_INPUTS))
     marts = Marts(wh)
-    for name in MARTS:
-        store.write(marts.table(name), "marts", name)
+    store.write_all({name: marts.table(name) for name in MARTS}, "marts")
     if log_checks:
         stored = store.require("marts", MARTS)
         m = Model(None, wh, _StoredMarts(stored))

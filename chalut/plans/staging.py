@@ -106,9 +106,9 @@ class Staging:
         """Key, NULL, length and reference checks of one staging table."""
         spec = S.STAGED[name]
         df = self._tables[name]
-        parts: list[DataFrame | None] = [Q.duplicate_keys(df, name, list(spec.key))]
-        parts += Q.null_keys(df, name, list(spec.key), list(spec.not_null))
-        parts.append(Q.too_long(df, name, spec.text_limits))
+        parts: list[DataFrame | None] = [
+            Q.duplicate_keys(df, name, list(spec.key)),
+            Q.column_rules(df, name, list(spec.key), list(spec.not_null), spec.text_limits)]
         if with_references:
             for ref in spec.references:
                 parts.append(Q.orphans(df, name, ref.column, self._tables[ref.parent],

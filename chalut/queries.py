@@ -95,8 +95,7 @@ def load_count_check(spark, source):
     store = TableStore(spark, scratch_dir(spark, "layers"))
     st = Staging.from_source(spark, source)
     st.require_clean()
-    for name, df in st.tables.items():
-        store.write(df, "staging", name)
+    store.write_all(st.tables, "staging")
     return checks.load_count_check(st, store.require("staging", S.STAGING_TABLES))
 
 

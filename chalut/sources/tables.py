@@ -8,6 +8,7 @@ output is touched.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +36,18 @@ class TableStore:
         df.write.mode("overwrite").parquet(path)
         return path
 
+    def write_all(self, tables: dict[str, DataFrame], layer: str, parallel: int = 4) -> None:
+        """Write independent tables of one layer as concurrent Spark jobs.
+
+        Small tables leave most executors idle when written one after another;
+        submitting several jobs at once keeps the cluster busy. Any failure is
+        raised after the other writes finish.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            futures = [pool.submit(self.write, df, layer, name) for name, df in tables.items()]
+            for f in futures:
+                f.result()
+
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 
