@@ -1,4 +1,10 @@
-"""What is caught: catches by month, species, product and zone, and headline figures."""
+"""What is caught: catches by month, species, product and zone, and headline figures.
+
+Catch counts are plain counts of catch rows: the catch id is the staging key,
+checked unique when a load is accepted, and a plain count combines map-side.
+Only where one catch can reach the same group twice (two zones with one
+label) is a distinct count used.
+"""
 
 from __future__ import annotations
 
@@ -19,7 +25,7 @@ def catches_by_month(m: Model) -> DataFrame:
     """Catches, weight and quantity per month of the trip start, for dated catches."""
     c = m.wh.fact_catch.where(F.col("temps_key") != -1)
     return (c.groupBy(month_of(key_to_date(F.col("temps_key"))).alias("month"))
-             .agg(F.count_distinct("capture_id").cast("long").alias("catches"),
+             .agg(F.count("capture_id").cast("long").alias("catches"),
                   F.coalesce(F.sum("capture_poids_entier_total"), F.lit(0.0)).alias("weight"),
                   F.coalesce(F.sum("capture_nombre"), F.lit(0.0)).alias("quantity"))
              .orderBy("month"))
@@ -55,7 +61,7 @@ def catches_by_species(m: Model, axis: str = "categorie_nom") -> DataFrame:
     rows = _species_labels(m, axis)
     g = rows.groupBy("label").agg(
         F.coalesce(F.sum("capture_poids_entier_total"), F.lit(0.0)).alias("weight"),
-        F.count_distinct("capture_id").cast("long").alias("catches"),
+        F.count("capture_id").cast("long").alias("catches"),
         F.coalesce(F.sum("capture_valeurxpf"), F.lit(0.0)).alias("value"))
     return share_of_total(g, "weight", "weight_pct").orderBy(F.desc("weight"), "label")
 
@@ -78,8 +84,8 @@ def weight_by_zone(m: Model) -> DataFrame:
 
 def zoned_catch_share(m: Model) -> DataFrame:
     """One row: percentage of catch lines having at least one fishing zone."""
-    zoned = m.wh.bridge_catch_zone.agg(F.count_distinct("capture_id").alias("_zoned"))
-    allc = m.wh._catch_grain.agg(F.count_distinct("capture_id").alias("_all"))
+    zoned = m.wh.zoned_catches.agg(F.count(F.lit(1)).alias("_zoned"))
+    allc = m.wh._catch_grain.agg(F.count("capture_id").alias("_all"))
     both = side_by_side(zoned, allc)
     return both.select(pct(F.col("_zoned"), F.col("_all")).alias("pct"))
 
@@ -97,7 +103,7 @@ def catch_summary(m: Model) -> DataFrame:
     """One row of headline catch figures."""
     c = m.wh._catch_grain
     totals = c.agg(
-        F.count_distinct("capture_id").cast("long").alias("catches"),
+        F.count("capture_id").cast("long").alias("catches"),
         F.coalesce(F.sum("capture_poids_entier_total"), F.lit(0.0)).alias("weight"),
         F.coalesce(F.sum("capture_valeurxpf"), F.lit(0.0)).alias("value"),
         F.avg("capture_poids_entier_total").alias("mean_weight"))

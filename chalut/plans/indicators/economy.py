@@ -190,7 +190,7 @@ def year_to_date_stats(m: Model, ref: dt.date | str = DEFAULT_REF, shift: int =
     start = dt.date(end.year, 1, 1)
     t = m.marts.mart_trip_performance.where(F.col("date_debut").between(F.lit(start), F.lit(end)))
     totals = t.agg(
-        F.count_distinct("campagne_id").cast("long").alias("trips"),
+        F.count("campagne_id").cast("long").alias("trips"),
         F.sum("jours_mer").alias("sea_days"),
         F.coalesce(F.sum("jours_peche"), F.lit(0.0)).alias("_fishing"),
         *[F.sum(c).alias(a) for a, c in MONEY])

@@ -73,7 +73,7 @@ def _figures(m: Model, ref: dt.date) -> DataFrame:
              y_median_captain=F.col("median_captain_profit")),
         _one(ytd1, p_trips=F.col("trips"), p_sea=F.col("sea_days"), p_revenue=F.col("revenue"),
              p_cost=F.col("cost"), p_profit=F.col("profit")),
-        m.marts.mart_trip_performance.agg(F.count_distinct("campagne_id").alias("all_trips")),
+        m.marts.mart_trip_performance.agg(F.count("campagne_id").alias("all_trips")),
         _one(activity.trip_duration_stats(m), mean_days=F.col("mean_days")),
         per_trip,
         activity.active_trips(m, ref).agg(F.count(F.lit(1)).alias("active_trips")),
@@ -87,7 +87,7 @@ def _figures(m: Model, ref: dt.date) -> DataFrame:
 
 # Tables read by several figures; materialised once per report.
 SHARED_TABLES = ["dim_person", "dim_vessel", "dim_species", "dim_fishing_zone", "_catch_grain",
-                 "bridge_catch_zone", "mart_trip_performance", "mart_trip_catch", "mart_trip_expense"]
+                 "bridge_catch_zone", "zoned_catches", "mart_trip_performance", "mart_trip_catch", "mart_trip_expense"]
 
 
 def kpi_themes(m: Model, ref: dt.date | str = DEFAULT_REF, materialize: bool = True) -> DataFrame:

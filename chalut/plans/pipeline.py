@@ -69,6 +69,11 @@ class StoredWarehouse(Warehouse):
             "transformation", "unknown_technique", "capture_nombre", "capture_poids_entier_total",
             "capture_poids_transf_total", "capture_valeurxpf")
 
+    @property
+    def zoned_catches(self) -> DataFrame:
+        return self._stored["bridge_catch_zone"].groupBy("capture_id").agg(
+            F.collect_list("zone_peche_id").alias("_zones"))
+
     @property
     def _expense_rows(self) -> DataFrame:
         return self._stored["fact_expense"].select("campagne_id", "frais_id", "libelle", "montant")

@@ -331,11 +331,16 @@ class Warehouse:
     # ---- bridges ---------------------------------------------------------
 
     @cached_property
-    def bridge_catch_zone(self) -> DataFrame:
-        """Each catch linked to its distinct zones with factor 1/n (one shuffle by catch id)."""
+    def zoned_catches(self) -> DataFrame:
+        """One row per catch having a zone, with its distinct zone ids."""
         z = self.staging.catch_zones.where(F.col("zone_peche_id").isNotNull())
-        per_catch = z.groupBy("capture_id").agg(
+        return z.groupBy("capture_id").agg(
             F.array_distinct(F.collect_list("zone_peche_id")).alias("_zones"))
+
+    @cached_property
+    def bridge_catch_zone(self) -> DataFrame:
+        """Each catch linked to its distinct zones with factor 1/n (one shuffle by catch id)."""
+        per_catch = self.zoned_catches
         n = F.size("_zones")
         return per_catch.select("capture_id", F.explode("_zones").alias("zone_peche_id"),
                                 n.cast("int").alias("nb_zones"),
