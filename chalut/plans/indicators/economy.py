@@ -11,6 +11,7 @@ from chalut.functions.dates import as_date, same_day_years_before
 from chalut.functions.numbers import pct, ratio, variation
 from chalut.functions.text import NOT_GIVEN
 from chalut.operators.modelling import share_of_total, side_by_side
+from chalut.operators.quantiles import exact_quantiles
 from chalut.plans.indicators import DEFAULT_REF
 from chalut.plans.indicators import people
 from chalut.plans.model import Model
@@ -46,24 +47,31 @@ def profit_by_captain_year(m: Model) -> DataFrame:
 
 
 def captain_profit_summary(m: Model) -> DataFrame:
-    """Per year: captains, median and mean captain profit, percentage of captains losing money."""
+    """Per year: captains, median and mean captain profit, percentage of captains losing money.
+
+    The median is exact and computed without holding a year's values in one task.
+    """
     g = profit_by_captain_year(m)
     p = F.col("profit")
-    return (g.groupBy("annee").agg(
+    stats = g.groupBy("annee").agg(
         F.count_distinct("capitaine_id").cast("long").alias("captains"),
-        F.median(p).cast("double").alias("median_profit"),
         F.avg(p).cast("double").alias("mean_profit"),
-        pct(F.count_if(p < 0), F.count(F.lit(1))).alias("loss_pct")).orderBy("annee"))
+        pct(F.count_if(p < 0), F.count(F.lit(1))).alias("loss_pct"))
+    med = exact_quantiles(g, "profit", [0.5], ["annee"]).select(
+        "annee", F.col("q0").alias("median_profit"))
+    return (stats.join(med, "annee", "left")
+                 .select("annee", "captains", "median_profit", "mean_profit", "loss_pct")
+                 .orderBy("annee"))
 
 
 def profit_quartiles(m: Model) -> DataFrame:
     """Per year: minimum, exact quartiles (linear interpolation) and maximum of captain profit."""
     g = profit_by_captain_year(m).where(F.col("profit").isNotNull())
-    q = F.percentile(F.col("profit"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (g.groupBy("annee").agg(F.min("profit").alias("min"), q.alias("_q"),
-                                   F.max("profit").alias("max"))
-             .select("annee", "min", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                     F.col("_q")[2].alias("q3"), "max").orderBy("annee"))
+    ends = g.groupBy("annee").agg(F.min("profit").alias("min"), F.max("profit").alias("max"))
+    qs = exact_quantiles(g, "profit", [0.25, 0.5, 0.75], ["annee"])
+    return (ends.join(qs, "annee", "inner")
+                .select("annee", "min", F.col("q0").alias("q1"), F.col("q1").alias("median"),
+                        F.col("q2").alias("q3"), "max").orderBy("annee"))
 
 
 def profit_quartiles_approx(m: Model, accuracy: int = 10000) -> DataFrame:
@@ -84,11 +92,13 @@ def trip_profitability(m: Model) -> DataFrame:
     """One row: mean revenue, cost and profit, median profit, loss share and identity gaps."""
     t = m.marts.mart_trip_performance
     p = F.col("campagne_benefice")
-    return t.agg(F.avg("campagne_recette").alias("mean_revenue"),
-                 F.avg("campagne_depense").alias("mean_cost"),
-                 F.avg(p).alias("mean_profit"), F.median(p).cast("double").alias("median_profit"),
-                 pct(F.count_if(p < 0), F.count(F.lit(1))).alias("loss_pct"),
-                 F.count_if(F.abs(_gap()) > TOLERANCE).cast("long").alias("gaps"))
+    stats = t.agg(F.avg("campagne_recette").alias("mean_revenue"),
+                  F.avg("campagne_depense").alias("mean_cost"), F.avg(p).alias("mean_profit"),
+                  pct(F.count_if(p < 0), F.count(F.lit(1))).alias("loss_pct"),
+                  F.count_if(F.abs(_gap()) > TOLERANCE).cast("long").alias("gaps"))
+    med = exact_quantiles(t, "campagne_benefice", [0.5]).select(F.col("q0").alias("median_profit"))
+    return side_by_side(stats, med).select("mean_revenue", "mean_cost", "mean_profit", "median_profit",
+                                           "loss_pct", "gaps")
 
 
 def trip_profit_bands(m: Model) -> DataFrame:
@@ -196,10 +206,10 @@ def year_to_date_stats(m: Model, ref: dt.date | str = DEFAULT_REF, shift: int =
         *[F.sum(c).alias(a) for a, c in MONEY])
     per_captain = t.groupBy("capitaine_id").agg(F.sum("campagne_benefice").alias("_p")).where(
         F.col("_p").isNotNull())
-    captains = per_captain.agg(F.median("_p").cast("double").alias("median_captain_profit"),
-                               pct(F.count_if(F.col("_p") < 0), F.count(F.lit(1)))
+    captains = per_captain.agg(pct(F.count_if(F.col("_p") < 0), F.count(F.lit(1)))
                                .alias("losing_captains_pct"))
-    row = side_by_side(totals, captains)
+    median = exact_quantiles(per_captain, "_p", [0.5]).select(F.col("q0").alias("median_captain_profit"))
+    row = side_by_side(totals, captains, median)
     return row.select("trips", "sea_days", pct(F.col("_fishing"), F.col("sea_days")).alias("fishing_pct"),
                       "revenue", "cost", "profit", "median_captain_profit", "losing_captains_pct")
 
