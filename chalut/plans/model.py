@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chalut.plans.marts import Marts
@@ -42,7 +44,10 @@ class Model:
         """
         if not self.spark.sparkContext.getCheckpointDir():
             return self
-        for name in names:
-            owner = self.marts if name.startswith("mart_") else self.wh
-            owner.__dict__[name] = getattr(owner, name).checkpoint(eager=True)
+        owners = {n: (self.marts if n.startswith("mart_") else self.wh) for n in names}
+        frames = {n: getattr(owner, n) for n, owner in owners.items()}
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            done = dict(zip(frames, pool.map(lambda df: df.checkpoint(eager=True), frames.values())))
+        for n, df in done.items():
+            owners[n].__dict__[n] = df
         return self

@@ -126,9 +126,11 @@ def build_marts(spark: SparkSession, store: TableStore, log_checks: bool = True)
     """Rebuild the three trip marts from the stored warehouse."""
     wh = StoredWarehouse(spark, store.require("warehouse", MART_INPUTS))
     marts = Marts(wh)
-    store.write_all({name: marts.table(name) for name in MARTS}, "marts")
+    # Marts are laid out by start year, so year-filtered report reads prune files.
+    store.write_all({name: marts.table(name) for name in MARTS}, "marts",
+                    partition_by={name: ["annee"] for name in MARTS})
     if log_checks:
-        stored = store.require("marts", MARTS)
+        stored = {n: _in_mart_order(df, n, marts) for n, df in store.require("marts", MARTS).items()}
         m = Model(None, wh, _StoredMarts(stored))
         _log_rows("profit identity gaps",
                   economy.profit_identity_gaps(m).agg(F.count(F.lit(1)).alias("trips")))
@@ -136,6 +138,11 @@ def build_marts(spark: SparkSession, store: TableStore, log_checks: bool = True)
     return _counts(store, "marts", MARTS)
 
 
+def _in_mart_order(df: DataFrame, name: str, marts: Marts) -> DataFrame:
+    """A stored mart with its columns back in declared order (the partition column moves last)."""
+    return df.select(*marts.table(name).columns)
+
+
 class _StoredMarts:
     def __init__(self, tables: dict[str, DataFrame]):
         self._t = tables

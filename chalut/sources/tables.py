@@ -31,12 +31,17 @@ class TableStore:
             raise ValueError(f"unknown layer {layer!r}")
         return os.path.join(self.root, layer, name)
 
-    def write(self, df: DataFrame, layer: str, name: str) -> str:
+    def write(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> str:
+        """Replace one table; ``partition_by`` lays files out by those columns for pruning."""
         path = self.path(layer, name)
-        df.write.mode("overwrite").parquet(path)
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return path
 
-    def write_all(self, tables: dict[str, DataFrame], layer: str, parallel: int = 4) -> None:
+    def write_all(self, tables: dict[str, DataFrame], layer: str, parallel: int = 4,
+                  partition_by: dict[str, list[str]] | None = None) -> None:
         """Write independent tables of one layer as concurrent Spark jobs.
 
         Small tables leave most executors idle when written one after another;
@@ -44,7 +49,8 @@ class TableStore:
         raised after the other writes finish.
         """
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            futures = [pool.submit(self.write, df, layer, name) for name, df in tables.items()]
+            futures = [pool.submit(self.write, df, layer, name, (partition_by or {}).get(name))
+                       for name, df in tables.items()]
             for f in futures:
                 f.result()
 

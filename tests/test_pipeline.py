@@ -52,7 +52,9 @@ def test_stored_tables_equal_lazy_model(spark, sf0001, built):
             stored = stored.drop(key)
         assert stored.exceptAll(m.table(name)).count() == 0, name
     for name in MARTS:
-        assert store.read("marts", name).exceptAll(m.table(name)).count() == 0, name
+        stored = store.read("marts", name).select(*m.table(name).columns)
+        assert stored.exceptAll(m.table(name)).count() == 0, name
+        assert m.table(name).exceptAll(stored).count() == 0, name
 
 
 def test_resume_from_staging_gives_same_tables(spark, built):
