@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from chalut.functions.formatting import format_amount, format_day, format_month
 from chalut.plans import checks, pipeline
 from chalut.plans.indicators import activity, catches, economy, fleet, kpis, people
+from chalut.plans.marts import Marts
 from chalut.plans.model import Model
+from chalut.plans.warehouse import Warehouse
 from chalut.plans.staging import Staging
 from chalut.sources import schemas as S
 from chalut.sources.export import export_csv
@@ -41,57 +43,70 @@ def _staged(spark: SparkSession, source: str, table: str) -> DataFrame:
 # ---- staging -----------------------------------------------------------------
 
 def stage_vessels(spark, source):
+    """Vessels staged flat (engine array split off), refused on a blocking violation."""
     return _staged(spark, source, S.VESSELS)
 
 
 def stage_engines(spark, source):
+    """One staged row per vessel engine, carrying the vessel id; refused on a blocking violation."""
     return _staged(spark, source, "navire_moteur")
 
 
 def stage_licences(spark, source):
+    """Licences staged flat (fishery array split off), refused on a blocking violation."""
     return _staged(spark, source, S.LICENCES)
 
 
 def stage_licence_fisheries(spark, source):
+    """One staged row per (licence, specific fishery); refused on a blocking violation."""
     return _staged(spark, source, "carte_pecherie_specifique")
 
 
 def stage_trips(spark, source):
+    """Trips staged flat (expense array split off), refused on a blocking violation."""
     return _staged(spark, source, S.TRIPS)
 
 
 def stage_trip_expenses(spark, source):
+    """One staged row per non-null amount of each trip's expense object; zeros kept."""
     st = Staging.from_source(spark, source)
     st.require_clean(["campagne_frais", S.TRIPS])
     return st.expenses
 
 
 def stage_catches(spark, source):
+    """Catch lines staged flat (zone array split off), refused on a blocking violation."""
     return _staged(spark, source, S.CATCHES)
 
 
 def stage_catch_zones(spark, source):
+    """One staged row per (catch, fishing zone); refused on a blocking violation."""
     return _staged(spark, source, "capture_zone")
 
 
 def stage_grid(spark, source):
+    """Grid cells staged with their declared columns; refused on a blocking violation."""
     return _staged(spark, source, S.GRID)
 
 
 def staging_blocking_checks(spark, source):
+    """Every blocking staging violation (table, rule, column, count); empty means the load may proceed."""
     return checks.staging_blocking_checks(Staging.from_source(spark, source))
 
 
 def relation_statistics(spark, source):
+    """Non-null, matched and orphan counts of the eight staging references."""
     return checks.relation_statistics(Staging.from_source(spark, source))
 
 
 def stage_snapshot(spark, source):
+    """Load all staging tables (refusing the load on any violation) and report stored row counts."""
     store = TableStore(spark, scratch_dir(spark, "layers"))
     return pipeline.stage_snapshot(spark, source, store)
 
 
 def load_count_check(spark, source):
+    """Stored staging row counts against the counts implied by the source records."""
     store = TableStore(spark, scratch_dir(spark, "layers"))
     st = Staging.from_source(spark, source)
     st.require_clean()
@@ -100,6 +115,7 @@ def load_count_check(spark, source):
 
 
 def unwrap_landed_pages(spark, source):
+    """Landed page payloads as records per dataset, with unusable pages and cursors flagged."""
     pages = spark.read.parquet(os.path.join(source, "landing_pages.parquet"))
     return unwrap_pages(pages)
 
@@ -124,8 +140,9 @@ def write_snapshots(spark, source, datasets: list[str] | None = None):
 def _wh_table(name):
     def run(spark, source):
         return model(spark, source).table(name)
+    owner = Marts if name.startswith("mart_") else Warehouse
     run.__name__ = name
-    run.__doc__ = f"The {name} table built from the source datasets."
+    run.__doc__ = getattr(owner, name).__doc__
     return run
 
 
@@ -152,12 +169,14 @@ mart_trip_expense = _wh_table("mart_trip_expense")
 
 
 def build_warehouse(spark, source):
+    """Load staging, rebuild the 17 warehouse tables and report their row counts."""
     store = TableStore(spark, scratch_dir(spark, "layers"))
     pipeline.stage_snapshot(spark, source, store)
     return pipeline.build_warehouse(spark, store)
 
 
 def build_marts(spark, source):
+    """Load staging and the warehouse, rebuild the three trip marts and report their row counts."""
     store = TableStore(spark, scratch_dir(spark, "layers"))
     pipeline.stage_snapshot(spark, source, store)
     pipeline.build_warehouse(spark, store, log_checks=False)
@@ -174,32 +193,39 @@ def run_from_layer(spark, source, start: str = "staging"):
 
 
 def data_fingerprint(spark, source):
+    """Short SHA-1 of the row counts of the nine reporting views: a cheap change detector."""
     return pipeline.data_fingerprint(model(spark, source))
 
 
 # ---- checks ------------------------------------------------------------------
 
 def unknown_rates(spark, source):
+    """How often facts and the performance mart fall back to unknown members."""
     return checks.unknown_rates(model(spark, source))
 
 
 def missed_technique_lookups(spark, source):
+    """Catches on the unknown technique although their pair is a real technique row."""
     return checks.missed_technique_lookups(model(spark, source))
 
 
 def grain_and_weight_checks(spark, source):
+    """Repeated person ids in the person dimension and catches whose zone factors miss 1."""
     return checks.grain_and_weight_checks(model(spark, source))
 
 
 def licence_revenue_reconciliation(spark, source):
+    """Licences whose revenue differs from their trips' revenue by more than 1 XPF."""
     return economy.licence_revenue_reconciliation(model(spark, source))
 
 
 def profit_identity_gaps(spark, source):
+    """Trips whose declared profit differs from revenue minus cost by more than 1 XPF."""
     return economy.profit_identity_gaps(model(spark, source))
 
 
 def layer_reconciliation(spark, source):
+    """Mart counts and totals beside those of the warehouse facts they come from."""
     return checks.layer_reconciliation(model(spark, source))
 
 
