@@ -8,12 +8,12 @@ from chalut.functions.text import (canonical_licence_type, clean_text, label_mis
                                    strip_space, is_woman)
 from chalut.functions.numbers import safe_int, null_unless, ratio, pct, variation
 from chalut.functions.dates import (date_key, key_to_date, duration_days, age_years,
-                                    same_day_years_before, year_start, month_of)
-from chalut.functions.bands import Band, band_label, band_ordinal, bands_frame
+                                    same_day_years_before, month_of)
+from chalut.functions.bands import Band, band_counts
 
 __all__ = [
     "canonical_licence_type", "clean_text", "label_missing", "strip_space", "is_woman",
     "safe_int", "null_unless", "ratio", "pct", "variation",
     "date_key", "key_to_date", "duration_days", "age_years", "same_day_years_before",
-    "year_start", "month_of", "Band", "band_label", "band_ordinal", "bands_frame",
+    "month_of", "Band", "band_counts",
 ]

@@ -1,56 +1,44 @@
-"""Ordered labelled bands (histogram buckets)."""
+"""Ordered labelled bands and dense per-band counts."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 @dataclass(frozen=True)
 class Band:
-    """A labelled range [low, high) or [low, high]; None leaves a side open."""
+    """A labelled range of values: low ≤ v and v < high (or v ≤ high); None leaves a side open."""
 
     label: str
     low: float | None = None
     high: float | None = None
     high_inclusive: bool = False
 
-
-def _matches(c: Column, b: Band) -> Column:
-    cond = F.lit(True)
-    if b.low is not None:
-        cond = cond & (c >= F.lit(b.low))
-    if b.high is not None:
-        cond = cond & ((c <= F.lit(b.high)) if b.high_inclusive else (c < F.lit(b.high)))
-    return cond
-
-
-def band_label(col: Column | str, bands: list[Band], null_label: str | None = None) -> Column:
-    """Label of the first band holding the value; ``null_label`` for NULL, else NULL."""
-    c = F.col(col) if isinstance(col, str) else col
-    out = F.lit(null_label) if null_label is not None else F.lit(None).cast("string")
-    expr = None
-    for b in bands:
-        expr = (F.when(_matches(c, b), F.lit(b.label)) if expr is None
-                else expr.when(_matches(c, b), F.lit(b.label)))
-    return F.when(c.isNull(), out).otherwise(expr)
-
-
-def band_ordinal(col: Column | str, bands: list[Band]) -> Column:
-    """1-based position of the band holding the value, NULL if none."""
-    c = F.col(col) if isinstance(col, str) else col
-    expr = None
-    for i, b in enumerate(bands, start=1):
-        expr = F.when(_matches(c, b), F.lit(i)) if expr is None else expr.when(_matches(c, b), F.lit(i))
-    return expr
-
-
-def bands_frame(spark: SparkSession, labels: list[str], label_col: str = "band",
-                ordinal_col: str = "ordinal", first: int = 1) -> DataFrame:
-    """A small literal table of band labels with their ordinals, for dense histograms."""
-    schema = T.StructType([T.StructField(ordinal_col, T.IntegerType(), False),
-                           T.StructField(label_col, T.StringType(), False)])
-    return spark.createDataFrame([(i, lab) for i, lab in enumerate(labels, start=first)], schema)
+    def holds(self, c: Column) -> Column:
+        cond = c.isNotNull()
+        if self.low is not None:
+            cond = cond & (c >= F.lit(self.low))
+        if self.high is not None:
+            cond = cond & ((c <= F.lit(self.high)) if self.high_inclusive else (c < F.lit(self.high)))
+        return cond
+
+
+def band_counts(df: DataFrame, value: Column | str, bands: list[Band], count_name: str,
+                null_label: str | None = None) -> DataFrame:
+    """One row per band, in band order, with the number of rows whose value it holds.
+
+    Dense by construction: every band appears, empty ones with 0. With
+    ``null_label``, a last band counts the rows whose value is NULL. The counts
+    come from a single aggregation (no join to a band table).
+    """
+    c = F.col(value) if isinstance(value, str) else value
+    conds = [(b.label, b.holds(c)) for b in bands]
+    if null_label is not None:
+        conds.append((null_label, c.isNull()))
+    agg = df.agg(*[F.count_if(cond).cast("long").alias(f"_b{i}") for i, (_, cond) in enumerate(conds)])
+    return agg.select(F.inline(F.array(*[
+        F.struct(F.lit(i + 1).alias("ordinal"), F.lit(label).alias("band"),
+                 F.col(f"_b{i}").alias(count_name)) for i, (label, _) in enumerate(conds)])))

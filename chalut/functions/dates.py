@@ -54,11 +54,6 @@ def same_day_years_before(ref: dt.date, years: int) -> dt.date:
         return ref.replace(year=y, day=28)
 
 
-def year_start(day: dt.date) -> dt.date:
-    """1 January of the date's year."""
-    return dt.date(day.year, 1, 1)
-
-
 def month_of(col: Column | str) -> Column:
     """First day of the date's month."""
     return F.trunc(_c(col), "month")

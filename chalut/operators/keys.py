@@ -42,15 +42,6 @@ def with_unknown_member(dim: DataFrame, values: dict[str, object],
     return dim.unionByName(unknown)
 
 
-def null_safe_equal(left: list[Column], right: list[Column]) -> Column:
-    """Conjunction of null-safe equalities, for composite lookups where NULL matches NULL."""
-    cond = None
-    for a, b in zip(left, right):
-        c = a.eqNullSafe(b)
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def left_lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                 spread_by: str) -> DataFrame:
     """Left join ``left[left_key] == right[right_key]`` that keeps NULL keys off one partition.

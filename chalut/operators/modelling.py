@@ -1,4 +1,4 @@
-"""Aggregations, roll-ups, preferred rows, histograms, shares and top-k."""
+"""Aggregations, roll-ups, preferred rows, shares, top-k and one-row combinations."""
 
 from __future__ import annotations
 
@@ -30,17 +30,6 @@ def pick_preferred(df: DataFrame, key: str, order: list[Column], keep: list[str]
     return df.groupBy(key).agg(picked.alias("_p")).select(key, *[F.col("_p")[c].alias(c) for c in keep])
 
 
-def histogram(counts: DataFrame, bands: DataFrame, label_col: str, count_col: str) -> DataFrame:
-    """Counts per band in band order, empty bands shown as 0.
-
-    ``bands`` is a small literal table of (ordinal, label); ``counts`` holds
-    (label, count) for the bands that occur.
-    """
-    out = bands.join(counts, label_col, "left")
-    return (out.withColumn(count_col, F.coalesce(F.col(count_col), F.lit(0)).cast("long"))
-               .orderBy("ordinal"))
-
-
 def share_of_total(grouped: DataFrame, measure: str, out_col: str) -> DataFrame:
     """Percentage of each group's measure in the grand total; NULL when the total is 0.
 

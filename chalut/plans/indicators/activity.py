@@ -11,14 +11,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chalut.functions.bands import Band, band_counts
 from chalut.functions.dates import as_date, month_of
 from chalut.functions.numbers import ratio
 from chalut.functions.text import NOT_GIVEN
+from chalut.operators.modelling import top_k
 from chalut.plans.indicators import DEFAULT_REF
 from chalut.plans.model import Model
 
-# Trip duration bands (days): label and the test that selects it.
-DURATION_BANDS = ["Même jour", "1 jour", "2 jours", "3 jours", "4 à 6 jours", "7 jours et plus"]
+# Trip duration bands in days (inclusive).
+DURATION_BANDS = [Band("Même jour", 0, 0, True), Band("1 jour", 1, 1, True), Band("2 jours", 2, 2, True),
+                  Band("3 jours", 3, 3, True), Band("4 à 6 jours", 4, 6, True), Band("7 jours et plus", 7)]
 ACTIVE_TRIP_COLUMNS = ["campagne_id", "capitaine_id", "date_debut", "date_fin", "duree_jours",
                        "jours_mer", "jours_peche"]
 
@@ -47,13 +50,7 @@ def trip_duration_stats(m: Model) -> DataFrame:
 
 def trip_duration_bands(m: Model) -> DataFrame:
     """Trips per duration band, dense, in band order."""
-    d = F.col("duree_jours")
-    conds = [d == 0, d == 1, d == 2, d == 3, d.between(4, 6), d >= 7]
-    agg = m.marts.mart_trip_performance.agg(
-        *[F.count_if(c).cast("long").alias(f"b{i}") for i, c in enumerate(conds)])
-    return agg.select(F.inline(F.array(*[
-        F.struct(F.lit(i + 1).alias("ordinal"), F.lit(lab).alias("band"), F.col(f"b{i}").alias("trips"))
-        for i, lab in enumerate(DURATION_BANDS)])))
+    return band_counts(m.marts.mart_trip_performance, "duree_jours", DURATION_BANDS, "trips")
 
 
 def catch_per_trip_by_year(m: Model) -> DataFrame:
@@ -78,7 +75,7 @@ def top_species_in_trips(m: Model, n: int = 10) -> DataFrame:
     g = (c.groupBy(F.coalesce("categorie_nom", F.lit(NOT_GIVEN)).alias("categorie_nom"))
           .agg(F.sum("nombre_captures").cast("long").alias("catches"),
                F.sum(F.coalesce("poids_capture", F.lit(0.0))).alias("weight")))
-    top = g.orderBy(F.desc("weight"), "categorie_nom").limit(n)
+    top = top_k(g, [F.desc("weight"), F.col("categorie_nom")], n)
     rank = F.row_number().over(Window.orderBy(F.desc("weight"), "categorie_nom"))
     return top.select(rank.cast("int").alias("rank"), "categorie_nom", "catches", "weight")
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chalut.functions.bands import Band, band_counts
 from chalut.functions.dates import as_date, same_day_years_before
 from chalut.functions.numbers import pct, ratio, variation
 from chalut.functions.text import NOT_GIVEN
@@ -16,10 +17,10 @@ from chalut.plans.indicators import DEFAULT_REF
 from chalut.plans.indicators import people
 from chalut.plans.model import Model
 
-# Profit bands of a trip in XPF: label and the [low, high) range.
-PROFIT_BANDS = [("Perte > 50 k", None, -50000), ("Perte ≤ 50 k", -50000, 0), ("0 à 50 k", 0, 50000),
-                ("50 à 100 k", 50000, 100000), ("100 à 200 k", 100000, 200000),
-                ("Plus de 200 k", 200000, None)]
+# Profit bands of a trip in XPF, left-closed: [low, high).
+PROFIT_BANDS = [Band("Perte > 50 k", None, -50000), Band("Perte ≤ 50 k", -50000, 0),
+                Band("0 à 50 k", 0, 50000), Band("50 à 100 k", 50000, 100000),
+                Band("100 à 200 k", 100000, 200000), Band("Plus de 200 k", 200000, None)]
 # Days-at-sea bands for expenses per trip: label and inclusive upper bound.
 SEA_DAY_BANDS = [("1 jour", 1), ("2 jours", 2), ("3 à 4 jours", 4)]
 SEA_DAY_LAST = "5 jours et plus"
@@ -103,20 +104,7 @@ def trip_profitability(m: Model) -> DataFrame:
 
 def trip_profit_bands(m: Model) -> DataFrame:
     """Trips per declared-profit band, six dense left-closed bands."""
-    p = F.col("campagne_benefice")
-    conds = []
-    for _, lo, hi in PROFIT_BANDS:
-        c = p.isNotNull()
-        if lo is not None:
-            c = c & (p >= lo)
-        if hi is not None:
-            c = c & (p < hi)
-        conds.append(c)
-    agg = m.marts.mart_trip_performance.agg(
-        *[F.count_if(c).cast("long").alias(f"b{i}") for i, c in enumerate(conds)])
-    return agg.select(F.inline(F.array(*[
-        F.struct(F.lit(i + 1).alias("ordinal"), F.lit(b[0]).alias("band"), F.col(f"b{i}").alias("trips"))
-        for i, b in enumerate(PROFIT_BANDS)])))
+    return band_counts(m.marts.mart_trip_performance, "campagne_benefice", PROFIT_BANDS, "trips")
 
 
 def profit_identity_gaps(m: Model) -> DataFrame:

@@ -11,18 +11,20 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalut.functions.dates import as_date
+from chalut.functions.bands import Band, band_counts
+from chalut.functions.dates import age_years, as_date
 from chalut.functions.numbers import pct
-from chalut.functions.text import NOT_GIVEN, NOT_GIVEN_F, clean_text, is_woman, strip_space
+from chalut.functions.text import NOT_GIVEN, NOT_GIVEN_F, clean_text, is_woman, label_missing, strip_space
 from chalut.plans.indicators import DEFAULT_REF
 from chalut.plans.model import Model
 from chalut.plans.warehouse import UNKNOWN_M
 
-# Age bands of active captains: label, lowest and highest age (inclusive).
-AGE_BANDS = [("Moins de 30 ans", 0, 29), ("30 à 44 ans", 30, 44), ("45 à 59 ans", 45, 59),
-             ("60 ans et plus", 60, 200)]
+# Age bands of active captains (ages inclusive); ages above 200 fall in no band.
+AGE_BANDS = [Band("Moins de 30 ans", 0, 29, True), Band("30 à 44 ans", 30, 44, True),
+             Band("45 à 59 ans", 45, 59, True), Band("60 ans et plus", 60, 200, True)]
 # Experience bands: number of distinct licence years.
-EXPERIENCE_BANDS = ["1 an", "2 ans", "3 ans", "4 ans", "5 ans et plus"]
+EXPERIENCE_BANDS = [Band("1 an", 1, 1, True), Band("2 ans", 2, 2, True), Band("3 ans", 3, 3, True),
+                    Band("4 ans", 4, 4, True), Band("5 ans et plus", 5)]
 EXPERIENCE_MEAN = "Moyenne"
 OWNER_GROUPS = ["Capitaine = patron", "Patron différent", "Patron non renseigné"]
 
@@ -69,7 +71,7 @@ def _active_people(m: Model, ref: dt.date) -> DataFrame:
     p = _persons(m)
     j = act.join(p, "capitaine_id", "left")
     birth = F.col("date_naissance")
-    age = F.when(birth.isNotNull() & (birth <= F.lit(ref)), F.lit(ref.year) - F.year(birth))
+    age = F.when(birth.isNotNull() & (birth <= F.lit(ref)), age_years(birth, F.lit(ref)))
     return j.select("capitaine_id", age.alias("age"), "sexe")
 
 
@@ -84,23 +86,14 @@ def captain_mean_age(m: Model, ref: dt.date | str = DEFAULT_REF) -> DataFrame:
 def captain_age_bands(m: Model, ref: dt.date | str = DEFAULT_REF) -> DataFrame:
     """Active captains per age band, empty bands shown, unknown ages in 'Non renseigné'."""
     ref = as_date(ref)
-    people = _active_people(m, ref)
-    age = F.col("age")
-    counts = [F.count_if(age.between(lo, hi)).cast("long") for _, lo, hi in AGE_BANDS]
-    counts.append(F.count_if(age.isNull()).cast("long"))
-    labels = [b[0] for b in AGE_BANDS] + [NOT_GIVEN]
-    agg = people.agg(*[c.alias(f"b{i}") for i, c in enumerate(counts)])
-    return agg.select(F.inline(F.array(*[
-        F.struct(F.lit(i + 1).alias("ordinal"), F.lit(lab).alias("band"),
-                 F.col(f"b{i}").alias("captains")) for i, lab in enumerate(labels)])))
+    return band_counts(_active_people(m, ref), "age", AGE_BANDS, "captains", null_label=NOT_GIVEN)
 
 
 def captain_sex_split(m: Model, ref: dt.date | str = DEFAULT_REF) -> DataFrame:
     """Active captains per sex text; NULL and 'Inconnu' merge into 'Non renseigné'."""
     ref = as_date(ref)
     people = _active_people(m, ref)
-    sexe = F.col("sexe")
-    label = F.when(sexe.isNull() | (sexe == UNKNOWN_M), F.lit(NOT_GIVEN)).otherwise(sexe)
+    label = label_missing("sexe", NOT_GIVEN, sentinel=UNKNOWN_M)
     return (people.groupBy(label.alias("sexe"))
                   .agg(F.count(F.lit(1)).cast("long").alias("captains"))
                   .orderBy(F.desc("captains"), "sexe"))
@@ -157,17 +150,11 @@ def captain_experience(m: Model, ref: dt.date | str = DEFAULT_REF) -> DataFrame:
     """Active captains per number of licence years (dense bands) and the mean number of years."""
     ref = as_date(ref)
     exp = _experience(m, ref)
-    y = F.col("years")
-    conds = [y == 1, y == 2, y == 3, y == 4, y >= 5]
-    agg = exp.agg(F.avg(y).cast("double").alias("_mean"),
-                  *[F.count_if(c).cast("long").alias(f"b{i}") for i, c in enumerate(conds)])
-    rows = [F.struct(F.lit(i + 1).alias("_ord"), F.lit(lab).alias("band"),
-                     F.col(f"b{i}").alias("captains"), F.lit(None).cast("double").alias("mean_years"))
-            for i, lab in enumerate(EXPERIENCE_BANDS)]
-    rows.append(F.struct(F.lit(len(EXPERIENCE_BANDS) + 1).alias("_ord"),
-                         F.lit(EXPERIENCE_MEAN).alias("band"),
-                         F.lit(None).cast("long").alias("captains"), F.col("_mean").alias("mean_years")))
-    return agg.select(F.inline(F.array(*rows))).select("band", "captains", "mean_years")
+    bands = band_counts(exp, "years", EXPERIENCE_BANDS, "captains").select(
+        "ordinal", "band", "captains", F.lit(None).cast("double").alias("mean_years"))
+    mean = exp.agg(F.lit(len(EXPERIENCE_BANDS) + 1).alias("ordinal"), F.lit(EXPERIENCE_MEAN).alias("band"),
+                   F.lit(None).cast("long").alias("captains"), F.avg("years").cast("double").alias("mean_years"))
+    return bands.unionByName(mean).orderBy("ordinal").select("band", "captains", "mean_years")
 
 
 def new_captains(m: Model, ref: dt.date | str = DEFAULT_REF) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalut.functions.dates import key_to_date
-from chalut.functions.text import NOT_GIVEN, NOT_GIVEN_F
+from chalut.functions.text import NOT_GIVEN, NOT_GIVEN_F, label_missing
 from chalut.operators.keys import left_lookup
 from chalut.plans.warehouse import UNKNOWN_F, UNKNOWN_M, Warehouse
 
@@ -53,7 +53,6 @@ class Marts:
             F.sum("capture_valeurxpf").alias("valeur_captures_total"))
         j = t.join(rolled, t["campagne_id"] == rolled["_trip"], "left")
         start = key_to_date(F.col("temps_debut_key"))
-        sexe = F.col("_sexe")
         return j.select(
             "campagne_id", "carte_id",
             F.year(start).alias("annee"), F.month(start).alias("mois"),
@@ -61,8 +60,7 @@ class Marts:
             key_to_date(F.col("temps_fin_key")).alias("date_fin"),
             "capitaine_id",
             F.coalesce(F.col("_commune"), F.lit(NOT_GIVEN_F)).alias("capitaine_commune"),
-            F.when(sexe.isNull() | (sexe == UNKNOWN_M), F.lit(NOT_GIVEN)).otherwise(sexe)
-             .alias("capitaine_sexe"),
+            label_missing("_sexe", NOT_GIVEN, sentinel=UNKNOWN_M).alias("capitaine_sexe"),
             "duree_jours", F.col("campagne_jours_mer").alias("jours_mer"),
             F.col("campagne_jours_peche").alias("jours_peche"),
             F.col("campagne_nbre_equipage").alias("nbre_equipage"),

@@ -44,9 +44,15 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     is written to a machine-local temporary folder.
     """
     import os
+    import tempfile
     import uuid
 
     base = checkpoint_dir(spark)
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
+        # A single-machine session without a configured folder: make one for this run.
+        base = tempfile.mkdtemp(prefix="chalut-checkpoints-")
+        spark.sparkContext.setCheckpointDir(base)
+        base = spark.sparkContext.getCheckpointDir() or base
     return os.path.join(base, "chalut", f"{name}-{uuid.uuid4().hex[:12]}")

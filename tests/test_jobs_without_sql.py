@@ -117,3 +117,15 @@ def test_sea_day_bands_are_ordered(m):
     labels = [r.group_label for r in economy.mean_expense_per_trip(m, "jours_mer").collect()]
     order = ["1 jour", "2 jours", "3 à 4 jours", "5 jours et plus", "Non renseigné"]
     assert labels == [x for x in order if x in labels]
+
+
+def test_page_records_parse_with_declared_schemas(spark, sf001):
+    from chalut.sources.pages import page_records
+    from chalut.sources.schemas import LICENCES, RAW_SCHEMAS, VESSELS
+    out = q.unwrap_landed_pages(spark, sf001).cache()
+    for dataset in (VESSELS, LICENCES):
+        records = page_records(out, dataset, RAW_SCHEMAS[dataset])
+        assert records.columns == RAW_SCHEMAS[dataset].names
+        n = out.where((out.dataset == dataset) & out.record.isNotNull()).count()
+        assert records.count() == n
+    out.unpersist()
