@@ -24,7 +24,7 @@ from chalut.sources import schemas as S
 from chalut.sources.export import export_csv
 from chalut.sources.pages import unwrap_pages
 from chalut.sources.raw import read_dataset
-from chalut.sources.snapshot import read_snapshot, write_snapshot
+from chalut.sources.snapshot import read_snapshot, write_snapshot as write_snapshot_files
 from chalut.sources.tables import TableStore
 from chalut.session import scratch_dir
 
@@ -120,12 +120,12 @@ def unwrap_landed_pages(spark, source):
     return unwrap_pages(pages)
 
 
-def write_snapshots(spark, source, datasets: list[str] | None = None):
+def write_snapshot(spark, source, datasets: list[str] | None = None):
     """Write each dataset as JSON snapshot files; return the rows read back per dataset."""
     base = scratch_dir(spark, "snapshot")
     parts = []
     for dataset in datasets or S.DATASETS:
-        write_snapshot(read_dataset(spark, source, dataset), base, dataset)
+        write_snapshot_files(read_dataset(spark, source, dataset), base, dataset)
         back = read_snapshot(spark, base, dataset)
         parts.append(back.agg(F.count(F.lit(1)).cast("long").alias("rows_written"))
                      .select(F.lit(dataset).alias("dataset"), "rows_written"))

@@ -168,3 +168,13 @@ def test_lookups_preserve_row_counts(spark, sf0001):
     bad = (m.wh.bridge_catch_zone.groupBy("capture_id").agg(F.sum("facteur").alias("s"))
            .where(F.abs(F.col("s") - 1) > 1e-9).count())
     assert bad == 0
+
+
+def test_odd_violations_match_reference_sql(spark, odd_dir):
+    from chalut import queries as q
+    from chalut.oracle import oracle_queries
+    from tests.compare import assert_same_rows, duckdb_rows
+    got = [tuple(r) for r in q.staging_blocking_checks(spark, odd_dir).collect()]
+    _, expected = duckdb_rows(oracle_queries()["staging_blocking_checks"], odd_dir)
+    assert got, "the odd tables break blocking rules"
+    assert_same_rows(got, expected, "staging_blocking_checks on odd tables")

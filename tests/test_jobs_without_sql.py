@@ -104,7 +104,7 @@ def test_landed_pages(spark, sf001):
 
 
 def test_snapshot_job_counts(spark, sf0001):
-    got = {r.dataset: r.rows_written for r in q.write_snapshots(spark, sf0001).collect()}
+    got = {r.dataset: r.rows_written for r in q.write_snapshot(spark, sf0001).collect()}
     for d in DATASETS:
         assert got[d] == spark.read.parquet(f"{sf0001}/{d}.parquet").count()
 
