@@ -184,14 +184,8 @@ def year_to_date_stats(m: Model, ref: dt.date | str = DEFAULT_REF, shift: int =
     ref = as_date(ref)
     if shift < 0:
         raise ValueError("shift must be >= 0")
-    end = same_day_years_before(ref, shift)
-    start = dt.date(end.year, 1, 1)
-    t = m.marts.mart_trip_performance.where(F.col("date_debut").between(F.lit(start), F.lit(end)))
-    totals = t.agg(
-        F.count("campagne_id").cast("long").alias("trips"),
-        F.sum("jours_mer").alias("sea_days"),
-        F.coalesce(F.sum("jours_peche"), F.lit(0.0)).alias("_fishing"),
-        *[F.sum(c).alias(a) for a, c in MONEY])
+    t = _period_trips(m, ref, shift)
+    totals = _period_totals(t)
     per_captain = t.groupBy("capitaine_id").agg(F.sum("campagne_benefice").alias("_p")).where(
         F.col("_p").isNotNull())
     captains = per_captain.agg(pct(F.count_if(F.col("_p") < 0), F.count(F.lit(1)))
@@ -202,6 +196,27 @@ def year_to_date_stats(m: Model, ref: dt.date | str = DEFAULT_REF, shift: int =
                       "revenue", "cost", "profit", "median_captain_profit", "losing_captains_pct")
 
 
+def _period_trips(m: Model, ref: dt.date, shift: int) -> DataFrame:
+    """Performance-mart rows whose start lies between 1 January and ref moved back ``shift`` years."""
+    end = same_day_years_before(ref, shift)
+    start = dt.date(end.year, 1, 1)
+    return m.marts.mart_trip_performance.where(F.col("date_debut").between(F.lit(start), F.lit(end)))
+
+
+def _period_totals(t: DataFrame) -> DataFrame:
+    return t.agg(
+        F.count("campagne_id").cast("long").alias("trips"),
+        F.sum("jours_mer").alias("sea_days"),
+        F.coalesce(F.sum("jours_peche"), F.lit(0.0)).alias("_fishing"),
+        *[F.sum(c).alias(a) for a, c in MONEY])
+
+
+def year_to_date_totals(m: Model, ref: dt.date | str = DEFAULT_REF, shift: int = 0) -> DataFrame:
+    """One row: trips, sea days and money of the year-to-date period, without per-captain figures."""
+    totals = _period_totals(_period_trips(m, as_date(ref), shift))
+    return totals.select("trips", "sea_days", "revenue", "cost", "profit")
+
+
 YOY_MEASURES = ["active_captains", "trips", "sea_days", "revenue", "cost", "profit", "mean_age"]
 
 
@@ -211,7 +226,7 @@ def year_on_year_change(m: Model, ref: dt.date | str = DEFAULT_REF) -> DataFrame
     prev = same_day_years_before(ref, 1)
 
     def figures(day: dt.date, shift: int, tag: str) -> list[DataFrame]:
-        ytd = year_to_date_stats(m, ref, shift).select(
+        ytd = year_to_date_totals(m, ref, shift).select(
             *[F.col(c).cast("double").alias(f"{tag}_{c}") for c in
               ["trips", "sea_days", "revenue", "cost", "profit"]])
         act = people.active_captains(m, day).select(

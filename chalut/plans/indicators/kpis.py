@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chalut.functions.dates import as_date, same_day_years_before
 from chalut.functions.formatting import MISSING, format_amount
-from chalut.functions.numbers import variation
+from chalut.functions.numbers import pct, variation
 from chalut.functions.text import NOT_GIVEN_F
 from chalut.operators.modelling import side_by_side
 from chalut.plans.indicators import DEFAULT_REF, activity, catches, economy, fleet, people
@@ -32,7 +32,7 @@ def _one(df: DataFrame, **cols) -> DataFrame:
 def _figures(m: Model, ref: dt.date) -> DataFrame:
     prev = same_day_years_before(ref, 1)
     ytd = economy.year_to_date_stats(m, ref, 0)
-    ytd1 = economy.year_to_date_stats(m, ref, 1)
+    ytd1 = economy.year_to_date_totals(m, ref, 1)
     owners = people.captain_owner_groups(m, ref).agg(*[
         F.max(F.when(F.col("situation") == s, F.col("captains"))).alias(f"own{i}")
         for i, s in enumerate(people.OWNER_GROUPS)])
@@ -77,8 +77,9 @@ def _figures(m: Model, ref: dt.date) -> DataFrame:
         _one(activity.trip_duration_stats(m), mean_days=F.col("mean_days")),
         per_trip,
         activity.active_trips(m, ref).agg(F.count(F.lit(1)).alias("active_trips")),
-        _one(economy.trip_profitability(m), mean_revenue=F.col("mean_revenue"),
-             mean_profit=F.col("mean_profit"), loss=F.col("loss_pct")),
+        m.marts.mart_trip_performance.agg(
+            F.avg("campagne_recette").alias("mean_revenue"), F.avg("campagne_benefice").alias("mean_profit"),
+            pct(F.count_if(F.col("campagne_benefice") < 0), F.count(F.lit(1))).alias("loss")),
         _one(economy.mean_expense_per_trip(m), cost_per_trip=F.col("mean_per_trip")),
         first_cost,
     ]
@@ -87,7 +88,8 @@ def _figures(m: Model, ref: dt.date) -> DataFrame:
 
 # Tables read by several figures; materialised once per report.
 SHARED_TABLES = ["dim_person", "dim_vessel", "dim_species", "dim_fishing_zone", "_catch_grain",
-                 "bridge_catch_zone", "zoned_catches", "mart_trip_performance", "mart_trip_catch", "mart_trip_expense"]
+                 "bridge_catch_zone", "zoned_catches", "mart_trip_performance", "mart_trip_catch",
+                 "mart_trip_expense"]
 
 
 def kpi_themes(m: Model, ref: dt.date | str = DEFAULT_REF, materialize: bool = True) -> DataFrame:
