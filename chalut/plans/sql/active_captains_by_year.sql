@@ -25,3 +25,4 @@ WITH lic AS (
 )
 SELECT ev.annee, CAST(coalesce(agg.n, 0) AS BIGINT) AS active_captains, CAST(agg.a AS DOUBLE) AS mean_age
 FROM ev LEFT JOIN agg ON agg.annee = ev.annee
+ORDER BY annee

@@ -12,3 +12,4 @@ WITH perf AS (
 SELECT campagne_id, capitaine_id, d0 AS date_debut, d1 AS date_fin, CAST(duree AS INTEGER) AS duree_jours,
        jours_mer, jours_peche
 FROM perf WHERE d0 <= DATE '2026-06-30' AND d1 >= DATE '2026-06-30'
+ORDER BY date_debut, campagne_id

@@ -1,3 +1,4 @@
+SELECT * FROM (
 -- Active captains per age band, unknown ages counted separately.
 WITH active AS (
     SELECT DISTINCT capitaine_id FROM pecheur_anonymise
@@ -21,3 +22,4 @@ WITH active AS (
 SELECT ordinal, band, CAST((SELECT count(*) FROM people WHERE age BETWEEN lo AND hi) AS BIGINT) AS captains
 FROM bands
 UNION ALL SELECT 5, 'Non renseigné', CAST((SELECT count(*) FROM people WHERE age IS NULL) AS BIGINT)
+) ORDER BY ordinal

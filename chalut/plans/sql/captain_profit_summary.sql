@@ -15,3 +15,4 @@ SELECT CAST(annee AS INTEGER) AS annee, CAST(count(DISTINCT capitaine_id) AS BIG
        CAST(median(profit) AS DOUBLE) AS median_profit, CAST(avg(profit) AS DOUBLE) AS mean_profit,
        100.0 * count(*) FILTER (WHERE profit < 0) / count(*) AS loss_pct
 FROM g GROUP BY 1
+ORDER BY annee

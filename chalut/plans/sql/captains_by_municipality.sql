@@ -8,3 +8,4 @@ WHERE capitaine_id IS NOT NULL
   AND carte_autorisation_statut IS NULL
   AND carte_date_delivrance <= DATE '2026-06-30'
 GROUP BY 1
+ORDER BY captains DESC, commune

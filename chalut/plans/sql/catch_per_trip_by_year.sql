@@ -14,3 +14,4 @@ SELECT CAST(coalesce(c.annee, t.annee) AS INTEGER) AS annee, CAST(coalesce(c.cat
        CASE WHEN coalesce(t.trips, 0) > 0 THEN coalesce(c.catches, 0) / t.trips END AS catches_per_trip,
        CASE WHEN coalesce(t.trips, 0) > 0 THEN coalesce(c.weight, 0.0) / t.trips END AS weight_per_trip
 FROM c FULL JOIN t ON t.annee = c.annee
+ORDER BY annee

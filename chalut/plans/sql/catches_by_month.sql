@@ -11,3 +11,4 @@ SELECT CAST(date_trunc('month', trip.d0) AS DATE) AS month,
 FROM capture_peche c JOIN trip ON trip.campagne_id = c.capture_campagne_id
 WHERE trip.d0 IS NOT NULL
 GROUP BY 1
+ORDER BY month

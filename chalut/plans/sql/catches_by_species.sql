@@ -17,3 +17,4 @@ WITH species AS (
 SELECT label, weight, CAST(catches AS BIGINT) AS catches, value,
        CASE WHEN sum(weight) OVER () <> 0 THEN 100.0 * weight / sum(weight) OVER () END AS weight_pct
 FROM g
+ORDER BY weight DESC, label

@@ -38,3 +38,4 @@ SELECT CAST(y.annee AS INTEGER) AS annee, s.series,
                  CASE WHEN s.series = 'Autres natures' THEN g.nature NOT IN (SELECT nature FROM leaders)
                       ELSE g.nature = s.series END), 0.0) AS amount
 FROM years y, series s
+ORDER BY annee, s.o

@@ -26,3 +26,4 @@ WITH e AS (
 SELECT nature_frais, amount,
        CASE WHEN sum(amount) OVER () <> 0 THEN 100.0 * amount / sum(amount) OVER () END AS share_pct
 FROM g
+ORDER BY amount DESC NULLS LAST, nature_frais

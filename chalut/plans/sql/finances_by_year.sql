@@ -11,3 +11,4 @@ WITH perf AS (
 )
 SELECT CAST(year(d0) AS INTEGER) AS annee, sum(rec) AS revenue, sum(dep) AS cost, sum(ben) AS profit
 FROM perf WHERE d0 IS NOT NULL GROUP BY 1
+ORDER BY annee

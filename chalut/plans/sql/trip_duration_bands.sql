@@ -13,3 +13,4 @@ WITH perf AS (
     (5, '4 à 6 jours', 4, 6), (6, '7 jours et plus', 7, 1000000000))
 SELECT ordinal, band, CAST((SELECT count(*) FROM perf WHERE duree BETWEEN lo AND hi) AS BIGINT) AS trips
 FROM bands
+ORDER BY ordinal

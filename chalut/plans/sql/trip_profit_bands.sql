@@ -13,3 +13,4 @@ WITH perf AS (
     (4, '50 à 100 k', 50000, 100000), (5, '100 à 200 k', 100000, 200000), (6, 'Plus de 200 k', 200000, 1e300))
 SELECT ordinal, band, CAST((SELECT count(*) FROM perf WHERE ben >= lo AND ben < hi) AS BIGINT) AS trips
 FROM bands
+ORDER BY ordinal

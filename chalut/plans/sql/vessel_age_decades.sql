@@ -14,3 +14,4 @@ ks AS (SELECT unnest(range(0, coalesce((SELECT max(k) FROM ages), 0) + 1)) AS k)
 SELECT CAST(ks.k AS INTEGER) AS ordinal, printf('%d à %d ans', ks.k * 10, ks.k * 10 + 9) AS band,
        CAST((SELECT count(*) FROM ages WHERE ages.k = ks.k) AS BIGINT) AS vessels
 FROM ks
+ORDER BY ordinal
