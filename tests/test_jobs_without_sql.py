@@ -129,3 +129,19 @@ def test_page_records_parse_with_declared_schemas(spark, sf001):
         n = out.where((out.dataset == dataset) & out.record.isNotNull()).count()
         assert records.count() == n
     out.unpersist()
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.1"])
+def test_landed_pages_match_sql_on_other_tables(spark, data_root, folder):
+    import os
+    from chalut.oracle import oracle_queries
+    from tests.compare import assert_same_rows, duckdb_rows
+    source = os.path.join(data_root, folder)
+
+    def parsed(rows):
+        # Records compare as JSON values: the payload may spell a number with an exponent.
+        return [r[:4] + (None if r[4] is None else json.dumps(json.loads(r[4])),) + r[5:] for r in rows]
+
+    got = parsed([tuple(r) for r in q.unwrap_landed_pages(spark, source).collect()])
+    _, expected = duckdb_rows(oracle_queries()["unwrap_landed_pages"], source)
+    assert_same_rows(got, parsed(expected), f"unwrap_landed_pages on {folder}")
