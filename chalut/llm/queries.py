@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalut.llm import exact_copies, language_id, quality_classifier, quality_rules
+from chalut.llm import exact_copies, language_id, quality_classifier, quality_rules, token_counts
 
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -42,8 +42,19 @@ def mark_exact_copies(spark: SparkSession, source: str) -> DataFrame:
     return exact_copies.mark_copies(table(spark, source, "documents")).drop("locator")
 
 
+def tokenizer(name: str) -> str:
+    """Path of a tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def count_tokens(spark: SparkSession, source: str) -> DataFrame:
+    """Tokens of every document, and how much of it fits into 1024."""
+    counts = token_counts.count_tokens(table(spark, source, "documents"), tokenizer("byte_bpe_50k.json"), 1024)
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"), "n_fitting")
+
+
 def _planned(spark: SparkSession, source: str) -> DataFrame:
     raise NotImplementedError
 
 
-link_near_copies = pack_documents = remove_repeats = count_tokens = score_texts = mix_domains = _planned
+link_near_copies = pack_documents = remove_repeats = score_texts = mix_domains = _planned
