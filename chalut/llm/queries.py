@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalut.llm import exact_copies, language_id, quality_classifier, quality_rules, token_counts
+from chalut.llm import exact_copies, language_id, near_copies, quality_classifier, quality_rules, token_counts
 
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -53,8 +53,13 @@ def count_tokens(spark: SparkSession, source: str) -> DataFrame:
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"), "n_fitting")
 
 
+def link_near_copies(spark: SparkSession, source: str) -> DataFrame:
+    """For every document, its number of shingles and its group of near copies."""
+    return near_copies.link_near_copies(table(spark, source, "documents"))
+
+
 def _planned(spark: SparkSession, source: str) -> DataFrame:
     raise NotImplementedError
 
 
-link_near_copies = pack_documents = remove_repeats = score_texts = mix_domains = _planned
+pack_documents = remove_repeats = score_texts = mix_domains = _planned
