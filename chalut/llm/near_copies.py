@@ -242,8 +242,8 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
 
     ids = described.join(candidates.select("node"), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     needed = docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi").select("text")
-    sets = needed.mapInArrow(whole, "node long, shingles binary").join(candidates, "node").dropDuplicates(["node"])
-    tiled = in_tiles(stored(sets, "sets"), "root").withColumn("bucket", bucket("root", "tile"))
+    sets = needed.mapInArrow(whole, "node long, shingles binary").dropDuplicates(["node"])
+    tiled = in_tiles(candidates, "root").withColumn("bucket", bucket("root", "tile")).join(sets, "node")
     links = tiled.groupBy("bucket").applyInArrow(verified_links, "a long, b long")
     roots = stored(components(stored(links, "links")), "roots")
     placed = described.select("doc_id", "n", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
