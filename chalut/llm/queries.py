@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalut.llm import exact_copies, language_id, near_copies, quality_classifier, quality_rules, token_counts
+from chalut.llm import exact_copies, language_id, near_copies, quality_classifier, quality_rules, repeats, token_counts
 
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -58,8 +58,14 @@ def link_near_copies(spark: SparkSession, source: str) -> DataFrame:
     return near_copies.link_near_copies(table(spark, source, "documents"))
 
 
+def remove_repeats(spark: SparkSession, source: str) -> DataFrame:
+    """What each document keeps when passages of 100 bytes that came earlier are removed."""
+    left = repeats.remove_repeats(table(spark, source, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def _planned(spark: SparkSession, source: str) -> DataFrame:
     raise NotImplementedError
 
 
-pack_documents = remove_repeats = score_texts = mix_domains = _planned
+pack_documents = score_texts = mix_domains = _planned
