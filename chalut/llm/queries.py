@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalut.llm import exact_copies, language_id, near_copies, quality_classifier, quality_rules, repeats, token_counts
+from chalut.llm import exact_copies, interpolated_lm, language_id, near_copies, quality_classifier, quality_rules, repeats, token_counts
 
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -64,8 +64,15 @@ def remove_repeats(spark: SparkSession, source: str) -> DataFrame:
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def score_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Probability of every document under a word model that never saw fold 2 of 7."""
+    docs = table(spark, source, "documents")
+    scores = interpolated_lm.score_texts(docs, fold(7) != 2)
+    return scores.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def _planned(spark: SparkSession, source: str) -> DataFrame:
     raise NotImplementedError
 
 
-pack_documents = score_texts = mix_domains = _planned
+pack_documents = mix_domains = _planned
