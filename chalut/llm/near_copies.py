@@ -15,6 +15,7 @@ Groups above ``TILE`` nodes are compared in tiles, each in a task of its own.
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
 from itertools import islice
@@ -30,6 +31,8 @@ from chalut.session import scratch_dir
 
 WIDTH, PERCENT = 5, 80
 GROUPS, LEAF, TILE = 32, 16, 4096
+#: Sets up to this size have GROUPS groups; each doubling of the size doubles them, or unrelated long texts would pass the bound.
+SMALL = 384
 #: A shingle that this share of all documents is filed under counts as common, and is used last.
 COMMON = 0.0005
 
@@ -69,12 +72,34 @@ def enough(shared: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return (100 + PERCENT) * shared >= PERCENT * sizes
 
 
-def points(sets: list[np.ndarray], groups: int = GROUPS) -> np.ndarray:
+def points(sets: list[np.ndarray]) -> np.ndarray:
+    groups = min(32 * GROUPS, 4 * GROUPS << size_class(int(np.median([len(s) for s in sets]))))
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     group = (np.concatenate(sets) >> np.uint64(20)) % np.uint64(groups) if sets else owner
     return np.bincount(owner * groups + group.astype(np.int64), minlength=len(sets) * groups).reshape(-1, groups)
 
 
+def size_class(n: int) -> int:
+    return max(0, math.ceil(math.log2(n / SMALL))) if n else 0
+
+
+def packed_point(shingles: np.ndarray) -> bytes:
+    groups = GROUPS << size_class(len(shingles))
+    return np.minimum(np.bincount(((shingles >> np.uint64(20)) % np.uint64(groups)).astype(np.int64), minlength=groups), 255).astype(np.uint8).tobytes()
+
+
+def unpacked_points(packed: list[bytes], groups: int) -> np.ndarray:
+    """Points with ``groups`` groups; finer ones are added up. 255 stands for any count from there on."""
+    out = np.zeros((len(packed), groups), np.int32)
+    sizes = np.array([len(p) for p in packed])
+    for size in np.unique(sizes):
+        rows = np.flatnonzero(sizes == size)
+        fine = np.frombuffer(b"".join(packed[i] for i in rows), np.uint8).astype(np.int32)
+        fine[fine == 255] = 1 << 20
+        out[rows] = fine.reshape(len(rows), -1, groups).sum(1)
+    return out
+
+
 def box_pairs(vectors: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs (i, j), i < j, that the bound lets pass; ``sizes`` ascend. One leaf's pairs at a time."""
     cuts = np.arange(0, len(sizes), LEAF)
@@ -99,12 +124,18 @@ def in_tiles(rows: DataFrame, key: str) -> DataFrame:
 
 
 def candidate_links(table: pa.Table) -> pa.Table:
-    """Links that hold together what passes the bound under each shingle. Rows: key, tile, node, n, point."""
+    """Links that hold together what passes the bound under each shingle. Rows: key, tile, size_class, node, n, point."""
+    classes = table.column("size_class").to_numpy()
+    links = [links_in_class(table.filter(pa.array(classes == c)), GROUPS << int(c)) for c in np.unique(classes)]
+    pairs = np.unique(np.concatenate(links, axis=1), axis=1)
+    return pa.table({"a": pairs[0], "b": pairs[1]})
+
+
+def links_in_class(table: pa.Table, groups: int) -> np.ndarray:
     key, tile, node, n = (table.column(c).to_numpy() for c in ("key", "tile", "node", "n"))
     order = np.lexsort((n, tile, key))
     key, tile, node, n = key[order], tile[order], node[order], n[order]
-    vectors = np.frombuffer(b"".join(table.column("point").to_pylist()), np.uint8).reshape(-1, GROUPS)[order].astype(np.int32)
-    vectors[vectors == 255] = 1 << 20  # counts of 255 or more are not told apart
+    vectors = unpacked_points(table.column("point").to_pylist(), groups)[order]
     same = (key[1:] == key[:-1]) & (tile[1:] == tile[:-1])
     starts = np.flatnonzero(np.append(True, ~same)) if len(key) else np.zeros(0, np.int64)
     lengths = np.diff(np.append(starts, len(key)))
@@ -122,8 +153,7 @@ def candidate_links(table: pa.Table) -> pa.Table:
                 root = labels(length, np.append(np.arange(length), i), np.append(root, j))
         links.append((node[start:start + length], node[start + root]))
     a, b = (np.concatenate(x) for x in zip(*links))
-    pairs = np.unique(np.stack([np.maximum(a, b), np.minimum(a, b)])[:, a != b], axis=1)
-    return pa.table({"a": pairs[0], "b": pairs[1]})
+    return np.stack([np.maximum(a, b), np.minimum(a, b)])[:, a != b]
 
 
 def spanning_links(sets: list[np.ndarray], node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,7 +164,7 @@ def spanning_links(sets: list[np.ndarray], node: np.ndarray) -> tuple[np.ndarray
         _, code = np.unique(np.concatenate(sets), return_inverse=True)
         bounds, first = np.append(0, np.cumsum(sizes)), np.append(0, np.cumsum(np.bincount(code)))
         holders = np.repeat(root, sizes)[np.argsort(code, kind="stable")]
-    pairs = box_pairs(points(sets, 4 * GROUPS), sizes) if len(sets) > 2 else [(np.array([0]), np.array([1]))][:len(sets) - 1]
+    pairs = box_pairs(points(sets), sizes) if len(sets) > 2 else [(np.array([0]), np.array([1]))][:len(sets) - 1]
     for i, j in pairs:
         for one in np.unique(i):
             others = j[(i == one) & (root[j] != root[one])]
@@ -185,7 +215,7 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
                 sets = list(shingle_sets(block))
                 node += [node_of(s) if len(s) else None for s in sets]
                 n += map(len, sets)
-                where += [v.tobytes() for v in np.minimum(points(sets), 255).astype(np.uint8)]
+                where += map(packed_point, sets)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(node, pa.int64()), pa.array(n, pa.int64()), pa.array(where, pa.binary())],
                                              ["doc_id", "node", "n", "point"])
 
@@ -231,7 +261,11 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     def bucket(*columns: str) -> Column:
         return F.pmod(F.xxhash64(*columns), F.lit(buckets))
 
-    rows = in_tiles(shared, "key").join(nodes, "node").withColumn("bucket", bucket("key", "tile"))
+    def class_from(share: float) -> Column:  # that of the smallest similar set, at 0.8, to its own, at 1
+        return F.greatest(F.lit(0), F.ceil(F.log2(F.col("n") * share / SMALL))).cast("int")
+
+    rows = (in_tiles(shared, "key").join(nodes, "node").withColumn("size_class", F.explode(F.sequence(class_from(PERCENT / 100 - 1e-6), class_from(1.0))))
+            .withColumn("bucket", bucket("key", "tile", "size_class")))
     candidates = components(stored(rows.groupBy("bucket").applyInArrow(candidate_links, "a long, b long"), "candidates"))
     candidates = stored(candidates, "groups")
 
