@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalut.llm import exact_copies, interpolated_lm, language_id, near_copies, quality_classifier, quality_rules, repeats, token_counts
+from chalut.llm import domain_mixing, exact_copies, interpolated_lm, language_id, near_copies, quality_classifier, quality_rules, repeats, retrieval_packing, token_counts
 
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -71,8 +71,22 @@ def score_texts(spark: SparkSession, source: str) -> DataFrame:
     return scores.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
-def _planned(spark: SparkSession, source: str) -> DataFrame:
-    raise NotImplementedError
+#: What the mixture should hold: sound texts nearly alone.
+MIXTURE = {"sound": 0.97, "poor": 0.02, "toxic": 0.01}
 
 
-pack_documents = mix_domains = _planned
+def labelled_domains(spark: SparkSession, source: str) -> DataFrame:
+    """(doc_id, domain) of the labelled documents: toxic, else poor or sound."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "sound")
+    return table(spark, source, "labels").select("doc_id", domain.alias("domain"))
+
+
+def mix_domains(spark: SparkSession, source: str) -> DataFrame:
+    """How often to take each document for the mixture."""
+    return domain_mixing.mix_domains(table(spark, source, "documents"), labelled_domains(spark, source), MIXTURE)
+
+
+def pack_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Pieces of every document in sequences of 4096 tokens, with a CRC-32 of each piece's ids."""
+    pieces = retrieval_packing.pack_documents(table(spark, source, "documents"), tokenizer("word_bpe_49k.json"), end=2)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -9,10 +9,51 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chalut.llm import domain_mixing, exact_copies, language_id, near_copies, queries, retrieval_packing
 from chalut.session import scratch_dir
 
-STAGES = []
+
+def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``chosen``."""
+    return docs.join(chosen.select(F.col("doc_id").alias("_chosen")), F.col("doc_id").eqNullSafe(F.col("_chosen")), "left_semi")
+
+
+def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop texts in no recognisable language; ``lang`` becomes the language found."""
+    found = language_id.predict(docs, language_id.train(docs), list(docs.columns))
+    return found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= 0.5)).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+
+
+def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the first of equal texts."""
+    return only(docs, exact_copies.mark_copies(docs).where("kept"))
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies."""
+    return only(docs, near_copies.link_near_copies(docs).where(F.col("component_id").eqNullSafe(F.col("doc_id"))))
+
+
+def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Thin out poor and toxic texts to their share of the mixture; no document is taken twice."""
+    rates = domain_mixing.mix_domains(docs, queries.labelled_domains(spark, sf_dir), queries.MIXTURE, most=1.0)
+    return only(docs, rates.where("copies > 0"))
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Sequences of 4096 tokens, as pieces of documents with their ids."""
+    return retrieval_packing.pack_documents(docs, queries.tokenizer("word_bpe_49k.json"), end=2)
+
+
+STAGES = [
+    ("identify_language", identify_language),
+    ("drop_exact_copies", drop_exact_copies),
+    ("drop_near_copies", drop_near_copies),
+    ("mix_domains", mix_domains),
+    ("pack_sequences", pack_sequences),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
