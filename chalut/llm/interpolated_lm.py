@@ -30,6 +30,15 @@ PAIR_BYTES = 5
 ROUNDS = 60
 
 
+def planes(numbers: np.ndarray) -> bytes:
+    """The numbers' lowest bytes, then their next ones: rows of a matrix of bytes by column, which shuffles compress well."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes() if len(numbers) else b""
+
+
+def from_planes(data: bytes, width: int) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T)
+
+
 class Chunk:
     """Tokens of a chunk's texts, its distinct words and pairs, and where their totals belong."""
 
@@ -60,8 +69,8 @@ class Chunk:
         words, pairs = np.zeros(len(self.words), np.int64), np.zeros(len(self.pairs), np.int64)
         for bucket, w, p in zip(*(rows.column(c).to_pylist() for c in ("bucket", "words", "pairs"))):
             if bucket >= 0:
-                words[self.word_order[self.word_cuts[bucket]:self.word_cuts[bucket + 1]]] = np.frombuffer(w, np.uint32)
-                pairs[self.pair_order[self.pair_cuts[bucket]:self.pair_cuts[bucket + 1]]] = np.frombuffer(p, np.uint32)
+                words[self.word_order[self.word_cuts[bucket]:self.word_cuts[bucket + 1]]] = from_planes(w, 4).view(np.uint32)[:, 0]
+                pairs[self.pair_order[self.pair_cuts[bucket]:self.pair_cuts[bucket + 1]]] = from_planes(p, 4).view(np.uint32)[:, 0]
         return words, pairs
 
 
@@ -75,7 +84,7 @@ def count_chunk(texts: pa.Table, buckets: int) -> pa.Table:
     for b in range(buckets):
         w = chunk.word_order[chunk.word_cuts[b]:chunk.word_cuts[b + 1]]
         p = chunk.pair_order[chunk.pair_cuts[b]:chunk.pair_cuts[b + 1]]
-        rows.append((b, chunk.words[w].tobytes(), words[w].tobytes(), short[p].tobytes(), pairs[p].tobytes()))
+        rows.append((b, planes(chunk.words[w]), planes(words[w]), planes(np.ascontiguousarray(short[p])), planes(pairs[p])))
     number = texts.column("chunk")[0].as_py()
     names = ("words", "word_counts", "pairs", "pair_counts")
     return pa.table({"bucket": pa.array([r[0] for r in rows], pa.int32()), "chunk": pa.array([number] * len(rows), pa.int32())}
@@ -89,13 +98,13 @@ def total_bucket(table: pa.Table) -> pa.Table:
     for name, width in (("word", 8), ("pair", PAIR_BYTES)):
         sent = table.column(f"{name}s").to_pylist()
         keys = np.zeros((sum(map(len, sent)) // width, 8), np.uint8)
-        keys[:, :width] = np.frombuffer(b"".join(sent), np.uint8).reshape(-1, width)
-        counts = np.frombuffer(b"".join(table.column(f"{name}_counts").to_pylist()), np.uint32)
+        keys[:, :width] = np.concatenate([from_planes(part, width) for part in sent])
+        counts = np.concatenate([from_planes(part, 4) for part in table.column(f"{name}_counts").to_pylist()]).view(np.uint32)[:, 0]
         _, place = np.unique(keys.view(np.uint64)[:, 0], return_inverse=True)
         total = np.bincount(place, counts).astype(np.uint32) if len(place) else counts
         if name == "word":
             size = np.array([total.sum(dtype=np.int64), np.count_nonzero(total)], np.int64).tobytes()
-        out.append([part.tobytes() for part in np.split(total[place], np.cumsum([len(s) // width for s in sent])[:-1])])
+        out.append([planes(part) for part in np.split(total[place], np.cumsum([len(s) // width for s in sent])[:-1])])
     return pa.table({"chunk": pa.array([*table.column("chunk").to_pylist(), -1], pa.int32()), "bucket": pa.array([*table.column("bucket").to_pylist(), -1], pa.int32()),
                      "words": pa.array([*out[0], size], pa.binary()), "pairs": pa.array([*out[1], b""], pa.binary())})
 
