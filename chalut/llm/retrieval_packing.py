@@ -10,6 +10,7 @@ full up to the last tokens of a shard.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -44,7 +45,7 @@ class WordIds:
         for start in range(0, len(new), 20_000):
             part = new[start:start + 20_000]
             for word, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, np.uint32).tobytes()
+                self.known[word] = array("I", found.ids).tobytes()
         last = np.uint32(end).tobytes()
         return [np.frombuffer(b"".join([*map(self.known.__getitem__, w), last]), np.uint32) for w in words]
 
@@ -92,14 +93,15 @@ def pack(ids: list[np.ndarray], window: int) -> Iterator[tuple[int, int, int, in
     left = sum(map(len, ids))
     size = window if left >= window else 1 << (left.bit_length() - 1)
     sequence, offset, following, neighbours = 0, 0, 0, iter(())
-    doc = None
+    seed = None  # a document whose neighbours have not been asked for yet
     while left:
+        if seed is not None:
+            neighbours, seed = iter(index.neighbours(seed)), None
         doc = next((n for n in neighbours if unused[n]), None)
         if doc is None:
             while not unused[following]:
                 following += 1
-            doc = following
-            neighbours = iter(index.neighbours(doc))
+            doc = seed = following
         unused[doc] = False
         start = 0
         while start < len(ids[doc]):
@@ -109,10 +111,8 @@ def pack(ids: list[np.ndarray], window: int) -> Iterator[tuple[int, int, int, in
             if offset == size:
                 sequence, offset = sequence + 1, 0
                 size = window if left >= window else 1 << max(left.bit_length() - 1, 0)
-                if start < len(ids[doc]):  # the rest of this document opens the next window
-                    neighbours = iter(index.neighbours(doc))
-                else:
-                    neighbours = iter(())
+                # the rest of this document opens the next window
+                seed, neighbours = (doc if start < len(ids[doc]) else None), iter(())
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end: int, window: int = 4096) -> DataFrame:
