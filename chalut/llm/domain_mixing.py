@@ -54,6 +54,8 @@ def train(docs: DataFrame, labels: DataFrame, labelled_rows: int = 20_000) -> tu
     counts = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("domain").cast("string"))
               .mapInArrow(count, "domain string, feature long, n long").groupBy("domain", "feature").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     domains = sorted(counts.domain.unique())
+    if not domains:
+        return [], np.zeros((FEATURES + 1, 0), np.float32)
     seen = np.zeros((FEATURES + 1, len(domains)))
     for i, name in enumerate(domains):
         own = counts[counts.domain == name]
