@@ -59,7 +59,7 @@ def label_missing(col: Column | str, label: str = NOT_GIVEN,
 def strip_space(col: Column | str) -> Column:
     """Remove leading and trailing white space of any kind (tabs, Unicode spaces)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+    return F.regexp_replace(c, r"^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$", "")
 
 
 def is_woman(sex: Column | str) -> Column:

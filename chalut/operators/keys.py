@@ -42,6 +42,12 @@ def with_unknown_member(dim: DataFrame, values: dict[str, object],
     return dim.unionByName(unknown)
 
 
+def one_per_key(df: DataFrame, key: str) -> DataFrame:
+    """One row per value of ``key``: the smallest by its other columns in their order, all taken from the same row."""
+    others = [c for c in df.columns if c != key]
+    return df.groupBy(key).agg(F.min(F.struct(*others)).alias("_row")).select(key, *(F.col(f"_row.{c}").alias(c) for c in others))
+
+
 def left_lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                 spread_by: str) -> DataFrame:
     """Left join ``left[left_key] == right[right_key]`` that keeps NULL keys off one partition.
@@ -50,7 +56,9 @@ def left_lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     all to the same shuffle partition. Here their join value is replaced by a
     value built from the row's own ``spread_by`` column, which spreads them
     over all partitions; the extra NULL test guarantees such rows never match.
+    A key that ``right`` repeats counts once, so ``left`` keeps its number of rows.
     """
+    right = one_per_key(right, right_key)
     key = F.col(left_key)
     spread = F.coalesce(key, F.concat(F.lit("\u0000"), F.col(spread_by).cast("string")))
     return left.join(right, (spread == right[right_key]) & key.isNotNull(), "left")

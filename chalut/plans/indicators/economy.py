@@ -207,7 +207,7 @@ def _period_totals(t: DataFrame) -> DataFrame:
     return t.agg(
         F.count("campagne_id").cast("long").alias("trips"),
         F.sum("jours_mer").alias("sea_days"),
-        F.coalesce(F.sum("jours_peche"), F.lit(0.0)).alias("_fishing"),
+        F.sum("jours_peche").alias("_fishing"),
         *[F.sum(c).alias(a) for a, c in MONEY])
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chalut.functions.dates import key_to_date
 from chalut.functions.text import NOT_GIVEN, NOT_GIVEN_F, label_missing
-from chalut.operators.keys import left_lookup
+from chalut.operators.keys import left_lookup, one_per_key
 from chalut.plans.warehouse import UNKNOWN_F, UNKNOWN_M, Warehouse
 
 MARTS = ["mart_trip_performance", "mart_trip_catch", "mart_trip_expense"]
@@ -80,6 +80,7 @@ class Marts:
             F.sum("capture_valeurxpf").alias("valeur_captures"))
         t = self.wh._trip_base.select(F.col("campagne_id").alias("_trip"), "temps_debut_key",
                                       "capitaine_id")
+        t = one_per_key(t, "_trip")
         j = rolled.join(t, rolled["campagne_id"] == t["_trip"], "left")
         sp = self.wh.dim_species.where(F.col("categorie_code").isNotNull()).select(
             F.col("categorie_code").alias("_code"), F.col("produit").alias("_produit"),
@@ -106,6 +107,7 @@ class Marts:
         t = self.wh._trip_base.select(F.col("campagne_id").alias("_trip"), "temps_debut_key",
                                       "capitaine_id", "navire_id",
                                       F.col("campagne_jours_mer").alias("jours_mer"))
+        t = one_per_key(t, "_trip")
         j = e.join(t, e["campagne_id"] == t["_trip"], "left")
         v = self.wh.dim_vessel.where(F.col("navire_id").isNotNull()).select(
             F.col("navire_id").alias("_v"), F.col("categorie_navigation").alias("navire_categorie_navigation"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from chalut.functions.dates import date_key, duration_days
 from chalut.functions.numbers import null_unless, safe_int
 from chalut.functions.text import NOT_GIVEN_F, canonical_licence_type, clean_text, cut
-from chalut.operators.keys import dense_keys, distinct_keys, left_lookup, with_unknown_member
+from chalut.operators.keys import dense_keys, distinct_keys, left_lookup, one_per_key, with_unknown_member
 from chalut.operators.modelling import attach_rollup, pick_preferred
 from chalut.plans.staging import Staging
 
@@ -317,6 +317,7 @@ class Warehouse:
         labelled = self._expense_rows
         t = self.fact_trip.select(F.col("campagne_id").alias("_trip"), "carte_id", "navire_id",
                                   F.col("temps_debut_key").alias("temps_key"))
+        t = one_per_key(t, "_trip")
         out = labelled.join(t, labelled["campagne_id"] == t["_trip"], "left")
         return out.select("campagne_id", "frais_id", "libelle", "montant", "carte_id", "navire_id",
                           F.coalesce("temps_key", F.lit(-1)).alias("temps_key"))
