@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -32,11 +32,8 @@ def pick_preferred(df: DataFrame, key: str, order: list[Column], keep: list[str]
 
 def share_of_total(grouped: DataFrame, measure: str, out_col: str) -> DataFrame:
     """Percentage of each group's measure in the grand total; NULL when the total is 0.
-
-    Meant for grouped results whose size is bounded by a label list, since the
-    total is a window over the whole (small) grouped frame.
-    """
-    total = F.sum(F.col(measure)).over(Window.partitionBy())
+    The total is a separate aggregate, so the groups stay distributed."""
+    total = grouped.agg(F.sum(measure)).scalar()
     return grouped.withColumn(out_col, F.try_divide(F.col(measure) * 100.0,
                                                     F.when(total != 0, total)))
 

@@ -33,6 +33,6 @@ def unpivot_single_object(df: DataFrame, key: str, array_col: str, fields: list[
     """
     elem = F.get(F.col(array_col), 0)
     pairs = F.array(*[F.struct(F.lit(f).alias(name_col), elem[f].alias(value_col)) for f in fields])
-    return (df.where(F.size(array_col) > 0)
+    return (df.where(F.array_size(array_col) > 0)
               .select(key, F.inline(pairs))
               .where(F.col(value_col).isNotNull()))

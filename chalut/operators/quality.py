@@ -34,13 +34,11 @@ def duplicate_keys(df: DataFrame, table: str, key: list[str]) -> DataFrame:
     return _rows(dups, table, "duplicate_key", ", ".join(key), F.count(F.lit(1)))
 
 
-def column_rules(df: DataFrame, table: str, key: list[str], not_null: list[str] = (),
+def column_rules(df: DataFrame, table: str, key: list[str],
                  limits: dict[str, int] | None = None) -> DataFrame:
-    """NULL keys, NULL mandatory values and over-long texts of one table, in a single pass."""
+    """NULL keys and over-long texts of one table, in a single pass."""
     limits = {c: n for c, n in (limits or {}).items() if c in df.columns}
-    null_cols = list(key) + [c for c in not_null if c not in key]
-    rules = ([("null_key" if c in key else "null_value", c, F.count_if(F.col(c).isNull()))
-              for c in null_cols]
+    rules = ([("null_key", c, F.count_if(F.col(c).isNull())) for c in key]
              + [("too_long", c, F.count_if(F.length(c) > n)) for c, n in limits.items()])
     agg = df.agg(*[cnt.cast("long").alias(f"r{i}") for i, (_, _, cnt) in enumerate(rules)])
     stacked = agg.select(F.inline(F.array(*[

@@ -1,66 +1,61 @@
-"""Exact quantiles without holding a whole group in one task.
+"""Exact quantiles without holding a whole group, or its ties, in one task.
 
-Spark's exact ``percentile`` merges every distinct value of a group in a
-single task. Here a mergeable sketch (``percentile_approx``, whose rank error
-is at most n / accuracy) first brackets each target rank with two values; a
-second pass counts the values below the bracket and gathers only the values
-inside it (about 4n / accuracy per quantile), and the exact quantile is read
-from that sorted slice. Quantile p of n sorted values is the linear
-interpolation at 0-based position p·(n − 1). Groups of at most 4 × accuracy
-values are gathered whole (their bracket would be a few values wide anyway).
-Should a bracket ever miss its rank, the job fails rather than return an
-inexact value.
+Spark's exact ``percentile`` merges every distinct value of a group in a single
+task. Here equal values are counted first. The distinct values of a group are
+then cut into ranges of about equal length, at bounds taken from a mergeable
+sketch; summed counts tell how many values lie before each range, and only
+the ranges that hold a wanted rank are sorted. The sketch decides how even the
+ranges are, never the result. Quantile p of n sorted values is the linear
+interpolation at 0-based position p·(n − 1).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 100000
+RANGES = 64
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str] | None = None,
-                    accuracy: int = DEFAULT_ACCURACY, prefix: str = "q") -> DataFrame:
+                    ranges: int = RANGES, prefix: str = "q") -> DataFrame:
     """Per group of ``by`` (or overall): n and the exact quantiles ``prefix0``, ``prefix1``, ...
 
-    NULL values are ignored; a group with no value gets NULL quantiles.
+    NULL values are ignored. A group without a value is left out; overall,
+    NULL quantiles are returned when there is no value. Groups are matched by
+    equality, so ``by`` must not be NULL.
     """
     by = list(by or [])
-    margin = 3.0 / accuracy
-    small_group = 4 * accuracy
-    v = F.col(value)
-    vals = df.where(v.isNotNull()).select(*by, v.cast("double").alias("_v"))
-    lows = [max(0.0, p - margin) for p in probs]
-    highs = [min(1.0, p + margin) for p in probs]
-    sketch = vals.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", lows, accuracy).alias("_lo"),
-        F.percentile_approx("_v", highs, accuracy).alias("_hi"))
-    if by:
-        joined = vals.join(sketch, by, "inner")
-    else:
-        # One global sketch row: read it as scalar subqueries (computed once), no join.
-        joined = vals.select("_v", *[sketch.select(c).scalar().alias(c) for c in ("_n", "_lo", "_hi")])
-    aggs: list[Column] = [F.first("_n").alias("_n")]
-    whole = F.col("_n") <= small_group
-    for i in range(len(probs)):
-        lo, hi = F.col("_lo")[i], F.col("_hi")[i]
-        aggs.append(F.count_if(~whole & (F.col("_v") < lo)).alias(f"_below{i}"))
-        aggs.append(F.sort_array(F.collect_list(
-            F.when(whole | ((F.col("_v") >= lo) & (F.col("_v") <= hi)), F.col("_v")))).alias(f"_in{i}"))
-    bracketed = joined.groupBy(*by).agg(*aggs)
+    counts = (df.where(F.col(value).isNotNull()).groupBy(*by, F.col(value).cast("double").alias("_v"))
+              .agg(F.count(F.lit(1)).alias("_count")))
+    bounds = counts.groupBy(*by).agg(
+        F.percentile_approx("_v", [i / ranges for i in range(1, ranges)], 10 * ranges).alias("_bounds"))
+    # The overall bounds are one row, read as a scalar instead of joined.
+    placed = counts.join(bounds, by) if by else counts.withColumn("_bounds", bounds.scalar())
+    placed = placed.withColumn("_range", F.size(F.filter("_bounds", lambda b: b < F.col("_v")))).drop("_bounds")
+
+    whole = Window.partitionBy(*by)
+    before = F.coalesce(F.sum("_size").over(whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    totals = (placed.groupBy(*by, "_range").agg(F.sum("_count").alias("_size"))
+              .withColumns({"_before": before, "_n": F.sum("_size").over(whole)}))
+    positions = [F.lit(p) * (F.col("_n") - 1) for p in probs]
+    ranks = F.array(*[rank(p) for p in positions for rank in (F.floor, F.ceil)])
+    wanted = totals.where(F.exists(ranks, lambda k: (k >= F.col("_before")) & (k < F.col("_before") + F.col("_size"))))
+
+    in_range = Window.partitionBy(*by, "_range").orderBy("_v")
+    after = F.col("_before") + F.sum("_count").over(in_range)
+    rows = (placed.join(wanted.drop("_size"), [*by, "_range"])
+            .withColumn("_after", after).withColumn("_first", F.col("_after") - F.col("_count")))
+
+    def at(rank: F.Column) -> F.Column:
+        return F.max(F.when((rank >= F.col("_first")) & (rank < F.col("_after")), F.col("_v")))
+
+    found = rows.groupBy(*by).agg(
+        F.max("_n").cast("long").alias("n"),
+        *[at(F.floor(p)).alias(f"_low{i}") for i, p in enumerate(positions)],
+        *[at(F.ceil(p)).alias(f"_high{i}") for i, p in enumerate(positions)])
     outs = []
-    n = F.col("_n")
     for i, p in enumerate(probs):
-        pos = F.lit(p) * (n - 1)
-        k0, k1 = F.floor(pos), F.ceil(pos)
-        below, inside = F.col(f"_below{i}"), F.col(f"_in{i}")
-        ok = (k0 >= below) & (k1 < below + F.size(inside))
-        v0 = F.element_at(inside, (k0 - below + 1).cast("int"))
-        v1 = F.element_at(inside, (k1 - below + 1).cast("int"))
-        exact = v0 + (v1 - v0) * (pos - k0)
-        outs.append(F.when(n.isNull() | (n == 0), F.lit(None).cast("double")).when(ok, exact).otherwise(
-            F.raise_error(F.lit(f"quantile bracket missed its rank for p={p}")).cast("double"))
-            .alias(f"{prefix}{i}"))
-    return bracketed.select(*by, n.cast("long").alias("n"), *outs)
+        position, low = F.lit(p) * (F.col("n") - 1), F.col(f"_low{i}")
+        outs.append((low + (F.col(f"_high{i}") - low) * (position - F.floor(position))).alias(f"{prefix}{i}"))
+    return found.select(*by, "n", *outs)

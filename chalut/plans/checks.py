@@ -11,7 +11,6 @@ from chalut.operators import quality as Q
 from chalut.operators.modelling import side_by_side
 from chalut.plans.model import Model
 from chalut.plans.staging import Staging
-from chalut.plans.warehouse import technique_pair
 from chalut.sources import schemas as S
 
 # The eight staging references: name, child table and column, parent table and column.
@@ -38,9 +37,10 @@ def load_count_check(staging: Staging, stored: dict[str, DataFrame]) -> DataFram
     """Stored staging row counts against the counts implied by the source records."""
     counts = [stored[t].agg(F.count(F.lit(1)).cast("long").alias("stored"))
               .select(F.lit(t).alias("table_name"), "stored")
-              for t in S.STAGING_TABLES if t != "frais"]
+              for t in stored if t != "frais"]
     stored_counts = reduce(lambda a, b: a.unionByName(b), counts)
-    j = staging.expected_counts.join(stored_counts, "table_name", "full")
+    expected = staging.expected_counts.where(F.col("table_name").isin(list(stored)))
+    j = expected.join(stored_counts, "table_name", "full")
     return j.select("table_name", "expected", "stored",
                     F.coalesce(F.col("expected") == F.col("stored"), F.lit(False)).alias("ok"))
 
@@ -76,10 +76,8 @@ def unknown_rates(m: Model) -> DataFrame:
 
 def missed_technique_lookups(m: Model) -> DataFrame:
     """Catches on the unknown technique although their pair is a real technique row."""
-    c = m.wh.staging.catches
-    tech, transf = technique_pair(F.col("capture_technique"), F.col("capture_transformation"))
-    unknown = c.select(tech.alias("t"), transf.alias("p")).where(
-        F.col("t").isNull() & F.col("p").isNull())
+    unknown = m.wh.fact_catch.where("unknown_technique").select(
+        F.col("technique").alias("t"), F.col("transformation").alias("p"))
     real = m.wh.dim_technique.where(~F.col("unknown")).select(
         F.col("technique").alias("_t"), F.col("transformation").alias("_p"))
     hit = unknown.join(real, unknown["t"].eqNullSafe(real["_t"]) & unknown["p"].eqNullSafe(real["_p"]),

@@ -1,7 +1,6 @@
 """Trips at sea: counts by month, durations, catch per trip and trips active on a date.
 
-The performance mart has one row per trip (the trip id is its key), so trips
-are counted with a plain count that combines map-side.
+A source may repeat a trip id, so trips are counted by distinct id.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalut.functions.bands import Band, band_counts
-from chalut.functions.dates import as_date, month_of
+from chalut.functions.dates import as_date, key_to_date, month_of
 from chalut.functions.numbers import ratio
 from chalut.functions.text import NOT_GIVEN
 from chalut.operators.modelling import top_k
@@ -31,9 +30,9 @@ def trips_by_month(m: Model) -> DataFrame:
     t = m.marts.mart_trip_performance
     monthly = (t.where(F.col("date_debut").isNotNull())
                 .groupBy(month_of("date_debut").alias("month"))
-                .agg(F.count("campagne_id").cast("long").alias("trips")))
+                .agg(F.count_distinct("campagne_id").cast("long").alias("trips")))
     total = t.agg(F.lit(None).cast("date").alias("month"),
-                  F.count("campagne_id").cast("long").alias("trips"))
+                  F.count_distinct("campagne_id").cast("long").alias("trips"))
     return monthly.unionByName(total).orderBy(F.col("month").asc_nulls_last())
 
 
@@ -59,7 +58,7 @@ def catch_per_trip_by_year(m: Model) -> DataFrame:
          .agg(F.sum("nombre_captures").cast("long").alias("catches"),
               F.sum(F.coalesce("poids_capture", F.lit(0.0))).alias("weight")))
     t = (m.marts.mart_trip_performance.where(F.col("annee").isNotNull()).groupBy("annee")
-         .agg(F.count("campagne_id").cast("long").alias("trips")))
+         .agg(F.count_distinct("campagne_id").cast("long").alias("trips")))
     j = c.join(t, "annee", "full")
     catches = F.coalesce("catches", F.lit(0)).cast("long")
     weight = F.coalesce("weight", F.lit(0.0))
@@ -95,3 +94,36 @@ def open_trips(m: Model, ref: dt.date | str = DEFAULT_REF) -> DataFrame:
     t = m.marts.mart_trip_performance
     return t.agg(F.count_if((F.col("date_debut") <= F.lit(ref)) & F.col("date_fin").isNull())
                  .cast("long").alias("open_trips"))
+
+
+def rolling_year_activity(m: Model) -> DataFrame:
+    """Trips, catch weight and money over the twelve months up to each month, without gaps.
+
+    A trip id that starts in several months counts once in every window: each
+    start adds it from its month on, and it leaves after twelve months or at
+    its next start, which adds it again. The windows run over monthly totals,
+    at most one row for each month of the calendar.
+    """
+    t = m.wh.fact_trip.where(F.col("temps_debut_key") != -1).withColumn(
+        "month", month_of(key_to_date(F.col("temps_debut_key"))))
+    measures = {"revenue": "campagne_recette", "cost": "campagne_depense", "profit": "campagne_benefice"}
+    money = t.groupBy("month").agg(*[F.sum(c).alias(a) for a, c in measures.items()])
+    starts = t.select("campagne_id", "month").distinct()
+    again = F.lead("month").over(Window.partitionBy("campagne_id").orderBy("month"))
+    stays = starts.select("month", F.least(F.add_months("month", 12), again).alias("until"))
+    changes = (stays.select(F.inline(F.array(F.struct("month", F.lit(1).alias("change")),
+                                             F.struct(F.col("until").alias("month"), F.lit(-1).alias("change")))))
+               .groupBy("month").agg(F.sum("change").alias("change")))
+    caught = (m.wh._catch_grain.where(F.col("campagne_id").isNotNull()).groupBy(F.col("campagne_id").alias("_trip"))
+              .agg(F.sum("capture_poids_entier_total").alias("weight")))
+    first = starts.groupBy("campagne_id").agg(F.min("month").alias("month"))
+    weight = (first.join(caught, first["campagne_id"] == caught["_trip"])
+              .groupBy("month").agg(F.sum("weight").alias("weight")))
+    months = money.agg(F.min("month").alias("a"), F.max("month").alias("b")).select(
+        F.explode(F.sequence("a", "b", F.expr("interval 1 month"))).alias("month"))
+    monthly = months.join(money, "month", "left").join(weight, "month", "left").join(changes, "month", "left")
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    year = Window.orderBy("month").rowsBetween(-11, 0)
+    return monthly.select("month", F.sum(F.coalesce("change", F.lit(0))).over(so_far).cast("long").alias("trips"),
+                          *[F.sum(F.coalesce(c, F.lit(0.0))).over(year).alias(c)
+                            for c in ("weight", *measures)]).orderBy("month")

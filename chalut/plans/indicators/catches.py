@@ -1,9 +1,7 @@
 """What is caught: catches by month, species, product and zone, and headline figures.
 
-Catch counts are plain counts of catch rows: the catch id is the staging key,
-checked unique when a load is accepted, and a plain count combines map-side.
-Only where one catch can reach the same group twice (two zones with one
-label) is a distinct count used.
+A source may repeat a catch id, so catches are counted by distinct id while
+every row adds its own weight and value.
 """
 
 from __future__ import annotations
@@ -25,7 +23,7 @@ def catches_by_month(m: Model) -> DataFrame:
     """Catches, weight and quantity per month of the trip start, for dated catches."""
     c = m.wh.fact_catch.where(F.col("temps_key") != -1)
     return (c.groupBy(month_of(key_to_date(F.col("temps_key"))).alias("month"))
-             .agg(F.count("capture_id").cast("long").alias("catches"),
+             .agg(F.count_distinct("capture_id").cast("long").alias("catches"),
                   F.coalesce(F.sum("capture_poids_entier_total"), F.lit(0.0)).alias("weight"),
                   F.coalesce(F.sum("capture_nombre"), F.lit(0.0)).alias("quantity"))
              .orderBy("month"))
@@ -61,31 +59,68 @@ def catches_by_species(m: Model, axis: str = "categorie_nom") -> DataFrame:
     rows = _species_labels(m, axis)
     g = rows.groupBy("label").agg(
         F.coalesce(F.sum("capture_poids_entier_total"), F.lit(0.0)).alias("weight"),
-        F.count("capture_id").cast("long").alias("catches"),
+        F.count_distinct("capture_id").cast("long").alias("catches"),
         F.coalesce(F.sum("capture_valeurxpf"), F.lit(0.0)).alias("value"))
     return share_of_total(g, "weight", "weight_pct").orderBy(F.desc("weight"), "label")
 
 
-def weight_by_zone(m: Model) -> DataFrame:
-    """Catch weight allocated to zone labels by zone factor, so a multi-zone catch counts once."""
+def catches_by_product(m: Model) -> DataFrame:
+    """Weight, catches, value and weight share per product, heaviest first."""
+    return catches_by_species(m, "produit")
+
+
+def _zone_shares(m: Model, catches: DataFrame, by: list[str]) -> DataFrame:
+    """Weight and distinct catches per zone label and ``by``, each catch row split evenly over its zones."""
     b = m.wh.bridge_catch_zone
     z = m.wh.dim_fishing_zone.where(F.col("zone_peche_id").isNotNull()).select(
         F.col("zone_peche_id").alias("_z"), F.col("label").alias("_label"))
-    w = m.wh._catch_grain.select(F.col("capture_id").alias("_c"), "capture_poids_entier_total")
+    w = catches.select(F.col("capture_id").alias("_c"), "capture_poids_entier_total", *by)
     j = (b.join(w, b["capture_id"] == w["_c"], "left")
           .join(z, b["zone_peche_id"] == z["_z"], "left"))
     allocated = F.col("facteur") * F.coalesce("capture_poids_entier_total", F.lit(0.0))
     label = F.coalesce("_label", F.lit(UNKNOWN_ZONE))
-    per_catch = j.groupBy(label.alias("label"), "capture_id").agg(F.sum(allocated).alias("_w"))
-    return (per_catch.groupBy("label")
-                     .agg(F.sum("_w").alias("weight"), F.count(F.lit(1)).cast("long").alias("catches"))
-                     .orderBy(F.desc("weight"), "label"))
+    per_catch = j.groupBy(label.alias("label"), *by, "capture_id").agg(F.sum(allocated).alias("_w"))
+    return per_catch.groupBy("label", *by).agg(F.sum("_w").alias("weight"),
+                                               F.count(F.lit(1)).cast("long").alias("catches"))
+
+
+def weight_by_zone(m: Model) -> DataFrame:
+    """Catch weight allocated to zone labels by zone factor, so a multi-zone catch counts once."""
+    return _zone_shares(m, m.wh._catch_grain, []).orderBy(F.desc("weight"), "label")
+
+
+def trip_catches_by_zone_month(m: Model) -> DataFrame:
+    """Allocated catch weight per zone label and start month of the trip; undated catches have month NULL."""
+    start = F.when(F.col("temps_key") != -1, key_to_date(F.col("temps_key")))
+    dated = m.wh.fact_catch.withColumn("month", month_of(start))
+    return _zone_shares(m, dated, ["month"])
+
+
+def catch_per_effort(m: Model) -> DataFrame:
+    """Catch weight per fishing day for each species category and year of the trip's start.
+
+    Only trips with a calendar start and fishing days count. Catches are summed
+    per trip and category first, so each trip's days enter a group once.
+    """
+    t = m.wh.fact_trip.where((F.col("temps_debut_key") != -1) & (F.col("campagne_jours_peche") > 0))
+    # Of repeated trip ids, the row with the earliest start stands for the trip, then the one with most days.
+    first = F.min(F.struct("temps_debut_key", (-F.col("campagne_jours_peche")).alias("days")))
+    t = t.groupBy(F.col("campagne_id").alias("_trip")).agg(first.alias("_first"))
+    c = (m.wh._catch_grain.where(F.col("species_code").isNotNull() & F.col("campagne_id").isNotNull())
+         .groupBy("campagne_id", "species_code")
+         .agg(F.coalesce(F.sum("capture_poids_entier_total"), F.lit(0.0)).alias("_weight")))
+    year = F.year(key_to_date(F.col("_first.temps_debut_key")))
+    g = (c.join(t, c["campagne_id"] == t["_trip"])
+          .groupBy(F.col("species_code").alias("categorie_code"), year.alias("annee"))
+          .agg(F.count(F.lit(1)).cast("long").alias("trips"), F.sum(-F.col("_first.days")).alias("fishing_days"),
+               F.sum("_weight").alias("weight")))
+    return g.withColumn("weight_per_day", ratio(F.col("weight"), F.col("fishing_days")))
 
 
 def zoned_catch_share(m: Model) -> DataFrame:
     """One row: percentage of catch lines having at least one fishing zone."""
     zoned = m.wh.zoned_catches.agg(F.count(F.lit(1)).alias("_zoned"))
-    allc = m.wh._catch_grain.agg(F.count("capture_id").alias("_all"))
+    allc = m.wh._catch_grain.agg(F.count_distinct("capture_id").alias("_all"))
     both = side_by_side(zoned, allc)
     return both.select(pct(F.col("_zoned"), F.col("_all")).alias("pct"))
 
@@ -103,7 +138,7 @@ def catch_summary(m: Model) -> DataFrame:
     """One row of headline catch figures."""
     c = m.wh._catch_grain
     totals = c.agg(
-        F.count("capture_id").cast("long").alias("catches"),
+        F.count_distinct("capture_id").cast("long").alias("catches"),
         F.coalesce(F.sum("capture_poids_entier_total"), F.lit(0.0)).alias("weight"),
         F.coalesce(F.sum("capture_valeurxpf"), F.lit(0.0)).alias("value"),
         F.avg("capture_poids_entier_total").alias("mean_weight"))

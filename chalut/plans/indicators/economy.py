@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalut.functions.bands import Band, band_counts
@@ -133,26 +133,21 @@ def expenses_year_type(m: Model) -> DataFrame:
 def expense_trend_top5(m: Model, k: int = 5) -> DataFrame:
     """Yearly amounts of the k leading expense types, the others folded into one series.
 
-    The leading labels (at most k) and whether other types exist are read back
-    to the Spark driver; everything else stays a single pivot aggregation.
+    Every year shows every series, with 0 where it has no expense of that kind.
+    The ranking is bounded by the list of expense types.
     """
     grid = expenses_year_type(m)
     present = grid.select("nature_frais").distinct()
-    ranked = (expenses_by_type(m).join(present, "nature_frais", "left_semi")
-              .orderBy(F.desc_nulls_last("amount"), "nature_frais"))
-    leaders = [r["nature_frais"] for r in ranked.limit(k).collect()]
-    has_other = grid.where(~F.col("nature_frais").isin(leaders)).limit(1).count() > 0
-    series = leaders + ([OTHER_TYPES] if has_other else [])
-    spark = m.spark
-    if not series:
-        return spark.createDataFrame([], "annee int, series string, amount double")
-    label = F.when(F.col("nature_frais").isin(leaders), F.col("nature_frais")).otherwise(F.lit(OTHER_TYPES))
-    wide = grid.withColumn("_series", label).groupBy("annee").pivot("_series", series).agg(
-        F.sum("amount"))
-    long = wide.select("annee", F.inline(F.array(*[
-        F.struct(F.lit(i).alias("_ord"), F.lit(s).alias("series"),
-                 F.coalesce(F.col(f"`{s}`"), F.lit(0.0)).alias("amount")) for i, s in enumerate(series)])))
-    return long.orderBy("annee", "_ord").select("annee", "series", "amount")
+    rank = F.row_number().over(Window.orderBy(F.desc_nulls_last("amount"), "nature_frais"))
+    ranks = expenses_by_type(m).join(present, "nature_frais", "left_semi").select(
+        "nature_frais", F.least(rank, F.lit(k + 1)).alias("_ord"))
+    ranks = ranks.withColumn("series", F.when(F.col("_ord") <= k, F.col("nature_frais")).otherwise(OTHER_TYPES))
+    series = ranks.agg(F.array_sort(F.collect_set(F.struct("_ord", "series"))).alias("s"))
+    amounts = grid.join(ranks, "nature_frais").groupBy("annee", "_ord").agg(F.sum("amount").alias("_sum"))
+    years = amounts.groupBy("annee").agg(F.map_from_entries(F.collect_list(F.struct("_ord", "_sum"))).alias("_sums"))
+    long = years.withColumn("_s", F.explode(series.scalar())).orderBy("annee", "_s._ord")
+    return long.select("annee", F.col("_s.series").alias("series"),
+                       F.coalesce(F.try_element_at("_sums", F.col("_s._ord")), F.lit(0.0)).alias("amount"))
 
 
 def _sea_day_band(col: F.Column) -> F.Column:
@@ -179,6 +174,21 @@ def mean_expense_per_trip(m: Model, axis: str | None = None) -> DataFrame:
     return g.orderBy(F.desc_nulls_last("mean_per_trip"), "group_label")
 
 
+def mean_expense_by_axis(m: Model) -> DataFrame:
+    """Trips with expenses, their total and the mean per trip, by engine fuel, navigation category and days at sea."""
+    groups = {"carburant_moteur_principal": F.coalesce("carburant_moteur_principal", F.lit(NOT_GIVEN)),
+              "navire_categorie_navigation": F.coalesce("navire_categorie_navigation", F.lit(NOT_GIVEN)),
+              "jours_mer": _sea_day_band(F.col("jours_mer"))}
+    # One row per trip and group first: fewer rows then meet the distinct count.
+    per_trip = m.marts.mart_trip_expense.groupBy(
+        "campagne_id", *[g.alias(axis) for axis, g in groups.items()]).agg(F.sum("montant").alias("_amount"))
+    each = per_trip.select("campagne_id", "_amount", F.inline(F.array(*[
+        F.struct(F.lit(axis).alias("axis"), F.col(axis).alias("group_label")) for axis in groups])))
+    g = each.groupBy("axis", "group_label").agg(
+        F.count_distinct("campagne_id").cast("long").alias("trips"), F.sum("_amount").alias("amount"))
+    return g.withColumn("mean_per_trip", ratio(F.col("amount"), F.col("trips")))
+
+
 def year_to_date_stats(m: Model, ref: dt.date | str = DEFAULT_REF, shift: int = 0) -> DataFrame:
     """Trip activity and money from 1 January to ref (moved back ``shift`` years)."""
     ref = as_date(ref)
@@ -205,7 +215,7 @@ def _period_trips(m: Model, ref: dt.date, shift: int) -> DataFrame:
 
 def _period_totals(t: DataFrame) -> DataFrame:
     return t.agg(
-        F.count("campagne_id").cast("long").alias("trips"),
+        F.count_distinct("campagne_id").cast("long").alias("trips"),
         F.sum("jours_mer").alias("sea_days"),
         F.sum("jours_peche").alias("_fishing"),
         *[F.sum(c).alias(a) for a, c in MONEY])

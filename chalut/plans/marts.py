@@ -2,9 +2,7 @@
 
 Catch measures are aggregated per trip (or per trip and species) before they
 meet the trip attributes, so no join fans out and the large catch table is
-shuffled once. The catch id is the staging key (checked unique when a load is
-accepted), so catches are counted with a plain count, which combines map-side,
-rather than a distinct count that would shuffle every catch row.
+shuffled once. Catches are counted by distinct id, since a source may repeat one.
 """
 
 from __future__ import annotations
@@ -47,7 +45,7 @@ class Marts:
         t = self._trip_people
         c = self.wh._catch_grain.where(F.col("campagne_id").isNotNull())
         rolled = c.groupBy(F.col("campagne_id").alias("_trip")).agg(
-            F.count("capture_id").cast("int").alias("nombre_captures"),
+            F.count_distinct("capture_id").cast("int").alias("nombre_captures"),
             F.sum("capture_nombre").alias("quantite_capturee_total"),
             F.sum("capture_poids_entier_total").alias("poids_capture_total"),
             F.sum("capture_valeurxpf").alias("valeur_captures_total"))
@@ -74,7 +72,7 @@ class Marts:
         """One row per (trip, species): labels, period, captain and catch totals."""
         c = self.wh._catch_grain.where(F.col("campagne_id").isNotNull())
         rolled = c.groupBy("campagne_id", "species_code", "species_product").agg(
-            F.count("capture_id").cast("int").alias("nombre_captures"),
+            F.count_distinct("capture_id").cast("int").alias("nombre_captures"),
             F.sum("capture_nombre").alias("quantite_capturee"),
             F.sum("capture_poids_entier_total").alias("poids_capture"),
             F.sum("capture_valeurxpf").alias("valeur_captures"))

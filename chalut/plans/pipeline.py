@@ -7,18 +7,24 @@ read from the tables just written.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chalut.functions.dates import as_date
+from chalut.operators.keys import left_lookup
 from chalut.plans import checks
-from chalut.plans.indicators import economy
+from chalut.plans.indicators import DEFAULT_REF, economy
+from chalut.plans.indicators.report import REPORT
 from chalut.plans.marts import MARTS, Marts
 from chalut.plans.model import Model
 from chalut.plans.staging import Staging
 from chalut.plans.warehouse import DIMENSIONS, TABLES, Warehouse
+from chalut.sources.editions import Editions
 from chalut.sources.schemas import STAGING_TABLES
 from chalut.sources.tables import TableStore
 
@@ -60,7 +66,7 @@ class StoredWarehouse(Warehouse):
     def _trip_base(self) -> DataFrame:
         t = self._stored["fact_trip"]
         lic = self._stored["fact_licence"].select(F.col("carte_id").alias("_carte"), "capitaine_id")
-        return t.join(lic, t["carte_id"] == lic["_carte"], "left").drop("_carte")
+        return left_lookup(t, lic, "carte_id", "_carte", "campagne_id").drop("_carte")
 
     @property
     def _catch_grain(self) -> DataFrame:
@@ -87,6 +93,21 @@ for _name in TABLES:
     setattr(StoredWarehouse, _name, _stored_property(_name))
 
 
+def require_counts(staging: Staging, stored: dict[str, DataFrame]) -> None:
+    """Raise ``LoadCountMismatch`` when a stored table lacks or repeats rows of the source."""
+    bad = checks.load_count_check(staging, stored).where(~F.col("ok")).collect()
+    if bad:
+        raise LoadCountMismatch(f"stored counts differ from the source: {bad}")
+
+
+def stage_table(staging: Staging, name: str, store: TableStore) -> DataFrame:
+    """Store one accepted staging table and return what was stored, its row count checked."""
+    store.write(staging.table(name), "staging", name)
+    stored = store.read("staging", name)
+    require_counts(staging, {name: stored})
+    return stored
+
+
 def stage_snapshot(spark: SparkSession, source: str, store: TableStore,
                    fmt: str = "parquet") -> DataFrame:
     """Load the five datasets into the staging layer, refusing the load on any blocking violation."""
@@ -94,9 +115,7 @@ def stage_snapshot(spark: SparkSession, source: str, store: TableStore,
     staging.require_clean()
     store.write_all(staging.tables, "staging")
     stored = store.require("staging", STAGING_TABLES)
-    bad = checks.load_count_check(staging, stored).where(~F.col("ok")).collect()
-    if bad:
-        raise LoadCountMismatch(f"stored counts differ from the source: {bad}")
+    require_counts(staging, stored)
     return _counts(store, "staging", STAGING_TABLES)
 
 
@@ -159,11 +178,33 @@ class _StoredMarts:
 RESUME_STEPS = {"staging": ["warehouse", "marts"], "warehouse": ["marts"], "marts": []}
 
 
+def stored_model(spark: SparkSession, store: TableStore) -> Model:
+    """The model over stored staging, warehouse and mart tables; raises when one is missing."""
+    staging = Staging.from_tables(spark, store.require("staging", STAGING_TABLES))
+    wh = StoredWarehouse(spark, store.require("warehouse", TABLES), staging)
+    marts = Marts(wh)
+    return Model(staging, wh, _StoredMarts({n: _in_mart_order(df, n, marts) for n, df in store.require("marts", MARTS).items()}))
+
+
+def publish_report(spark: SparkSession, store: TableStore, ref: dt.date | str = DEFAULT_REF) -> DataFrame:
+    """Compute every report table at ``ref`` from the stored layers and publish them as one edition.
+
+    Readers of ``Editions(spark, <store>/report)`` see the last whole edition
+    until the new one is complete. Returns (table_name, row_count).
+    """
+    m = stored_model(spark, store)
+    editions = Editions(spark, os.path.join(store.root, "report"))
+    tables = editions.publish({name: table(m, as_date(ref)) for name, table in REPORT.items()})
+    parts = [df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+             for name, df in tables.items()]
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
 def run_from_layer(spark: SparkSession, store: TableStore, start: str = "staging") -> DataFrame:
-    """Resume from a stored layer and rebuild every later layer in order.
+    """Resume from a stored layer, rebuild every later layer in order and publish the report anew.
 
-    Returns (layer, table_name, row_count) for each table rewritten; starting
-    from the marts rewrites no table (only indicators are recomputed, by the caller).
+    Returns (layer, table_name, row_count) for each layer table rewritten;
+    starting from the marts rewrites none of them.
     """
     if start not in RESUME_STEPS:
         raise ValueError(f"start must be one of {list(RESUME_STEPS)}")
@@ -171,6 +212,7 @@ def run_from_layer(spark: SparkSession, store: TableStore, start: str = "staging
     for layer in RESUME_STEPS[start]:
         built = build_warehouse(spark, store) if layer == "warehouse" else build_marts(spark, store)
         results.append(built.select(F.lit(layer).alias("layer"), "table_name", "row_count"))
+    publish_report(spark, store)
     if not results:
         return spark.createDataFrame([], "layer string, table_name string, row_count bigint")
     return reduce(lambda a, b: a.unionByName(b), results)

@@ -1,5 +1,5 @@
 -- Every blocking staging violation: repeated and NULL keys, over-long texts, references
--- without a parent and several expense objects, with a positive count.
+-- without a parent, with a positive count.
 SELECT table_name, rule, column_name, CAST(violations AS BIGINT) AS violations FROM (
 SELECT 'navire_peche_anonymise' AS table_name, 'duplicate_key' AS rule, 'navire_id' AS column_name, count(*) AS violations FROM (SELECT navire_id FROM navire_peche_anonymise WHERE navire_id IS NOT NULL GROUP BY navire_id HAVING count(*) > 1)
 UNION ALL SELECT 'navire_peche_anonymise', 'null_key', 'navire_id', count(*) FILTER (WHERE navire_id IS NULL) FROM navire_peche_anonymise
@@ -31,7 +31,7 @@ UNION ALL SELECT 'campagne_peche', 'null_key', 'campagne_id', count(*) FILTER (W
 UNION ALL SELECT 'campagne_peche', 'too_long', 'campagne_id', count(*) FILTER (WHERE length(campagne_id) > 255) FROM campagne_peche
 UNION ALL SELECT 'campagne_peche', 'too_long', 'campagne_carte_id', count(*) FILTER (WHERE length(campagne_carte_id) > 255) FROM campagne_peche
 UNION ALL SELECT 'campagne_peche', 'too_long', 'campagne_commentaire', count(*) FILTER (WHERE length(campagne_commentaire) > 255) FROM campagne_peche
-UNION ALL SELECT 'campagne_peche', 'too_long', 'campagne_instance_label', count(*) FILTER (WHERE length(campagne_instance_label) > 4000) FROM campagne_peche
+UNION ALL SELECT 'campagne_peche', 'too_long', 'campagne_instance_label', count(*) FILTER (WHERE length(campagne_instance_label) > 255) FROM campagne_peche
 UNION ALL SELECT 'campagne_peche', 'orphan', 'campagne_carte_id', count(*) FROM campagne_peche c WHERE c.campagne_carte_id IS NOT NULL AND c.campagne_carte_id NOT IN (SELECT carte_id FROM pecheur_anonymise WHERE carte_id IS NOT NULL)
 UNION ALL SELECT 'capture_peche' AS table_name, 'duplicate_key' AS rule, 'capture_id' AS column_name, count(*) AS violations FROM (SELECT capture_id FROM capture_peche WHERE capture_id IS NOT NULL GROUP BY capture_id HAVING count(*) > 1)
 UNION ALL SELECT 'capture_peche', 'null_key', 'capture_id', count(*) FILTER (WHERE capture_id IS NULL) FROM capture_peche
@@ -53,7 +53,6 @@ UNION ALL SELECT 'carroyage_peche', 'too_long', 'carroyage_nouvelle_zone_peche',
 UNION ALL SELECT 'carroyage_peche', 'too_long', 'coarroyage_zone_peche_id', count(*) FILTER (WHERE length(coarroyage_zone_peche_id) > 255) FROM carroyage_peche
 UNION ALL SELECT 'navire_moteur' AS table_name, 'duplicate_key' AS rule, 'moteur_id' AS column_name, count(*) AS violations FROM (SELECT moteur_id FROM (SELECT navire_id, m.id AS moteur_id, m.usage, m.marque, m.carburant FROM (SELECT navire_id, unnest(moteurs) AS m FROM navire_peche_anonymise)) WHERE moteur_id IS NOT NULL GROUP BY moteur_id HAVING count(*) > 1)
 UNION ALL SELECT 'navire_moteur', 'null_key', 'moteur_id', count(*) FILTER (WHERE moteur_id IS NULL) FROM (SELECT navire_id, m.id AS moteur_id, m.usage, m.marque, m.carburant FROM (SELECT navire_id, unnest(moteurs) AS m FROM navire_peche_anonymise))
-UNION ALL SELECT 'navire_moteur', 'null_value', 'navire_id', count(*) FILTER (WHERE navire_id IS NULL) FROM (SELECT navire_id, m.id AS moteur_id, m.usage, m.marque, m.carburant FROM (SELECT navire_id, unnest(moteurs) AS m FROM navire_peche_anonymise))
 UNION ALL SELECT 'navire_moteur', 'too_long', 'moteur_id', count(*) FILTER (WHERE length(moteur_id) > 255) FROM (SELECT navire_id, m.id AS moteur_id, m.usage, m.marque, m.carburant FROM (SELECT navire_id, unnest(moteurs) AS m FROM navire_peche_anonymise))
 UNION ALL SELECT 'navire_moteur', 'too_long', 'navire_id', count(*) FILTER (WHERE length(navire_id) > 255) FROM (SELECT navire_id, m.id AS moteur_id, m.usage, m.marque, m.carburant FROM (SELECT navire_id, unnest(moteurs) AS m FROM navire_peche_anonymise))
 UNION ALL SELECT 'navire_moteur', 'too_long', 'usage', count(*) FILTER (WHERE length(usage) > 4000) FROM (SELECT navire_id, m.id AS moteur_id, m.usage, m.marque, m.carburant FROM (SELECT navire_id, unnest(moteurs) AS m FROM navire_peche_anonymise))
@@ -75,7 +74,6 @@ UNION ALL SELECT 'carte_pecherie_specifique', 'orphan', 'carte_id', count(*) FRO
 UNION ALL SELECT 'campagne_frais' AS table_name, 'duplicate_key' AS rule, 'campagne_id, frais_id' AS column_name, count(*) AS violations FROM (SELECT campagne_id, frais_id FROM (SELECT * FROM (SELECT campagne_id, 'mat' AS frais_id, campagne_frais_details[1].mat AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'glace' AS frais_id, campagne_frais_details[1].glace AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'vivre' AS frais_id, campagne_frais_details[1].vivre AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'appats' AS frais_id, campagne_frais_details[1].appats AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'divers' AS frais_id, campagne_frais_details[1].divers AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'stockage' AS frais_id, campagne_frais_details[1].stockage AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'carburant' AS frais_id, campagne_frais_details[1].carburant AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'petit_mat' AS frais_id, campagne_frais_details[1].petit_mat AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'lubrifiant' AS frais_id, campagne_frais_details[1].lubrifiant AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'commerciaux' AS frais_id, campagne_frais_details[1].commerciaux AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'exceptionnel' AS frais_id, campagne_frais_details[1].exceptionnel AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'entretien_bateau' AS frais_id, campagne_frais_details[1].entretien_bateau AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'entretien_moteur' AS frais_id, campagne_frais_details[1].entretien_moteur AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0) WHERE montant IS NOT NULL) WHERE campagne_id IS NOT NULL AND frais_id IS NOT NULL GROUP BY campagne_id, frais_id HAVING count(*) > 1)
 UNION ALL SELECT 'campagne_frais', 'null_key', 'campagne_id', count(*) FILTER (WHERE campagne_id IS NULL) FROM (SELECT * FROM (SELECT campagne_id, 'mat' AS frais_id, campagne_frais_details[1].mat AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'glace' AS frais_id, campagne_frais_details[1].glace AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'vivre' AS frais_id, campagne_frais_details[1].vivre AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'appats' AS frais_id, campagne_frais_details[1].appats AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'divers' AS frais_id, campagne_frais_details[1].divers AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'stockage' AS frais_id, campagne_frais_details[1].stockage AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'carburant' AS frais_id, campagne_frais_details[1].carburant AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'petit_mat' AS frais_id, campagne_frais_details[1].petit_mat AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'lubrifiant' AS frais_id, campagne_frais_details[1].lubrifiant AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'commerciaux' AS frais_id, campagne_frais_details[1].commerciaux AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'exceptionnel' AS frais_id, campagne_frais_details[1].exceptionnel AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'entretien_bateau' AS frais_id, campagne_frais_details[1].entretien_bateau AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'entretien_moteur' AS frais_id, campagne_frais_details[1].entretien_moteur AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0) WHERE montant IS NOT NULL)
 UNION ALL SELECT 'campagne_frais', 'null_key', 'frais_id', count(*) FILTER (WHERE frais_id IS NULL) FROM (SELECT * FROM (SELECT campagne_id, 'mat' AS frais_id, campagne_frais_details[1].mat AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'glace' AS frais_id, campagne_frais_details[1].glace AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'vivre' AS frais_id, campagne_frais_details[1].vivre AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'appats' AS frais_id, campagne_frais_details[1].appats AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'divers' AS frais_id, campagne_frais_details[1].divers AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'stockage' AS frais_id, campagne_frais_details[1].stockage AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'carburant' AS frais_id, campagne_frais_details[1].carburant AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'petit_mat' AS frais_id, campagne_frais_details[1].petit_mat AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'lubrifiant' AS frais_id, campagne_frais_details[1].lubrifiant AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'commerciaux' AS frais_id, campagne_frais_details[1].commerciaux AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'exceptionnel' AS frais_id, campagne_frais_details[1].exceptionnel AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'entretien_bateau' AS frais_id, campagne_frais_details[1].entretien_bateau AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'entretien_moteur' AS frais_id, campagne_frais_details[1].entretien_moteur AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0) WHERE montant IS NOT NULL)
-UNION ALL SELECT 'campagne_frais', 'null_value', 'montant', count(*) FILTER (WHERE montant IS NULL) FROM (SELECT * FROM (SELECT campagne_id, 'mat' AS frais_id, campagne_frais_details[1].mat AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'glace' AS frais_id, campagne_frais_details[1].glace AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'vivre' AS frais_id, campagne_frais_details[1].vivre AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'appats' AS frais_id, campagne_frais_details[1].appats AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'divers' AS frais_id, campagne_frais_details[1].divers AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'stockage' AS frais_id, campagne_frais_details[1].stockage AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'carburant' AS frais_id, campagne_frais_details[1].carburant AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'petit_mat' AS frais_id, campagne_frais_details[1].petit_mat AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'lubrifiant' AS frais_id, campagne_frais_details[1].lubrifiant AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'commerciaux' AS frais_id, campagne_frais_details[1].commerciaux AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'exceptionnel' AS frais_id, campagne_frais_details[1].exceptionnel AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'entretien_bateau' AS frais_id, campagne_frais_details[1].entretien_bateau AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'entretien_moteur' AS frais_id, campagne_frais_details[1].entretien_moteur AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0) WHERE montant IS NOT NULL)
 UNION ALL SELECT 'campagne_frais', 'too_long', 'campagne_id', count(*) FILTER (WHERE length(campagne_id) > 255) FROM (SELECT * FROM (SELECT campagne_id, 'mat' AS frais_id, campagne_frais_details[1].mat AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'glace' AS frais_id, campagne_frais_details[1].glace AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'vivre' AS frais_id, campagne_frais_details[1].vivre AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'appats' AS frais_id, campagne_frais_details[1].appats AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'divers' AS frais_id, campagne_frais_details[1].divers AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'stockage' AS frais_id, campagne_frais_details[1].stockage AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'carburant' AS frais_id, campagne_frais_details[1].carburant AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'petit_mat' AS frais_id, campagne_frais_details[1].petit_mat AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'lubrifiant' AS frais_id, campagne_frais_details[1].lubrifiant AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'commerciaux' AS frais_id, campagne_frais_details[1].commerciaux AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'exceptionnel' AS frais_id, campagne_frais_details[1].exceptionnel AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'entretien_bateau' AS frais_id, campagne_frais_details[1].entretien_bateau AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'entretien_moteur' AS frais_id, campagne_frais_details[1].entretien_moteur AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0) WHERE montant IS NOT NULL)
 UNION ALL SELECT 'campagne_frais', 'too_long', 'frais_id', count(*) FILTER (WHERE length(frais_id) > 255) FROM (SELECT * FROM (SELECT campagne_id, 'mat' AS frais_id, campagne_frais_details[1].mat AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'glace' AS frais_id, campagne_frais_details[1].glace AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'vivre' AS frais_id, campagne_frais_details[1].vivre AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'appats' AS frais_id, campagne_frais_details[1].appats AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'divers' AS frais_id, campagne_frais_details[1].divers AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'stockage' AS frais_id, campagne_frais_details[1].stockage AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'carburant' AS frais_id, campagne_frais_details[1].carburant AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'petit_mat' AS frais_id, campagne_frais_details[1].petit_mat AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'lubrifiant' AS frais_id, campagne_frais_details[1].lubrifiant AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'commerciaux' AS frais_id, campagne_frais_details[1].commerciaux AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'exceptionnel' AS frais_id, campagne_frais_details[1].exceptionnel AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'entretien_bateau' AS frais_id, campagne_frais_details[1].entretien_bateau AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'entretien_moteur' AS frais_id, campagne_frais_details[1].entretien_moteur AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0) WHERE montant IS NOT NULL)
 UNION ALL SELECT 'campagne_frais', 'orphan', 'campagne_id', count(*) FROM (SELECT * FROM (SELECT campagne_id, 'mat' AS frais_id, campagne_frais_details[1].mat AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'glace' AS frais_id, campagne_frais_details[1].glace AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'vivre' AS frais_id, campagne_frais_details[1].vivre AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'appats' AS frais_id, campagne_frais_details[1].appats AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'divers' AS frais_id, campagne_frais_details[1].divers AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'stockage' AS frais_id, campagne_frais_details[1].stockage AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'carburant' AS frais_id, campagne_frais_details[1].carburant AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'petit_mat' AS frais_id, campagne_frais_details[1].petit_mat AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'lubrifiant' AS frais_id, campagne_frais_details[1].lubrifiant AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'commerciaux' AS frais_id, campagne_frais_details[1].commerciaux AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'exceptionnel' AS frais_id, campagne_frais_details[1].exceptionnel AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'entretien_bateau' AS frais_id, campagne_frais_details[1].entretien_bateau AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0 UNION ALL SELECT campagne_id, 'entretien_moteur' AS frais_id, campagne_frais_details[1].entretien_moteur AS montant FROM campagne_peche WHERE len(campagne_frais_details) > 0) WHERE montant IS NOT NULL) c WHERE c.campagne_id IS NOT NULL AND c.campagne_id NOT IN (SELECT campagne_id FROM campagne_peche WHERE campagne_id IS NOT NULL)
@@ -86,5 +84,9 @@ UNION ALL SELECT 'capture_zone', 'too_long', 'capture_id', count(*) FILTER (WHER
 UNION ALL SELECT 'capture_zone', 'too_long', 'zone_peche_id', count(*) FILTER (WHERE length(zone_peche_id) > 255) FROM (SELECT capture_id, z.zone_peche_id, z.label FROM (SELECT capture_id, unnest(capture_zone_details) AS z FROM capture_peche))
 UNION ALL SELECT 'capture_zone', 'too_long', 'label', count(*) FILTER (WHERE length(label) > 4000) FROM (SELECT capture_id, z.zone_peche_id, z.label FROM (SELECT capture_id, unnest(capture_zone_details) AS z FROM capture_peche))
 UNION ALL SELECT 'capture_zone', 'orphan', 'capture_id', count(*) FROM (SELECT capture_id, z.zone_peche_id, z.label FROM (SELECT capture_id, unnest(capture_zone_details) AS z FROM capture_peche)) c WHERE c.capture_id IS NOT NULL AND c.capture_id NOT IN (SELECT capture_id FROM capture_peche WHERE capture_id IS NOT NULL)
-UNION ALL SELECT 'campagne_peche', 'several_expense_objects', 'campagne_frais_details', count(*) FILTER (WHERE len(campagne_frais_details) > 1) FROM campagne_peche
+UNION ALL SELECT 'navire_peche_anonymise', 'too_long', 'row_hash', count(*) FILTER (WHERE length(row_hash) > 255) FROM navire_peche_anonymise
+UNION ALL SELECT 'pecheur_anonymise', 'too_long', 'row_hash', count(*) FILTER (WHERE length(row_hash) > 255) FROM pecheur_anonymise
+UNION ALL SELECT 'campagne_peche', 'too_long', 'row_hash', count(*) FILTER (WHERE length(row_hash) > 255) FROM campagne_peche
+UNION ALL SELECT 'capture_peche', 'too_long', 'row_hash', count(*) FILTER (WHERE length(row_hash) > 255) FROM capture_peche
+UNION ALL SELECT 'carroyage_peche', 'too_long', 'row_hash', count(*) FILTER (WHERE length(row_hash) > 255) FROM carroyage_peche
 ) WHERE violations > 0

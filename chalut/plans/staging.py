@@ -25,7 +25,7 @@ class StagingRefused(RuntimeError):
 
     def __init__(self, violations: list[tuple]):
         self.violations = violations
-        lines = ", ".join(f"{t}.{c}: {r} x{n}" for t, r, c, n in violations[:20])
+        lines = ", ".join(f"{t}.{c}: {r} x{n}" for t, r, c, n in violations)
         super().__init__(f"staging load refused: {lines}")
 
 
@@ -42,6 +42,13 @@ CHILD_FIELDS = {
 }
 
 
+def child_rows(parent: DataFrame, child: str) -> DataFrame:
+    """The staged child table of a raw parent dataset."""
+    rows = split_children(parent, *CHILD_FIELDS[child])
+    # An engine's own id is the key and comes first; the vessel id is its parent's.
+    return rows.select("moteur_id", "navire_id", "usage", "marque", "carburant") if child == "navire_moteur" else rows
+
+
 class Staging:
     """The eleven staging tables as lazy DataFrames.
 
@@ -60,11 +67,8 @@ class Staging:
         tables: dict[str, DataFrame] = {}
         for name in S.DATASETS:
             tables[name] = raw[name].select(*S.scalar_columns(name))
-        for child, (key, arr, fields) in CHILD_FIELDS.items():
-            tables[child] = split_children(raw[S.PARENT_OF_CHILD[child]], key, arr, fields)
-        # Engine ids become the child key; the vessel id comes from the parent.
-        tables["navire_moteur"] = tables["navire_moteur"].select(
-            "moteur_id", "navire_id", "usage", "marque", "carburant")
+        for child in CHILD_FIELDS:
+            tables[child] = child_rows(raw[S.PARENT_OF_CHILD[child]], child)
         tables["campagne_frais"] = unpivot_single_object(
             raw[S.TRIPS], "campagne_id", "campagne_frais_details", S.EXPENSE_FIELDS,
             "frais_id", "montant")
@@ -108,21 +112,20 @@ class Staging:
         df = self._tables[name]
         parts: list[DataFrame | None] = [
             Q.duplicate_keys(df, name, list(spec.key)),
-            Q.column_rules(df, name, list(spec.key), list(spec.not_null), spec.text_limits)]
+            Q.column_rules(df, name, list(spec.key), spec.text_limits)]
         if with_references:
             for ref in spec.references:
                 parts.append(Q.orphans(df, name, ref.column, self._tables[ref.parent],
                                        ref.parent_column))
         parts.append(Q.nested_columns(self.spark, name, df.schema))
-        if name == S.TRIPS and self.raw is not None:
-            several = self.raw[S.TRIPS].agg(
-                F.count_if(F.size("campagne_frais_details") > 1).cast("long").alias("violations"))
-            parts.append(several.select(F.lit(S.TRIPS).alias("table_name"),
-                                        F.lit("several_expense_objects").alias("rule"),
-                                        F.lit("campagne_frais_details").alias("column_name"),
-                                        "violations"))
         return parts
 
+    def require_single_expenses(self) -> None:
+        """Raise ``StagingRefused`` when a trip holds several expense objects."""
+        n = self.raw[S.TRIPS].agg(F.count_if(F.array_size("campagne_frais_details") > 1)).first()[0]
+        if n:
+            raise StagingRefused([(S.TRIPS, "several_expense_objects", "campagne_frais_details", n)])
+
     def violations(self, names: list[str] | None = None) -> DataFrame:
         """All blocking violations, one row per (table, rule, column) with a positive count."""
         names = names or S.STAGING_TABLES
@@ -133,6 +136,8 @@ class Staging:
 
     def require_clean(self, names: list[str] | None = None) -> None:
         """Raise ``StagingRefused`` when any blocking check fails (a small collect of counts)."""
+        if names is None and self.raw is not None:
+            self.require_single_expenses()
         found = [tuple(r) for r in self.violations(names).collect()]
         if found:
             raise StagingRefused(sorted(found))
@@ -158,13 +163,13 @@ class Staging:
             one(r[S.TRIPS], S.TRIPS, F.count(F.lit(1))),
             one(r[S.GRID], S.GRID, F.count(F.lit(1))),
             one(r[S.CATCHES], S.CATCHES, F.count(F.lit(1))),
-            one(r[S.VESSELS], "navire_moteur", F.sum(F.coalesce(F.size("moteurs"), F.lit(0)))),
+            one(r[S.VESSELS], "navire_moteur", F.sum(F.coalesce(F.array_size("moteurs"), F.lit(0)))),
             one(r[S.LICENCES], "carte_pecherie_specifique",
-                F.sum(F.coalesce(F.size("carte_pecherie_specifique_details"), F.lit(0)))),
+                F.sum(F.coalesce(F.array_size("carte_pecherie_specifique_details"), F.lit(0)))),
             one(r[S.TRIPS], "campagne_frais",
-                F.sum(F.when(F.size("campagne_frais_details") > 0, non_null_amounts).otherwise(0))),
+                F.sum(F.when(F.array_size("campagne_frais_details") > 0, non_null_amounts).otherwise(0))),
             one(r[S.CATCHES], "capture_zone",
-                F.sum(F.coalesce(F.size("capture_zone_details"), F.lit(0)))),
+                F.sum(F.coalesce(F.array_size("capture_zone_details"), F.lit(0)))),
         ]
         out = parts[0]
         for p in parts[1:]:

@@ -291,8 +291,7 @@ class Warehouse:
             "capture_id", F.col("capture_campagne_id").alias("campagne_id"),
             code.alias("species_code"),
             F.when(code.isNotNull(), species_product(F.col("capture_produit"))).alias("species_product"),
-            F.when(~unknown_tech, tech).alias("technique"),
-            F.when(~unknown_tech, transf).alias("transformation"),
+            tech.alias("technique"), transf.alias("transformation"),
             unknown_tech.alias("unknown_technique"),
             "capture_nombre", "capture_poids_entier_total", "capture_poids_transf_total",
             "capture_valeurxpf")

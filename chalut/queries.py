@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalut.functions.formatting import format_amount, format_day, format_month
-from chalut.plans import checks, pipeline
+from chalut.plans import checks, landed, pipeline
 from chalut.plans.indicators import activity, catches, economy, fleet, kpis, people
 from chalut.plans.marts import Marts
 from chalut.plans.model import Model
@@ -34,10 +34,10 @@ def model(spark: SparkSession, source: str) -> Model:
 
 
 def _staged(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """A staged table, refused (raises) when one of its blocking checks fails."""
+    """A staged table as stored; refused (raises) when one of its blocking checks fails."""
     st = Staging.from_source(spark, source)
     st.require_clean([table])
-    return st.table(table)
+    return pipeline.stage_table(st, table, TableStore(spark, scratch_dir(spark, "layers")))
 
 
 # ---- staging -----------------------------------------------------------------
@@ -68,10 +68,10 @@ def stage_trips(spark, source):
 
 
 def stage_trip_expenses(spark, source):
-    """One staged row per non-null amount of each trip's expense object; zeros kept."""
+    """One staged row per non-null amount of each trip's expense object; refused when a trip has several objects."""
     st = Staging.from_source(spark, source)
-    st.require_clean(["campagne_frais", S.TRIPS])
-    return st.expenses
+    st.require_single_expenses()
+    return pipeline.stage_table(st, "campagne_frais", TableStore(spark, scratch_dir(spark, "layers")))
 
 
 def stage_catches(spark, source):
@@ -120,6 +120,12 @@ def unwrap_landed_pages(spark, source):
     return unwrap_pages(pages)
 
 
+def stage_landed_pages(spark, source):
+    """Stage vessels and licences from landed pages, the latest fetch of each record, with its page and children."""
+    pages = spark.read.parquet(os.path.join(source, "landing_pages.parquet"))
+    return landed.stage_landed_pages(pages, TableStore(spark, scratch_dir(spark, "layers")))
+
+
 def write_snapshot(spark, source, datasets: list[str] | None = None):
     """Write each dataset as JSON snapshot files; return the rows read back per dataset."""
     base = scratch_dir(spark, "snapshot")
@@ -192,6 +198,15 @@ def run_from_layer(spark, source, start: str = "staging"):
     return pipeline.run_from_layer(spark, store, start)
 
 
+def publish_report(spark, source):
+    """Build all layers, then compute the report's tables from them and publish them together."""
+    store = TableStore(spark, scratch_dir(spark, "layers"))
+    pipeline.stage_snapshot(spark, source, store)
+    pipeline.build_warehouse(spark, store, log_checks=False)
+    pipeline.build_marts(spark, store, log_checks=False)
+    return pipeline.publish_report(spark, store)
+
+
 def data_fingerprint(spark, source):
     """Short SHA-1 of the row counts of the nine reporting views: a cheap change detector."""
     return pipeline.data_fingerprint(model(spark, source))
@@ -259,6 +274,9 @@ vessels_with_engine = _indicator(fleet.vessels_with_engine)
 catches_by_month = _indicator(catches.catches_by_month)
 undated_catches = _indicator(catches.undated_catches)
 catches_by_species = _indicator(catches.catches_by_species)
+catches_by_product = _indicator(catches.catches_by_product)
+trip_catches_by_zone_month = _indicator(catches.trip_catches_by_zone_month)
+catch_per_effort = _indicator(catches.catch_per_effort)
 weight_by_zone = _indicator(catches.weight_by_zone)
 zoned_catch_share = _indicator(catches.zoned_catch_share)
 catch_summary = _indicator(catches.catch_summary)
@@ -267,6 +285,7 @@ trip_duration_stats = _indicator(activity.trip_duration_stats)
 trip_duration_bands = _indicator(activity.trip_duration_bands)
 catch_per_trip_by_year = _indicator(activity.catch_per_trip_by_year)
 top_species_in_trips = _indicator(activity.top_species_in_trips)
+rolling_year_activity = _indicator(activity.rolling_year_activity)
 active_trips = _indicator(activity.active_trips)
 open_trips = _indicator(activity.open_trips)
 finances_by_year = _indicator(economy.finances_by_year)
@@ -280,6 +299,7 @@ expenses_by_type = _indicator(economy.expenses_by_type)
 expenses_year_type = _indicator(economy.expenses_year_type)
 expense_trend_top5 = _indicator(economy.expense_trend_top5)
 mean_expense_per_trip = _indicator(economy.mean_expense_per_trip)
+mean_expense_by_axis = _indicator(economy.mean_expense_by_axis)
 year_to_date_stats = _indicator(economy.year_to_date_stats)
 year_on_year_change = _indicator(economy.year_on_year_change)
 kpi_themes = _indicator(kpis.kpi_themes)

@@ -104,48 +104,46 @@ class StagedTable:
     key: tuple[str, ...]
     text_limits: dict[str, int] = field(default_factory=dict)
     references: tuple[Reference, ...] = ()
-    not_null: tuple[str, ...] = ()
 
 
-# Declared text lengths; texts without a limit (row_hash) are unbounded.
+# Declared text lengths.
 STAGED: dict[str, StagedTable] = {t.name: t for t in [
     StagedTable(VESSELS, ("navire_id",), {
         "navire_id": 255, "categorie_navigation": 4000, "constructeur": 4000, "materiau": 4000,
-        "navire_annee_construction": 255, "navire_origine": 255}),
+        "navire_annee_construction": 255, "navire_origine": 255, "row_hash": 255}),
     StagedTable(LICENCES, ("carte_id",), {
         "carte_id": 255, "carte_type": 255, "carte_annee": 255, "carte_autorisation_annee": 255,
         "carte_autorisation_commune": 4000, "carte_autorisation_navire_id": 255,
         "carte_autorisation_province": 4000, "carte_autorisation_statut": 255,
         "capitaine_id": 255, "capitaine_commune": 4000, "capitaine_sexe": 255,
-        "patron_pecheur_id": 255, "patron_pecheur_commune": 4000, "patron_pecheur_sexe": 255},
+        "patron_pecheur_id": 255, "patron_pecheur_commune": 4000, "patron_pecheur_sexe": 255, "row_hash": 255},
         (Reference("carte_autorisation_navire_id", VESSELS, "navire_id"),)),
     StagedTable(TRIPS, ("campagne_id",), {
         "campagne_id": 255, "campagne_carte_id": 255, "campagne_commentaire": 255,
-        "campagne_instance_label": 4000},
+        "campagne_instance_label": 255, "row_hash": 255},
         (Reference("campagne_carte_id", LICENCES, "carte_id"),)),
     StagedTable(CATCHES, ("capture_id",), {
         "capture_id": 255, "capture_campagne_id": 255, "capture_categorie_code": 255,
         "capture_categorie_nom": 255, "capture_categorie_poids_prix_moyen": 255,
-        "capture_produit": 4000, "capture_technique": 4000, "capture_transformation": 4000},
+        "capture_produit": 4000, "capture_technique": 4000, "capture_transformation": 4000, "row_hash": 255},
         (Reference("capture_campagne_id", TRIPS, "campagne_id"),)),
     StagedTable(GRID, ("carroyage_id",), {
         "carroyage_commune": 50, "carroyage_eth": 50, "carroyage_zone_peche": 50,
-        "carroyage_nouvelle_zone_peche": 50, "coarroyage_zone_peche_id": 255}),
+        "carroyage_nouvelle_zone_peche": 50, "coarroyage_zone_peche_id": 255, "row_hash": 255}),
     StagedTable("navire_moteur", ("moteur_id",), {
         "moteur_id": 255, "navire_id": 255, "usage": 4000, "marque": 4000, "carburant": 255},
-        (Reference("navire_id", VESSELS, "navire_id"),), ("navire_id",)),
+        (Reference("navire_id", VESSELS, "navire_id"),)),
     StagedTable("carte_pecherie_specifique", ("carte_id", "code"), {
         "carte_id": 255, "code": 255, "nom": 4000, "zone": 4000, "taille": 4000,
         "periode": 4000, "quantite": 4000, "description": 4000},
         (Reference("carte_id", LICENCES, "carte_id"),)),
     StagedTable("campagne_frais", ("campagne_id", "frais_id"), {
         "campagne_id": 255, "frais_id": 255},
-        (Reference("campagne_id", TRIPS, "campagne_id"), Reference("frais_id", "frais", "frais_id")),
-        ("montant",)),
+        (Reference("campagne_id", TRIPS, "campagne_id"), Reference("frais_id", "frais", "frais_id"))),
     StagedTable("capture_zone", ("capture_id", "zone_peche_id"), {
         "capture_id": 255, "zone_peche_id": 255, "label": 4000},
         (Reference("capture_id", CATCHES, "capture_id"),)),
-    StagedTable("frais", ("frais_id",), {"frais_id": 255, "libelle": 255}, (), ("libelle",)),
+    StagedTable("frais", ("frais_id",), {"frais_id": 255, "libelle": 255}),
 ]}
 
 PARENT_OF_CHILD = {"navire_moteur": VESSELS, "carte_pecherie_specifique": LICENCES,

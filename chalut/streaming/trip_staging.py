@@ -46,7 +46,7 @@ class TripStagingStream:
         agg = batch.agg(
             F.count_if(F.col("campagne_id").isNull()).alias("null_key"),
             (F.count(F.col("campagne_id")) - F.count_distinct("campagne_id")).alias("duplicate_key"),
-            F.count_if(F.size("campagne_frais_details") > 1).alias("several_expense_objects"),
+            F.count_if(F.array_size("campagne_frais_details") > 1).alias("several_expense_objects"),
             F.count_if(F.greatest(*[F.coalesce(F.length(c), F.lit(0)) - F.lit(n)
                                     for c, n in limits.items()]) > 0).alias("too_long"))
         parts = [agg]
@@ -61,13 +61,13 @@ class TripStagingStream:
         return sorted(reasons)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*[f.name for f in RAW_SCHEMAS[TRIPS].fields]).persist()
+        # The file name is only known while the file is read, so before the rows are kept.
+        batch = batch.select(*[f.name for f in RAW_SCHEMAS[TRIPS].fields], F.input_file_name().alias("source_file")).persist()
         try:
             reasons = self._reasons(batch, batch_id)
             folder = f"batch_id={batch_id}"
             if reasons:
                 (batch.withColumn("reasons", F.lit(",".join(reasons)))
-                      .withColumn("source_file", F.input_file_name())
                       .drop("campagne_frais_details")
                       .write.mode("overwrite").parquet(self._path("quarantine", folder)))
                 return

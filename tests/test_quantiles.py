@@ -1,4 +1,4 @@
-"""Exact distributed quantiles agree with brute force, on the bracket path and the small-group path."""
+"""Exact distributed quantiles agree with brute force."""
 
 from __future__ import annotations
 
@@ -17,8 +17,8 @@ def brute(values, p):
     return values[lo] + (values[hi] - values[lo]) * (pos - lo)
 
 
-@pytest.mark.parametrize("accuracy", [10, 100, 1000])
-def test_grouped_quantiles(spark, accuracy):
+@pytest.mark.parametrize("ranges", [2, 10, 64])
+def test_grouped_quantiles(spark, ranges):
     rng = random.Random(7)
     rows = []
     for _ in range(30000):
@@ -29,7 +29,7 @@ def test_grouped_quantiles(spark, accuracy):
     rows += [("single", 3.5), ("pair", 1.0), ("pair", 2.0), ("nulls", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.25, 0.5, 0.9, 1.0]
-    got = {r.g: r for r in exact_quantiles(df, "v", probs, ["g"], accuracy=accuracy).collect()}
+    got = {r.g: r for r in exact_quantiles(df, "v", probs, ["g"], ranges=ranges).collect()}
     groups = {}
     for g, v in rows:
         if v is not None:
@@ -43,7 +43,7 @@ def test_grouped_quantiles(spark, accuracy):
 
 def test_global_quantile_and_empty_input(spark):
     df = spark.createDataFrame([(float(i % 97),) for i in range(5000)], "v double")
-    row = exact_quantiles(df, "v", [0.5, 0.99], accuracy=50).collect()[0]
+    row = exact_quantiles(df, "v", [0.5, 0.99], ranges=50).collect()[0]
     values = [float(i % 97) for i in range(5000)]
     assert row.q0 == pytest.approx(brute(values, 0.5)) and row.q1 == pytest.approx(brute(values, 0.99))
     empty = spark.createDataFrame([(None,)], "v double")
