@@ -21,6 +21,8 @@ from chalut.llm.textblocks import Block, blocks
 from chalut.session import scratch_dir
 
 FEATURES = 1 << 18
+#: Squared deviation over the expected count from which a word enters the classifier.
+TELLING = 4.0
 
 
 def word_features(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -29,43 +31,76 @@ def word_features(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return (words % np.uint64(FEATURES)).astype(np.int64), firsts
 
 
+def distinct_words(words: np.ndarray, firsts: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(text, word) once for each word of a text that ``wanted`` marks."""
+    chosen = np.flatnonzero(wanted[words])
+    text = np.searchsorted(firsts, chosen, side="right") - 1
+    return np.divmod(np.unique(text * FEATURES + words[chosen]), FEATURES)
+
+
+def softmax(odds: np.ndarray) -> np.ndarray:
+    odds = np.exp(odds - odds.max(1, keepdims=True))
+    return odds / odds.sum(1, keepdims=True)
+
+
+def regression(row: np.ndarray, column: np.ndarray, truth: np.ndarray, columns: int, steps: int = 100) -> np.ndarray:
+    """Weights (columns + 1, domains) of a sparse logistic regression; the last row is the intercept.
+
+    (row, column) are the features present, ``truth`` each row's domain as 0 or 1. An
+    absolute penalty leaves out words that only go along with telling ones.
+    """
+    n, k = truth.shape
+    row, column = np.append(row, np.arange(n)), np.append(column, np.full(n, columns))
+
+    def times(w: np.ndarray) -> np.ndarray:
+        return np.stack([np.bincount(row, w[column, i], n) for i in range(w.shape[1])], 1)
+
+    def back(r: np.ndarray) -> np.ndarray:
+        return np.stack([np.bincount(column, r[row, i], columns + 1) for i in range(r.shape[1])], 1) / n
+
+    top = np.ones((columns + 1, 1))
+    for _ in range(15):
+        top = back(times(top / np.linalg.norm(top)))
+    size, penalty = 1.8 / np.linalg.norm(top), np.append(np.full(columns, 0.03 / np.sqrt(n)), 0.0)[:, None]
+    w = ahead = np.zeros((columns + 1, k))
+    for step in range(steps):
+        moved = ahead - size * back(softmax(times(ahead)) - truth)
+        moved = np.sign(moved) * np.maximum(np.abs(moved) - size * penalty, 0)
+        w, ahead = moved, moved + step / (step + 3) * (moved - w)
+    return w
+
+
 def train(docs: DataFrame, labels: DataFrame, labelled_rows: int = 20_000) -> tuple[list[str], np.ndarray]:
     """Domains, and for each what a word's presence adds to its log-odds (last row: the domain's own).
 
     At most ``labelled_rows`` rows of ``labels`` (doc_id, domain) are used, chosen
-    by a hash of the id. A word counts once per document.
+    by a hash of the id; the classifier is fitted on their distinct words.
     """
     chosen = (labels.select("doc_id", "domain").dropna().dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names = batch.column(1).to_pylist()
-            for block in blocks(batch.column(0)):
+            found = []
+            for block in blocks(batch.column("text")):
                 words, firsts = word_features(block)
-                for i in range(len(block.starts)):
-                    total = totals.setdefault(names[block.first + i], np.zeros(FEATURES + 1, np.int64))
-                    total[np.unique(words[firsts[i]:firsts[i + 1]])] += 1
-                    total[FEATURES] += 1
-        for name, total in totals.items():
-            found = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array([name] * len(found), pa.string()), pa.array(found), pa.array(total[found])], ["domain", "feature", "n"])
-
-    counts = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("domain").cast("string"))
-              .mapInArrow(count, "domain string, feature long, n long").groupBy("domain", "feature").agg(F.sum("n").alias("n")).toArrow().to_pandas())
-    domains = sorted(counts.domain.unique())
-    if not domains:
+                found += [np.unique(words[a:b]).astype(np.int32).tobytes() for a, b in zip(firsts[:-1], firsts[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column("domain"), pa.array(found, pa.binary())], ["domain", "words"])
+
+    one = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+    rows = one.select("text", F.col("domain").cast("string")).mapInArrow(describe, "domain string, words binary").toArrow()
+    domains, domain = np.unique(np.array(rows.column("domain").to_pylist(), str), return_inverse=True)
+    if not len(domains):
         return [], np.zeros((FEATURES + 1, 0), np.float32)
-    seen = np.zeros((FEATURES + 1, len(domains)))
-    for i, name in enumerate(domains):
-        own = counts[counts.domain == name]
-        seen[own.feature, i] = own.n
-    sizes = seen[-1]
-    overall = (seen[:-1].sum(1) + 1) / (sizes.sum() + 2)
-    share = (seen[:-1] + 4 * overall[:, None]) / (sizes + 4)  # rare words say little
-    weights = np.log(share / overall[:, None])
-    weights[np.abs(weights).max(1) < 0.7] = 0  # words that all domains have alike
-    return domains, np.vstack([weights, np.log((sizes + 1) / (sizes.sum() + len(domains)))]).astype(np.float32)
+    words = [np.frombuffer(w, np.int32) for w in rows.column("words").to_pylist()]
+    row, word = np.repeat(np.arange(len(words)), [len(w) for w in words]), np.concatenate(words)
+    truth = np.eye(len(domains))[domain]
+    seen = np.stack([np.bincount(word, truth[row, i], FEATURES) for i in range(len(domains))], 1)
+    expected = seen.sum(1, keepdims=True) * truth.mean(0)  # if all domains had the word alike
+    telling = np.flatnonzero(((seen - expected) ** 2 / np.maximum(expected, 1.0)).max(1) >= TELLING)
+    kept = np.isin(word, telling)
+    weights = np.zeros((FEATURES + 1, len(domains)), np.float32)
+    weights[np.append(telling, FEATURES)] = regression(row[kept], np.searchsorted(telling, word[kept]), truth, len(telling))
+    return domains.tolist(), weights
 
 
 def posteriors(docs: DataFrame, domains: list[str], weights: np.ndarray) -> DataFrame:
@@ -74,15 +109,15 @@ def posteriors(docs: DataFrame, domains: list[str], weights: np.ndarray) -> Data
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = shared.value
+        telling = weights[:-1].any(1)
         for batch in batches:
             n, shares = [np.zeros(0, np.int64)], [np.zeros((0, len(domains)))]
             for block in blocks(batch.column("text")):
                 words, firsts = word_features(block)
-                gain = np.concatenate([np.zeros((1, len(domains))), np.cumsum(weights[words], axis=0, dtype=np.float64)])
-                odds = gain[firsts[1:]] - gain[firsts[:-1]] + weights[-1]
-                odds = np.exp(odds - odds.max(1, keepdims=True))
+                text, word = distinct_words(words, firsts, telling)
+                odds = np.stack([np.bincount(text, weights[word, i], len(firsts) - 1) for i in range(len(domains))], 1)
                 n.append(np.diff(firsts))
-                shares.append(odds / odds.sum(1, keepdims=True))
+                shares.append(softmax(odds + weights[-1]))
             shares = np.concatenate(shares)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.concatenate(n)), pa.array(list(shares), pa.list_(pa.float64()))], ["doc_id", "n_tokens", "shares"])
 
@@ -94,10 +129,12 @@ def fit_rates(members: DataFrame, targets: np.ndarray, most: float | None = None
     """Gradients by step, which give each document's rate (see ``rate``).
 
     Minimises the squared gaps between each domain's expected tokens and
-    ``targets``, relative to the target, over rates from 0 to ``most``, starting at 1.
+    ``targets``, relative to the target (at least a thousandth of all), over rates
+    from 0 to ``most``, starting at 1. Ends when the gaps are closed or stay as they are.
     """
     k = len(targets)
-    scale = np.maximum(targets, 1.0)
+    scale = np.maximum(targets, max(1.0, targets.sum() / 1000))
+    last = np.full(k, np.inf)
     pushes: list[np.ndarray] = []
     totals = [F.sum(F.col("n_tokens") * F.col("shares")[i] * F.col("rate")) for i in range(k)]
     size = [F.sum(F.col("n_tokens") * F.col("shares")[i]) for i in range(k)]
@@ -105,8 +142,9 @@ def fit_rates(members: DataFrame, targets: np.ndarray, most: float | None = None
     for _ in range(steps):
         got = np.array([x or 0.0 for x in members.withColumn("rate", rate(pushes, most)).agg(*totals).first()], float)
         gap = (got - targets) / scale
-        if np.abs(gap).max() < 1e-3:
+        if np.abs(gap).max() < 1e-3 or np.abs(gap - last).max() < 1e-4:
             break
+        last = gap
         pushes.append(gap * scale / np.maximum(have, 1.0))
     return pushes
 

@@ -71,8 +71,8 @@ def score_texts(spark: SparkSession, source: str) -> DataFrame:
     return scores.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
-#: What the mixture should hold: sound texts nearly alone.
-MIXTURE = {"sound": 0.97, "poor": 0.02, "toxic": 0.01}
+#: What the mixture should hold: sound texts nearly alone, and nothing toxic.
+MIXTURE = {"sound": 0.98, "poor": 0.02, "toxic": 0.0}
 
 
 def labelled_domains(spark: SparkSession, source: str) -> DataFrame:

@@ -37,9 +37,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out poor and toxic texts to their share of the mixture; no document is taken twice."""
+    """Keep the documents that the mixture takes more often than not; toxic texts go, poor ones become few."""
     rates = domain_mixing.mix_domains(docs, queries.labelled_domains(spark, sf_dir), queries.MIXTURE, most=1.0)
-    return only(docs, rates.where("copies > 0"))
+    return only(docs, rates.where("rate >= 0.5"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

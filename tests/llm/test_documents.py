@@ -227,3 +227,20 @@ def test_empty_tables(none):
                   token_counts.count_tokens(none, tokenizer("byte_bpe_50k.json"), 5), interpolated_lm.score_texts(none, F.lit(True)),
                   retrieval_packing.pack_documents(none, tokenizer("word_bpe_49k.json"), 2), domain_mixing.mix_domains(none, labels, {"en": 1.0})):
         assert found.count() == 0
+
+
+def test_domain_classifier_on_unseen_texts(spark):
+    """A few telling words decide, in texts made up for the test; rare words and the length of a text do not."""
+    draw = random.Random(3)
+    plain = ["".join(draw.choices("aeinrst", k=draw.randint(2, 6))) for _ in range(3000)]
+
+    def text(domain: str) -> str:
+        return " ".join(draw.choices(plain, k=draw.randint(30, 600)) + draw.choices(["zork", "blarg", "quux"], k=4 * (domain == "rude")))
+
+    rows = [(i, text(d), d) for i, d in enumerate(["rude"] + ["calm"] * 6, 0) for i in range(i, 700, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    domains, weights = domain_mixing.train(docs, docs.where("doc_id < 350").select("doc_id", "domain"))
+    truth = {r[0]: r[2] for r in rows}
+    found = domain_mixing.posteriors(docs.where("doc_id >= 350"), domains, weights).collect()
+    right = [truth[r.doc_id] == domains[max(range(2), key=r.shares.__getitem__)] for r in found]
+    assert len(right) == 350 and sum(right) >= 343
