@@ -69,31 +69,45 @@ def catches_by_product(m: Model) -> DataFrame:
     return catches_by_species(m, "produit")
 
 
-def _zone_shares(m: Model, catches: DataFrame, by: list[str]) -> DataFrame:
-    """Weight and distinct catches per zone label and ``by``, each catch row split evenly over its zones."""
-    b = m.wh.bridge_catch_zone
-    z = m.wh.dim_fishing_zone.where(F.col("zone_peche_id").isNotNull()).select(
+def _zone_labels(m: Model) -> DataFrame:
+    return m.wh.dim_fishing_zone.where(F.col("zone_peche_id").isNotNull()).select(
         F.col("zone_peche_id").alias("_z"), F.col("label").alias("_label"))
-    w = catches.select(F.col("capture_id").alias("_c"), "capture_poids_entier_total", *by)
-    j = (b.join(w, b["capture_id"] == w["_c"], "left")
-          .join(z, b["zone_peche_id"] == z["_z"], "left"))
-    allocated = F.col("facteur") * F.coalesce("capture_poids_entier_total", F.lit(0.0))
+
+
+def _per_label(shares: DataFrame, labels: DataFrame, by: list[str]) -> DataFrame:
+    """Weight and distinct catches per zone label and ``by`` from rows (capture_id, zone_peche_id, _w)."""
+    j = shares.join(labels, shares["zone_peche_id"] == labels["_z"], "left")
     label = F.coalesce("_label", F.lit(UNKNOWN_ZONE))
-    per_catch = j.groupBy(label.alias("label"), *by, "capture_id").agg(F.sum(allocated).alias("_w"))
+    per_catch = j.groupBy(label.alias("label"), *by, "capture_id").agg(F.sum("_w").alias("_w"))
     return per_catch.groupBy("label", *by).agg(F.sum("_w").alias("weight"),
                                                F.count(F.lit(1)).cast("long").alias("catches"))
 
 
 def weight_by_zone(m: Model) -> DataFrame:
-    """Catch weight allocated to zone labels by zone factor, so a multi-zone catch counts once."""
-    return _zone_shares(m, m.wh._catch_grain, []).orderBy(F.desc("weight"), "label")
+    """Catch weight split evenly over a catch's zones, per zone label, so a multi-zone catch counts once.
+
+    Zones and weights meet in one grouping by catch id, without a join.
+    """
+    zones = m.wh.zone_links.select("capture_id", "zone_peche_id", F.lit(None).cast("double").alias("_w"))
+    weights = m.wh._catch_grain.select("capture_id", F.lit(None).cast("string").alias("zone_peche_id"),
+                                       F.col("capture_poids_entier_total").alias("_w"))
+    caught = zones.unionByName(weights).groupBy("capture_id").agg(
+        F.collect_set("zone_peche_id").alias("_zones"), F.coalesce(F.sum("_w"), F.lit(0.0)).alias("_w"))
+    shares = caught.select("capture_id", F.explode("_zones").alias("zone_peche_id"),
+                           (F.col("_w") / F.array_size("_zones")).alias("_w"))
+    return _per_label(shares, _zone_labels(m), []).orderBy(F.desc("weight"), "label")
 
 
 def trip_catches_by_zone_month(m: Model) -> DataFrame:
     """Allocated catch weight per zone label and start month of the trip; undated catches have month NULL."""
     start = F.when(F.col("temps_key") != -1, key_to_date(F.col("temps_key")))
-    dated = m.wh.fact_catch.withColumn("month", month_of(start))
-    return _zone_shares(m, dated, ["month"])
+    dated = m.wh.fact_catch.select(F.col("capture_id").alias("_c"), "capture_poids_entier_total",
+                                   month_of(start).alias("month"))
+    b = m.wh.bridge_catch_zone
+    allocated = F.col("facteur") * F.coalesce("capture_poids_entier_total", F.lit(0.0))
+    shares = b.join(dated, b["capture_id"] == dated["_c"], "left").select(
+        "capture_id", "zone_peche_id", "month", allocated.alias("_w"))
+    return _per_label(shares, _zone_labels(m), ["month"])
 
 
 def catch_per_effort(m: Model) -> DataFrame:

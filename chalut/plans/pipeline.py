@@ -75,6 +75,10 @@ class StoredWarehouse(Warehouse):
             "transformation", "unknown_technique", "capture_nombre", "capture_poids_entier_total",
             "capture_poids_transf_total", "capture_valeurxpf")
 
+    @property
+    def zone_links(self) -> DataFrame:
+        return self._stored["bridge_catch_zone"].select("capture_id", "zone_peche_id")
+
     @property
     def zoned_catches(self) -> DataFrame:
         return self._stored["bridge_catch_zone"].groupBy("capture_id").agg(
@@ -129,8 +133,10 @@ def build_warehouse(spark: SparkSession, store: TableStore, log_checks: bool = T
     staging = Staging.from_tables(spark, store.require("staging", STAGING_TABLES))
     wh = Warehouse(staging)
     keyed = wh.keyed_dimensions()
-    store.write_all({name: keyed[name] for name in DIMENSIONS}, "warehouse")
-    store.write_all({name: wh.table(name) for name in TABLES if name not in DIMENSIONS}, "warehouse")
+    first = {name: keyed[name] for name in DIMENSIONS} | {"fact_trip": wh.fact_trip}
+    store.write_all(first, "warehouse")
+    wh.fact_trip = store.read("warehouse", "fact_trip")  # catches and expenses inherit their keys from it
+    store.write_all({name: wh.table(name) for name in TABLES if name not in first}, "warehouse")
     if log_checks:
         m = Model(staging, StoredWarehouse(spark, store.require("warehouse", TABLES), staging))
         _log_rows("unknown rates", checks.unknown_rates(m))
@@ -224,12 +230,17 @@ FINGERPRINT_VIEWS = ["cartes", "personnes", "navires", "moteurs", "captures", "z
 
 
 def data_fingerprint(m: Model) -> DataFrame:
-    """First 12 hex digits of the SHA-1 of 'view=count;...' over the nine reporting views."""
+    """First 12 hex digits of the SHA-1 of 'view=count;...' over the nine reporting views.
+
+    The marts' rows are counted by their keys, without building the marts.
+    """
+    grain = m.wh._catch_grain
     views = {
         "cartes": m.wh.fact_licence, "personnes": m.wh.dim_person, "navires": m.wh.dim_vessel,
-        "moteurs": m.wh.dim_engine, "captures": m.wh._catch_grain, "zones": m.wh.bridge_catch_zone,
-        "campagnes": m.marts.mart_trip_performance, "captures_campagne": m.marts.mart_trip_catch,
-        "frais": m.marts.mart_trip_expense}
+        "moteurs": m.wh.dim_engine, "captures": grain, "zones": m.wh.zone_links.distinct(),
+        "campagnes": m.wh.fact_trip,
+        "captures_campagne": grain.where(F.col("campagne_id").isNotNull()).select("campagne_id", "species_code", "species_product").distinct(),
+        "frais": m.wh._expense_rows}
     parts = [views[v].agg(F.count(F.lit(1)).alias("n")).select(
         F.lit(i).alias("ord"), F.concat(F.lit(v + "="), F.col("n").cast("string")).alias("txt"))
         for i, v in enumerate(FINGERPRINT_VIEWS)]

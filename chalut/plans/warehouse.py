@@ -330,6 +330,11 @@ class Warehouse:
 
     # ---- bridges ---------------------------------------------------------
 
+    @property
+    def zone_links(self) -> DataFrame:
+        """(capture_id, zone_peche_id) of catches with a zone; pairs may repeat."""
+        return self.staging.catch_zones.select("capture_id", "zone_peche_id").where(F.col("zone_peche_id").isNotNull())
+
     @cached_property
     def zoned_catches(self) -> DataFrame:
         """One row per catch having a zone, with its distinct zone ids."""

@@ -11,6 +11,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LAYERS = ("staging", "warehouse", "marts")
 
@@ -32,12 +33,16 @@ class TableStore:
         return os.path.join(self.root, layer, name)
 
     def write(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> str:
-        """Replace one table; ``partition_by`` lays files out by those columns for pruning."""
+        """Replace one table; ``partition_by`` lays files out by those columns for pruning.
+
+        Rows are first brought together by those columns, or every task would open a
+        file in every folder; adaptive execution splits what is large for one task.
+        """
         path = self.path(layer, name)
-        writer = df.write.mode("overwrite")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+            df.hint("rebalance", *map(F.col, partition_by)).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        else:
+            df.write.mode("overwrite").parquet(path)
         return path
 
     def write_all(self, tables: dict[str, DataFrame], layer: str, parallel: int = 4,

@@ -1,25 +1,19 @@
 """Keep monthly trip activity and money current while trip files arrive.
 
-The stream is incremental. A stateful operator keyed by trip id keeps the
-last arrived version of every trip in Spark's state store; when a trip
-arrives (again), it emits a retraction of its previous version and the new
-version as signed per-month deltas. Each micro-batch then adds its deltas,
-aggregated per month, to the previous monthly result and writes the new result
-as a version named by the batch id. Work per batch is proportional to the
-batch, not to the history; a retried batch rewrites the same version; a batch
-runs only when new files arrived. Progress and state live in the checkpoint.
+Each micro-batch reduces its files to the last arrived version of every trip in
+them and adds those rows to a log, under the batch's number. The work is
+proportional to the batch, not to the history; a retried batch replaces its own
+part of the log, and a batch runs only when new files arrived. The monthly
+result takes each trip's newest version from the log in one aggregation.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from chalut.functions.dates import month_of
 from chalut.sources.schemas import RAW_SCHEMAS, TRIPS
@@ -28,15 +22,6 @@ ARRIVAL = "arrival_seq"
 MEASURES = [("revenue", "campagne_recette"), ("cost", "campagne_depense"),
             ("profit", "campagne_benefice")]
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("month", T.DateType()),
-    *[T.StructField(name, T.DoubleType()) for name, _ in MEASURES]])
-DELTA_SCHEMA = T.StructType([
-    T.StructField("month", T.DateType()),
-    T.StructField("d_trips", T.LongType()),
-    *[f for name, _ in MEASURES for f in (T.StructField(f"d_{name}", T.DoubleType()),
-                                          T.StructField(f"d_{name}_n", T.LongType()))]])
-
 
 def trip_file_schema(with_arrival: bool = True) -> T.StructType:
     """Schema of arriving trip files: the trip record, plus an optional arrival sequence."""
@@ -58,34 +43,8 @@ def monthly_trip_money(latest: DataFrame) -> DataFrame:
                       *[F.sum(col).alias(name) for name, col in MEASURES]))
 
 
-def _signed(row: dict, sign: int) -> dict:
-    out = {"month": row["month"], "d_trips": sign}
-    for name, _ in MEASURES:
-        v = row[name]
-        known = v is not None and not pd.isna(v)
-        out[f"d_{name}"] = sign * float(v) if known else 0.0
-        out[f"d_{name}_n"] = sign if known else 0
-    return out
-
-
-def _emit_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """For one trip id: retract its previous version (if any) and add its newest arrival."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.sort_values(["_file", "_seq"], kind="stable").iloc[-1]
-    new = {"month": newest["month"], **{name: newest[name] for name, _ in MEASURES}}
-    out = []
-    if state.exists:
-        month, *values = state.get
-        out.append(_signed({"month": month, **dict(zip([n for n, _ in MEASURES], values))}, -1))
-    out.append(_signed(new, +1))
-    month = None if new["month"] is None or pd.isna(new["month"]) else new["month"]
-    values = [None if new[n] is None or pd.isna(new[n]) else float(new[n]) for n, _ in MEASURES]
-    state.update((month, *values))
-    yield pd.DataFrame(out, columns=[f.name for f in DELTA_SCHEMA.fields])
-
-
 class MonthlyRefresh:
-    """A restartable, incremental stream from ``incoming`` trip files to a versioned monthly result."""
+    """A restartable stream from ``incoming`` trip files to a log of trip versions and a monthly result."""
 
     def __init__(self, spark: SparkSession, incoming: str, work: str, fmt: str = "parquet",
                  files_per_batch: int | None = None):
@@ -98,27 +57,11 @@ class MonthlyRefresh:
     def _path(self, *parts: str) -> str:
         return os.path.join(self.work, *parts)
 
-    def _previous(self, batch_id: int) -> DataFrame | None:
-        try:
-            res = self.spark.read.parquet(self._path("result"))
-        except Exception:
-            return None
-        older = res.where(F.col("version") < batch_id)
-        last = older.agg(F.max("version").alias("_v"))
-        return older.join(last, older["version"] == last["_v"], "left_semi").drop("version")
-
-    def _merge(self, deltas: DataFrame, batch_id: int) -> None:
-        sums = [F.sum("d_trips").alias("trips")] + [
-            agg for name, _ in MEASURES
-            for agg in (F.sum(f"d_{name}").alias(f"{name}_sum"), F.sum(f"d_{name}_n").alias(f"{name}_n"))]
-        change = deltas.where(F.col("month").isNotNull()).groupBy("month").agg(*sums)
-        prev = self._previous(batch_id)
-        if prev is not None:
-            value_cols = ["trips"] + [c for name, _ in MEASURES for c in (f"{name}_sum", f"{name}_n")]
-            both = prev.unionByName(change)
-            change = both.groupBy("month").agg(*[F.sum(c).alias(c) for c in value_cols])
-        (change.where(F.col("trips") > 0)
-               .write.mode("overwrite").parquet(self._path("result", f"version={batch_id}")))
+    def _log(self, arrivals: DataFrame, batch_id: int) -> None:
+        """Store the last version of each trip that arrived in this batch."""
+        version = F.struct("month", *[name for name, _ in MEASURES])
+        last = arrivals.groupBy("campagne_id").agg(F.max_by(version, F.struct("_file", "_seq")).alias("_last"))
+        last.select("campagne_id", "_last.*").write.mode("overwrite").parquet(self._path("versions", f"batch={batch_id}"))
 
     def run(self, timeout_s: float | None = None) -> None:
         """Process every file present now (available-now trigger), then stop."""
@@ -126,16 +69,14 @@ class MonthlyRefresh:
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         stream = reader.format(self.fmt).load(self.incoming)
-        seq = F.col(ARRIVAL) if ARRIVAL in stream.columns else F.lit(0).cast("long")
+        seq = F.col(ARRIVAL) if ARRIVAL in stream.columns else F.monotonically_increasing_id()
         arrivals = stream.where(F.col("campagne_id").isNotNull()).select(
             "campagne_id", month_of("campagne_date_debut").alias("month"),
             *[F.col(col).alias(name) for name, col in MEASURES],
             F.input_file_name().alias("_file"), seq.alias("_seq"))
-        deltas = arrivals.groupBy("campagne_id").applyInPandasWithState(
-            _emit_changes, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-        query = (deltas.writeStream.foreachBatch(self._merge)
+        query = (arrivals.writeStream.foreachBatch(self._log)
                  .option("checkpointLocation", self._path("checkpoint"))
-                 .outputMode("append").trigger(availableNow=True).start())
+                 .trigger(availableNow=True).start())
         query.awaitTermination(timeout_s)
         if query.isActive:
             query.stop()
@@ -143,11 +84,10 @@ class MonthlyRefresh:
             raise query.exception()
 
     def result(self) -> DataFrame:
-        """The latest complete version of the monthly result."""
-        res = self.spark.read.parquet(self._path("result"))
-        last = res.agg(F.max("version").alias("_v"))
-        cur = res.join(last, res["version"] == last["_v"], "left_semi")
-        return cur.select(
-            "month", F.col("trips").cast("long").alias("trips"),
-            *[F.when(F.col(f"{name}_n") > 0, F.col(f"{name}_sum")).alias(name) for name, _ in MEASURES]
-        ).orderBy("month")
+        """Trips and money per start month, each trip in its newest version."""
+        values = [name for name, _ in MEASURES]
+        newest = (self.spark.read.parquet(self._path("versions")).groupBy("campagne_id")
+                  .agg(F.max_by(F.struct("month", *values), "batch").alias("_last")).select("_last.*"))
+        return (newest.where(F.col("month").isNotNull()).groupBy("month")
+                .agg(F.count(F.lit(1)).cast("long").alias("trips"), *[F.sum(v).alias(v) for v in values])
+                .orderBy("month"))
