@@ -30,7 +30,7 @@ CACHED_WORDS = 500_000
 
 
 class WordIds:
-    """Token ids of texts, for tokenizers whose tokens never cross a space; each distinct word is encoded once."""
+    """Token ids of texts, for tokenizers that drop spaces and line ends; each distinct word between them is encoded once."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -38,13 +38,13 @@ class WordIds:
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str], end: int) -> list[np.ndarray]:
-        words = [text.split(" ") for text in texts]
+        words = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         new = list(set().union(*words) - self.known.keys())
         for start in range(0, len(new), 20_000):
             part = new[start:start + 20_000]
-            for word, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
+            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self.known[word] = array("I", found.ids).tobytes()
         last = np.uint32(end).tobytes()
         return [np.frombuffer(b"".join([*map(self.known.__getitem__, w), last]), np.uint32) for w in words]
@@ -118,8 +118,8 @@ def pack(ids: list[np.ndarray], window: int) -> Iterator[tuple[int, int, int, in
 def pack_documents(docs: DataFrame, tokenizer: str, end: int, window: int = 4096) -> DataFrame:
     """(doc_id, start, length, ids, doc_tokens, sequence_id, offset) of each piece of a document in a sequence.
 
-    ``tokenizer`` is the path of a tokenizer's JSON file whose tokens do not cross
-    spaces; ``end`` follows each document. ``ids`` are little-endian 32-bit
+    ``tokenizer`` is the path of the JSON file of a tokenizer that has no tokens for
+    or across spaces and line ends; ``end`` follows each document. ``ids`` are little-endian 32-bit
     numbers. A NULL or empty text is its end alone. ``window`` is a power of two.
     """
     with open(tokenizer, encoding="utf-8") as file:
