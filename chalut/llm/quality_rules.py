@@ -24,6 +24,7 @@ from chalut.session import scratch_dir
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[[ord(c) for c in "#*$%&|<>"]] = True
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+PASSAGE_WORDS = 5
 
 
 def seen_before(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,28 +71,50 @@ def word_statistics(block: Block) -> list[np.ndarray]:
             n_dup_lines, sums(repeated.astype(np.int64), firsts[:-1], firsts[1:])]
 
 
+def families(block: Block) -> np.ndarray:
+    """Least hash among the passages of ``PASSAGE_WORDS`` words in each text, which copies and nearly all near copies share."""
+    words, firsts = block.word_hashes()
+    sizes = np.diff(firsts)
+    ahead = np.append(words, np.zeros(PASSAGE_WORDS, np.uint64))
+    passages = np.zeros(len(words), np.uint64)
+    for k in range(PASSAGE_WORDS):
+        passages = mix(passages + ahead[k:k + len(words)])
+    out = sums(words, firsts[:-1], firsts[1:])  # a text without a whole passage counts by all its words
+    whole = np.arange(len(words)) + PASSAGE_WORDS <= np.repeat(firsts[1:], sizes)
+    long = sizes >= PASSAGE_WORDS
+    if long.any():
+        passages[~whole] = np.uint64(2**64 - 1)
+        out[sizes > 0] = np.where(long[sizes > 0], np.minimum.reduceat(passages, firsts[:-1][sizes > 0]), out[sizes > 0])
+    return out.view(np.int64)
+
+
 def measure(docs: DataFrame) -> DataFrame:
-    """(doc_id, lang, text, the word statistics) of each document."""
+    """(doc_id, lang, text, the word statistics, family) of each document."""
+    names = (*STATISTICS, "family")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [word_statistics(b) for b in blocks(batch.column("text"))]
-            columns = [pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*parts)] or [pa.array([], pa.int64())] * len(STATISTICS)
-            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *STATISTICS])
+            parts = [[*word_statistics(b), families(b)] for b in blocks(batch.column("text"))]
+            columns = [pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*parts)] or [pa.array([], pa.int64())] * len(names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *names])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (docs.select("doc_id", F.col("lang").cast("string"), "text")
-            .mapInArrow(run, f"doc_id {kind}, lang string, text string, " + ", ".join(f"{s} long" for s in STATISTICS)))
+            .mapInArrow(run, f"doc_id {kind}, lang string, text string, " + ", ".join(f"{s} long" for s in names)))
 
 
 def judge(docs: DataFrame, fewest_words: int = 50, most_repeated_percent: int = 50, reach: float = 4.0,
-          alphabet: Alphabet | None = None) -> DataFrame:
+          least_spread: float = 0.02, alphabet: Alphabet | None = None) -> DataFrame:
     """Statistics, perplexity and verdict of each document.
 
     ``base_failed``: fewer than ``fewest_words`` words, or more than
     ``most_repeated_percent`` % of them in three-word windows that the text has
     more than once. Of the others, ``kept`` are those whose log-perplexity lies
-    within ``reach`` interquartile ranges of its language's quartiles. NULL text
-    counts as empty; documents without a language form a group of their own.
+    within ``reach`` interquartile ranges of its language's quartiles. A
+    text counts once for the quartiles, however many copies and near copies it
+    has, and the range counts as ``least_spread`` at least, so that a few texts
+    much alike do not shut out the others. NULL text counts as empty; documents
+    without a language form a group of their own.
     """
     spark, alphabet = docs.sparkSession, alphabet or written()
     failed = (F.col("n_words") < fewest_words) | (100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words"))
@@ -99,11 +122,13 @@ def judge(docs: DataFrame, fewest_words: int = 50, most_repeated_percent: int =
     model = Scorer(count_runs(rows, "model_name", alphabet), alphabet, surprise, uuid.uuid4().hex)
     measured = measure(docs).withColumn("model_name", F.coalesce("lang", F.lit(""))).withColumn("base_failed", failed)
     to = scratch_dir(spark, "quality")
-    perplexities(measured, model, ["doc_id", "model_name", *STATISTICS, "base_failed"]).write.parquet(to)
+    perplexities(measured, model, ["doc_id", "model_name", *STATISTICS, "base_failed", "family"]).write.parquet(to)
     scored = spark.read.parquet(to).withColumn("level", F.log("perplexity"))
-    quartiles = (scored.where("not base_failed").groupBy("model_name").agg(F.percentile_approx("level", [0.25, 0.75], 10_000).alias("q"))
-                 .select("model_name", (F.col("q")[0] - reach * (F.col("q")[1] - F.col("q")[0])).alias("low"),
-                         (F.col("q")[1] + reach * (F.col("q")[1] - F.col("q")[0])).alias("high")))
+    distinct = (scored.where("not base_failed").groupBy("model_name", "family")
+                .agg(F.min_by("level", F.xxhash64("doc_id", "level")).alias("level")))
+    spread = F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(least_spread))
+    quartiles = (distinct.groupBy("model_name").agg(F.percentile_approx("level", [0.25, 0.75], 10_000).alias("q"))
+                 .select("model_name", (F.col("q")[0] - reach * spread).alias("low"), (F.col("q")[1] + reach * spread).alias("high")))
     return (scored.join(quartiles, "model_name", "left")
             .select("doc_id", *STATISTICS, "base_failed",
                     (~F.col("base_failed") & F.coalesce(F.col("level").between(F.col("low"), F.col("high")), F.lit(True))).alias("kept"),

@@ -146,6 +146,17 @@ def test_word_statistics(docs, rows):
     assert not any(r.kept for r in found if r.base_failed)
 
 
+@pytest.mark.parametrize("changed", [0, 1])
+def test_copies_do_not_narrow_the_band(spark, changed):
+    """One text, alike or with a word changed, on most rows of a language leaves its other texts (all made up) in place."""
+    draw = random.Random(11)
+    plain = ["".join(draw.choices("aaeeeinrstlo", k=draw.randint(2, 7))) for _ in range(400)]
+    texts = [draw.choices(plain, k=400) for _ in range(60)]
+    copies = [[*texts[0][:i], *draw.choices(plain, k=changed), *texts[0][i + changed:]] for i in range(300)]
+    docs = spark.createDataFrame([(i, " ".join(t), "en") for i, t in enumerate(texts + copies)], "doc_id long, text string, lang string")
+    assert sum(r.kept for r in quality_rules.judge(docs).collect() if r.doc_id < 60) >= 58
+
+
 def test_quality_classifier(docs, spark):
     junk = spark.createDataFrame([(100_000, "#$% XX!! " * 60, "en")], "doc_id long, text string, lang string")
     found = quality_classifier.classify(docs.select("doc_id", "text", "lang").union(junk), docs.where("doc_id < 150").select("doc_id")).collect()
