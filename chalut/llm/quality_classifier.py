@@ -47,27 +47,25 @@ def perplexities(docs: DataFrame, model: Scorer, keep: list[str]) -> DataFrame:
     return docs.select(F.col("text").alias("_text"), F.col("model_name").alias("_model"), *keep).mapInArrow(score, f"{schema}, perplexity double")
 
 
-def classify(docs: DataFrame, trusted: DataFrame, trusted_rows: int = 20_000, quantile: float = 0.99, slack: float = 1.1,
-             alphabet: Alphabet | None = None) -> DataFrame:
+def classify(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, slack: float = 1.1, alphabet: Alphabet | None = None) -> DataFrame:
     """(doc_id, lang, perplexity, limit, kept) of each document.
 
-    ``trusted`` names trusted documents by doc_id; at most ``trusted_rows`` of
-    them, chosen by a hash of the id, train the model. A language's limit is
-    ``slack`` times that quantile of its trusted texts. A language without
+    ``trusted`` names trusted documents by doc_id; all of them train the model
+    and set the limits. A language's limit is ``slack`` times that quantile of
+    its trusted texts. A language without
     trusted texts, NULL among them, takes the limit over all trusted texts;
     without any trusted text every document stays. A NULL or empty text is not kept.
     """
-    ids = (trusted.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_rows)
-           .withColumn("trusted", F.lit(True)))
-    rows = (docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang")).join(F.broadcast(ids), "doc_id", "left")
-            .withColumn("trusted", F.coalesce("trusted", F.lit(False))).withColumn("model_name", F.lit(ALL)))
+    ids = trusted.select("doc_id").dropna().distinct()
+    rows = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"), F.lit(ALL).alias("model_name"))
     alphabet = alphabet or written()
-    counts = count_runs(rows.where("trusted"), "model_name", alphabet)
+    # ids can be too many to broadcast, and a merge join would sort whole texts
+    counts = count_runs(rows.join(ids.hint("shuffle_hash"), "doc_id", "left_semi"), "model_name", alphabet)
     to = scratch_dir(docs.sparkSession, "perplexities")
     model = Scorer(counts, alphabet, surprise, uuid.uuid4().hex)
-    perplexities(rows.withColumn("bytes", F.octet_length("text")), model, ["doc_id", "lang", "trusted", "bytes"]).write.parquet(to)
+    perplexities(rows.withColumn("bytes", F.octet_length("text")), model, ["doc_id", "lang", "bytes"]).write.parquet(to)
     scored = docs.sparkSession.read.parquet(to)
-    known = scored.where("trusted and bytes > 0")
+    known = scored.where("bytes > 0").join(ids, "doc_id", "left_semi")
     at = F.percentile_approx("perplexity", quantile, 10_000) * slack
     limits = known.groupBy("lang").agg(at.alias("own"))
     return (scored.join(limits, "lang", "left").join(F.broadcast(known.agg(at.alias("overall"))))

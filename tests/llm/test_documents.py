@@ -165,6 +165,13 @@ def test_quality_classifier(docs, spark):
     assert sum(kept[r.doc_id] for r in docs.where("doc_id < 150").collect()) >= 48
 
 
+def test_every_trusted_text_sets_limits(spark):
+    """Each of many texts, made up for the test, is the only one of its language, so its own perplexity sets the limit."""
+    docs = spark.range(21_000).selectExpr("id as doc_id", "concat('text ', sha2(string(id), 256)) as text", "string(id) as lang")
+    found = quality_classifier.classify(docs, docs.select("doc_id"), slack=2.0)
+    assert found.where("abs(limit - 2 * perplexity) < 1e-9").count() == 21_000
+
+
 def test_token_counts_of_every_prefix(docs, rows):
     path = tokenizer("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
