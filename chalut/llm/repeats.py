@@ -10,7 +10,9 @@ that have a counterpart are sorted:
    same as those of an earlier seed, all of these strings repeat.
 3. Where only a part agrees, the surroundings go into suffix arrays, built by
    induced sorting, in which neighbours with a common prefix of 100 bytes are
-   equal strings.
+   equal strings. A seed with very many different surroundings, such as a line
+   that a large share of all texts has, would fill one suffix array; there each
+   string of 100 bytes is filed by its own hash instead.
 
 Documents are dealt into chunks by ranges of doc_id, so chunk and place in it
 say which of two positions comes first.
@@ -21,6 +23,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,11 +33,14 @@ from chalut.llm.textblocks import Block, blocks, mix
 LENGTH, SEED = 100, 50
 REACH = LENGTH - SEED
 CHUNK_BYTES = 1 << 20
+#: A seed with more different surroundings than this has its strings compared by hash.
+MOST_AROUND = 4096
 FULL = np.uint64(2**64 - 1)
 
 #: A chosen seed: hash of its string, hash of its surroundings, chunk, document in the chunk, start of the seed.
 SEEDS = np.dtype([("seed", "u8"), ("around", "u8"), ("chunk", "u4"), ("doc", "u4"), ("at", "u4")])
-#: Bytes start to end of a document repeat. With ``seed``, that is still to be found out.
+#: Bytes start to end of a document repeat. With ``seed``, that is still to be found out,
+#: and before the surroundings are cut out, ``end`` tells whether to do it by the hash of each string.
 PLACES = np.dtype([("seed", "u8"), ("doc", "u4"), ("start", "u4"), ("end", "u4")])
 
 
@@ -91,7 +97,7 @@ def file_seeds(table: pa.Table, buckets: int) -> pa.Table:
                   ("bucket", "seeds"), (pa.int32(), pa.binary()))
 
 
-def compare_seeds(table: pa.Table) -> pa.Table:
+def compare_seeds(table: pa.Table, most_around: int = MOST_AROUND) -> pa.Table:
     """Of one bucket's seeds: what repeats for sure, and what to look at closely, by chunk."""
     rows = np.concatenate([np.frombuffer(s, SEEDS) for s in table.column("seeds").to_pylist()])
     rows = rows[np.lexsort((rows["at"], rows["doc"], rows["chunk"], rows["around"], rows["seed"]))]
@@ -100,11 +106,13 @@ def compare_seeds(table: pa.Table) -> pa.Table:
     first = np.flatnonzero(~repeats)
     partner = rows["seed"][first][1:] == rows["seed"][first][:-1]
     close = first[np.append(False, partner) | np.append(partner, False)]
+    _, which, sizes = np.unique(rows["seed"][close], return_inverse=True, return_counts=True)
     places = np.empty(repeats.sum() + len(close), PLACES)
     chosen = np.append(np.flatnonzero(repeats), close)
     places["seed"], places["doc"] = rows["seed"][chosen], rows["doc"][chosen]
     places["start"], places["end"] = rows["at"][chosen], 0
     places["seed"][:repeats.sum()] = 0
+    places["end"][repeats.sum():] = sizes[which] > most_around
     chunk = rows["chunk"][chosen]
     order = np.argsort(chunk, kind="stable")
     return packed([(int(chunk[part[0]]), places[part].tobytes()) for part in np.split(order, np.flatnonzero(np.diff(chunk[order])) + 1) if len(part)],
@@ -115,16 +123,41 @@ def gathered(table: pa.Table) -> np.ndarray:
     return np.concatenate([np.zeros(0, PLACES), *(np.frombuffer(p, PLACES) for p in table.column("places").to_pylist())])
 
 
+def dealt(places: np.ndarray, buckets: int) -> list[tuple[int, np.ndarray]]:
+    """Each bucket that has places, by ``seed``, and their indices."""
+    bucket = (places["seed"] % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    return [(int(bucket[part[0]]), part) for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(part)]
+
+
+def strings_around(block: Block, places: np.ndarray) -> np.ndarray:
+    """Every string of 100 bytes around the seeds at ``places``, with its hash as ``seed`` and half of the seed's hash as ``end``."""
+    doc = places["doc"] - block.first
+    at = places["start"].astype(np.int64)
+    low, high = np.maximum(at - REACH, 0), np.minimum(at, (block.ends - block.starts)[doc] - LENGTH)
+    counts = np.maximum(high - low + 1, 0)
+    owner = np.repeat(np.arange(len(places)), counts)
+    start = low[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    begin = block.starts[doc[owner]] + start
+    out = np.empty(len(owner), PLACES)
+    out["seed"], out["end"] = block.substring_hashes(block.prefix_hashes(), begin, begin + LENGTH), places["seed"][owner] >> np.uint64(32)
+    out["doc"], out["start"] = places["doc"][owner], start
+    return out
+
+
 def cut_out(texts: pa.Table, found: pa.Table, buckets: int) -> pa.Table:
-    """The surroundings of the seeds to look at closely, by bucket."""
+    """The surroundings of the seeds to look at closely, by bucket; rows without passages hold hashed strings."""
     places = gathered(found)
     places = places[places["seed"] > 0]
     if not len(places) or not len(texts):
         return packed([], ("bucket", "chunk", "places", "passages"), (pa.int32(), pa.int32(), pa.binary(), pa.binary()))
     chunk, column = texts.column("chunk")[0].as_py(), in_order(texts).column("text")
     places.sort(order="doc")
-    passages = []
+    hashed, places = places[places["end"] > 0], places[places["end"] == 0]
+    passages, strings = [], []
     for block in blocks(column):
+        if len(hashed):
+            strings.append(strings_around(block, hashed[slice(*np.searchsorted(hashed["doc"], [block.first, block.first + len(block.starts)]))]))
         own = slice(*np.searchsorted(places["doc"], [block.first, block.first + len(block.starts)]))
         here = places[own]
         doc = here["doc"] - block.first
@@ -133,17 +166,41 @@ def cut_out(texts: pa.Table, found: pa.Table, buckets: int) -> pa.Table:
         here["start"], here["end"] = low, high
         base = block.starts[doc]
         passages += [block.data[s:e].tobytes() for s, e in zip(base + low, base + high)]
-    bucket = (places["seed"] % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    rows = [(int(bucket[part[0]]), chunk, places[part].tobytes(), b"".join(passages[i] for i in part))
-            for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1)]
+    rows = [(bucket, chunk, places[part].tobytes(), b"".join(passages[i] for i in part)) for bucket, part in dealt(places, buckets)]
+    if strings:
+        strings = np.concatenate(strings)
+        rows += [(bucket, chunk, strings[part].tobytes(), b"") for bucket, part in dealt(strings, buckets)]
     return packed(rows, ("bucket", "chunk", "places", "passages"), (pa.int32(), pa.int32(), pa.binary(), pa.binary()))
 
 
+def chunks_of(table: pa.Table) -> np.ndarray:
+    """The chunk of each of the places that ``gathered`` gives."""
+    return np.repeat(table.column("chunk").to_numpy(), [len(p) // PLACES.itemsize for p in table.column("places").to_pylist()])
+
+
+def find_repeats(table: pa.Table) -> pa.Table:
+    """Strings of one bucket that also start earlier."""
+    hashed = pc.equal(pc.binary_length(table.column("passages")), 0)
+    return pa.concat_tables([match(part) for match, part in ((match_strings, table.filter(hashed)), (sort_passages, table.filter(pc.invert(hashed))))
+                             if len(part)])
+
+
+def match_strings(table: pa.Table) -> pa.Table:
+    """Hashed strings that also start earlier."""
+    places, chunk = gathered(table), chunks_of(table)
+    order = np.lexsort((places["start"], places["doc"], chunk, places["end"], places["seed"]))
+    places, chunk = places[order], chunk[order]
+    fresh = np.append(True, (places["seed"][1:] != places["seed"][:-1]) | (places["end"][1:] != places["end"][:-1]))
+    first = np.flatnonzero(fresh)[np.cumsum(fresh) - 1]
+    again = (chunk != chunk[first]) | (places["doc"] != places["doc"][first]) | (places["start"] != places["start"][first])
+    out = places[again]
+    out["seed"], out["end"] = 0, out["start"] + LENGTH
+    return joined(out, chunk[again])
+
+
 def sort_passages(table: pa.Table) -> pa.Table:
-    """Strings of one bucket's passages that also start earlier, found in their suffix array."""
-    places = gathered(table)
-    chunk = np.repeat(table.column("chunk").to_numpy(), [len(p) // PLACES.itemsize for p in table.column("places").to_pylist()])
+    """Strings of the passages that also start earlier, found in their suffix array."""
+    places, chunk = gathered(table), chunks_of(table)
     text = np.frombuffer(b"".join(table.column("passages").to_pylist()), np.uint8)
     sizes = (places["end"] - places["start"]).astype(np.int64)
     owner = np.repeat(np.arange(len(places)), sizes)
@@ -162,7 +219,11 @@ def sort_passages(table: pa.Table) -> pa.Table:
     again = order[(rank[order] > earliest) & usable[order]]
     out = np.zeros(len(again), PLACES)
     out["doc"], out["start"], out["end"] = places["doc"][owner[again]], start[again], start[again] + LENGTH
-    chunk = chunk[owner[again]]
+    return joined(out, chunk[owner[again]])
+
+
+def joined(out: np.ndarray, chunk: np.ndarray) -> pa.Table:
+    """Places by chunk, those that touch or overlap as one."""
     by = np.lexsort((out["start"], out["doc"], chunk))
     out, chunk = out[by], chunk[by]
     joins = (chunk[1:] == chunk[:-1]) & (out["doc"][1:] == out["doc"][:-1]) & (out["start"][1:] <= out["end"][:-1])
@@ -216,7 +277,7 @@ def remove_places(texts: pa.Table, found: pa.Table) -> pa.Table:
                      "n_spans": pa.array(n_spans, pa.int64()), "kept": pa.array(kept, pa.binary())})
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, most_around: int = MOST_AROUND) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) of each document; ``kept`` are the bytes that stay.
 
     Texts are compared as UTF-8 bytes; NULL counts as empty, and no match crosses
@@ -239,9 +300,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text", chunk_of(known).alias("chunk")).repartition(partitions, "chunk")
     seeds = texts.groupBy("chunk").applyInArrow(lambda t: file_seeds(t, buckets), "bucket int, seeds binary")
-    places = seeds.groupBy("bucket").applyInArrow(compare_seeds, "chunk int, places binary")
+    places = seeds.groupBy("bucket").applyInArrow(lambda t: compare_seeds(t, most_around), "chunk int, places binary")
     passages = (texts.groupBy("chunk").cogroup(places.groupBy("chunk"))
                 .applyInArrow(lambda t, p: cut_out(t, p, buckets), "bucket int, chunk int, places binary, passages binary"))
-    closer = passages.groupBy("bucket").applyInArrow(sort_passages, "chunk int, places binary")
+    closer = passages.groupBy("bucket").applyInArrow(find_repeats, "chunk int, places binary")
     return (texts.groupBy("chunk").cogroup(places.unionByName(closer).groupBy("chunk"))
             .applyInArrow(remove_places, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"))

@@ -11,6 +11,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -108,7 +109,8 @@ def test_box_pairs_lose_nothing():
                      if 180 * np.minimum(points[i], points[j]).sum() >= 80 * (sizes[i] + sizes[j])}
 
 
-def test_repeats(docs, rows):
+@pytest.mark.parametrize("most_around", [repeats.MOST_AROUND, 1])
+def test_repeats(docs, rows, most_around):
     seen, want = set(), {}
     for i, text, *_ in rows:
         data = (text or "").encode()
@@ -119,10 +121,24 @@ def test_repeats(docs, rows):
             seen.add(data[k:k + 100])
         spans = len(re.findall(b"\1+", bytes(gone)))
         want[i] = (len(data), sum(gone), spans, bytes(b for b, g in zip(data, gone) if not g))
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(docs).collect()}
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(docs, most_around).collect()}
     assert got == want
 
 
+def test_common_line_is_compared_in_many_buckets():
+    """The surroundings of a line that all texts (made up) have do not meet in one bucket."""
+    draw = random.Random(2)
+    line = "This line of seventy bytes stands in each and every one of the texts.\n"
+    texts = [draw.randbytes(40).hex() + line + draw.randbytes(40).hex() for _ in range(20_000)]
+    table = pa.table({"doc_id": range(20_000), "text": texts, "chunk": [0] * 20_000})
+    seeds = repeats.file_seeds(table, 16)
+    places = pa.concat_tables([repeats.compare_seeds(seeds.slice(i, 1)) for i in range(len(seeds))])
+    sizes = collections.Counter()
+    for row in repeats.cut_out(table, places, 16).to_pylist():
+        sizes[row["bucket"]] += len(row["places"]) + len(row["passages"])
+    assert max(sizes.values()) < 0.2 * sizes.total()
+
+
 def test_language(docs, rows):
     model = language_id.train(docs.where("doc_id % 2 = 0"))
     got = {r.doc_id: r for r in language_id.predict(docs, model).collect()}
