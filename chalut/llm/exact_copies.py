@@ -4,8 +4,9 @@ The stream's state has one entry for each distinct text: its digest, the
 smallest document id and the file that holds it, and how many documents carry
 it. Entries never expire and live on disk (RocksDB, with its snapshots in the
 shared checkpoint folder), so a run over new files continues from the earlier
-ones and a lost executor restores its part. Equal digests only nominate copies:
-their full texts are compared before a row counts as one.
+ones and a lost executor restores its part. Within one call equal digests only
+nominate copies: their full texts are compared before a row counts as one.
+Texts of earlier calls are not read again; a match with them rests on the SHA-256.
 """
 
 from __future__ import annotations
