@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalut.llm import domain_mixing, exact_copies, interpolated_lm, language_id, near_copies, quality_classifier, quality_rules, repeats, retrieval_packing, token_counts
+from chalut.llm import domain_mixing, exact_copies, interpolated_lm, language_id, near_copies, quality_classifier, quality_rules, repeats, retrieval_packing, token_alignment, token_counts
 
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -90,3 +90,8 @@ def pack_documents(spark: SparkSession, source: str) -> DataFrame:
     """Pieces of every document in sequences of 4096 tokens, with a CRC-32 of each piece's ids."""
     pieces = retrieval_packing.pack_documents(table(spark, source, "documents"), tokenizer("word_bpe_49k.json"), end=2)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def align_tokens(spark: SparkSession, source: str) -> DataFrame:
+    """How a byte-level tokenizer's tokens and a SentencePiece model's meet in every document."""
+    return token_alignment.align(table(spark, source, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
