@@ -26,13 +26,13 @@ def code_lengths(counts: np.ndarray, alphabet: Alphabet) -> np.ndarray:
     """Bits for the last symbol of every run. Escapes take the share of the distinct symbols seen
     (method C), and a shorter context spreads it over the symbols that the longer one lacks."""
     size = alphabet.size
-    shorter = np.full(size, 1 / size)
+    shorter = np.full(size, 1 / size, np.float32)
     for length in range(1, alphabet.order + 1):
         seen = counts.reshape(-1, size ** length).sum(0).reshape(-1, size)
         if length > 1:
             shorter = np.tile(shorter, size)
         below = shorter.reshape(-1, size)
-        total, distinct = seen.sum(1, keepdims=True), (seen > 0).sum(1, keepdims=True)
+        total, distinct = seen.sum(1, keepdims=True), (seen > 0).sum(1, keepdims=True, dtype=np.float32)
         left = np.where(seen > 0, 0, below).sum(1, keepdims=True)
         escape = np.divide(distinct, (total + distinct) * left, out=np.ones_like(total), where=(total > 0) & (left > 1e-12))
         shorter = np.where(seen > 0, seen / np.maximum(total + distinct, 1), escape * below).ravel()

@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from chalut.llm.textblocks import blocks, mix
+from chalut.llm.worker_memory import held
 
 SHARD_BYTES = 4 << 20
 QUERY_TERMS = 16
@@ -50,9 +50,8 @@ class WordIds:
         return [np.frombuffer(b"".join([*map(self.known.__getitem__, w), last]), np.uint32) for w in words]
 
 
-@lru_cache(maxsize=1)
 def word_ids(definition: str) -> WordIds:
-    return WordIds(definition)
+    return held(("word ids", definition), lambda: WordIds(definition))
 
 
 class Index:

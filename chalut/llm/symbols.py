@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalut.llm.textblocks import Block, IS_SPACE, blocks
+from chalut.llm.worker_memory import held
 
 
 @dataclass(frozen=True)
@@ -116,8 +117,6 @@ class Scorer:
     the last symbol of each run, given the symbols before it.
     """
 
-    _built: dict[str, np.ndarray] = {}
-
     def __init__(self, counts: pd.DataFrame, alphabet: Alphabet, model: Callable[[np.ndarray, Alphabet], np.ndarray], key: str):
         self.names = sorted(counts.name.unique())
         self.counts = {n: (c.code.to_numpy(np.int32), c.n.to_numpy(np.int64)) for n, c in counts.groupby("name")}
@@ -125,15 +124,15 @@ class Scorer:
 
     def costs(self) -> np.ndarray:
         """Array [run, model]."""
-        if self.key not in self._built:
-            self._built.clear()
+        def build() -> np.ndarray:
             table = np.zeros((self.alphabet.runs, len(self.names)), np.float32)
             for i, name in enumerate(self.names):
-                counts = np.zeros(self.alphabet.runs)
+                counts = np.zeros(self.alphabet.runs, np.float32)
                 counts[self.counts[name][0]] = self.counts[name][1]
                 table[:, i] = self.model(counts, self.alphabet)
-            self._built[self.key] = table
-        return self._built[self.key]
+            return table
+
+        return held(self.key, build)
 
     def text_costs(self, block: Block) -> np.ndarray:
         """Array [text, model]: summed cost of each text."""

@@ -19,7 +19,6 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -32,6 +31,7 @@ from pyspark.sql import functions as F
 
 from chalut.llm.textblocks import sums
 from chalut.llm.token_counts import PIECES, byte_symbols
+from chalut.llm.worker_memory import held
 from chalut.session import scratch_dir
 
 #: A word begins at a space or line end that follows another character.
@@ -143,9 +143,8 @@ class Words:
         self.texts += [b"".join(parts[s:e]) for s, e in pairwise(cuts)]
 
 
-@lru_cache(maxsize=1)
 def aligned_words(byte_level: str, pieces: bytes) -> Words:
-    return Words(Vocabularies(byte_level, pieces))
+    return held(("aligned words", byte_level, pieces), lambda: Words(Vocabularies(byte_level, pieces)))
 
 
 def packed(*arrays: np.ndarray) -> list[bytes]:

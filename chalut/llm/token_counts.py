@@ -13,7 +13,6 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from operator import sub
 
 import numpy as np
@@ -23,6 +22,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chalut.llm.worker_memory import held
+
 #: How byte-level BPE cuts a text before merging.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BEFORE_WORD = re.compile(r"(?= \S)")
@@ -171,9 +172,8 @@ class _Changes(dict):
         return out
 
 
-@lru_cache(maxsize=2)
 def counter(definition: str) -> PrefixCounter:
-    return PrefixCounter(definition)
+    return held(("token counts", definition), lambda: PrefixCounter(definition))
 
 
 def _over_texts(docs: DataFrame, tokenizer: str, name: str, kind: str, pa_type: pa.DataType, answer) -> DataFrame:
