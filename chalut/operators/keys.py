@@ -6,16 +6,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = -1
+RANGE_CHARACTERS = 2
 
 
 def dense_keys(df: DataFrame, key_col: str, order_cols: list[str]) -> DataFrame:
-    """Number rows 1..n in ascending order of ``order_cols`` (NULLs first).
+    """Number rows 1..n in ascending order of ``order_cols`` (NULLs first), the first of which is a text.
 
-    A global ordering runs in one task, so use it only for dimensions whose
-    size is bounded by a fixed list (municipalities, species, zones, fisheries).
+    Rows are dealt into ranges by how that text begins. A range numbers its own rows
+    and adds the sizes of all ranges before it, so no task sees every row.
     """
-    w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-    return df.withColumn(key_col, F.row_number().over(w).cast("long"))
+    beginning = F.coalesce(F.left(order_cols[0], F.lit(RANGE_CHARACTERS)), F.lit(""))
+    ranges = df.groupBy(beginning.alias("range")).agg(F.count(F.lit(1)).alias("size")).agg(F.collect_list(F.struct("range", "size"))).scalar()
+    earlier = F.filter("_ranges", lambda r: r["range"] < beginning)
+    offset = F.aggregate(earlier, F.lit(0).cast("long"), lambda total, r: total + r["size"])
+    own = Window.partitionBy(beginning).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+    return df.withColumn("_ranges", ranges).withColumn(key_col, offset + F.row_number().over(own)).drop("_ranges")
 
 
 def distinct_keys(df: DataFrame, key_col: str) -> DataFrame:

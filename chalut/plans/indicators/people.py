@@ -178,7 +178,7 @@ def active_captains_by_year(m: Model, ref: dt.date | str = DEFAULT_REF) -> DataF
     year = F.when(txt.rlike(r"^[0-9]+\z"), txt.try_cast("int"))
     tagged = lic.select("capitaine_id", "carte_autorisation_statut", "carte_date_delivrance",
                         txt.alias("annee_txt"), year.alias("annee"))
-    tagged = tagged.where(F.col("annee").between(1, ref.year)).withColumn(
+    tagged = tagged.where(F.col("annee") <= ref.year).withColumn(
         "eval_date", F.when(F.col("annee") < ref.year,
                             F.make_date(F.col("annee"), F.lit(12), F.lit(31))).otherwise(F.lit(ref)))
     years = tagged.select("annee").distinct()

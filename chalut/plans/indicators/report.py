@@ -5,7 +5,7 @@ from __future__ import annotations
 from chalut.plans.indicators import activity, catches, economy, fleet, kpis, people
 
 REPORT = {
-    "kpi_themes": lambda m, ref: kpis.kpi_themes(m, ref, materialize=False),
+    "kpi_themes": kpis.kpi_themes,
     "active_captains_by_year": people.active_captains_by_year,
     "captain_age_bands": people.captain_age_bands,
     "captain_sex_split": people.captain_sex_split,

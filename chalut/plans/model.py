@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 
 from chalut.plans.marts import Marts
@@ -34,20 +32,3 @@ class Model:
         if name.startswith("mart_"):
             return self.marts.table(name)
         return self.wh.table(name)
-
-    def materialize(self, names: list[str]) -> "Model":
-        """Checkpoint the named tables once, so every later use reads them instead of rebuilding.
-
-        For reports that read the same marts many times. The checkpoint goes to
-        the shared folder named by the session's checkpoint directory; without
-        one the tables stay lazy. Returns this model.
-        """
-        if not self.spark.sparkContext.getCheckpointDir():
-            return self
-        owners = {n: (self.marts if n.startswith("mart_") else self.wh) for n in names}
-        frames = {n: getattr(owner, n) for n, owner in owners.items()}
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            done = dict(zip(frames, pool.map(lambda df: df.checkpoint(eager=True), frames.values())))
-        for n, df in done.items():
-            owners[n].__dict__[n] = df
-        return self

@@ -4,7 +4,7 @@ WITH lic AS (
     SELECT *, regexp_replace(carte_annee, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS y FROM pecheur_anonymise
 ), years AS (
     SELECT DISTINCT CAST(y AS INTEGER) AS annee FROM lic
-    WHERE regexp_full_match(y, '[0-9]+') AND length(y) <= 9 AND CAST(y AS INTEGER) BETWEEN 1 AND 2026
+    WHERE regexp_full_match(y, '[0-9]+') AND length(y) <= 9 AND CAST(y AS INTEGER) BETWEEN 0 AND 2026
 ), ev AS (
     SELECT annee, CASE WHEN annee < 2026 THEN make_date(annee, 12, 31) ELSE DATE '2026-06-30' END AS r
     FROM years

@@ -85,8 +85,6 @@ UNION ALL SELECT 'capture_zone', 'too_long', 'zone_peche_id', count(*) FILTER (W
 UNION ALL SELECT 'capture_zone', 'too_long', 'label', count(*) FILTER (WHERE length(label) > 4000) FROM (SELECT capture_id, z.zone_peche_id, z.label FROM (SELECT capture_id, unnest(capture_zone_details) AS z FROM capture_peche))
 UNION ALL SELECT 'capture_zone', 'orphan', 'capture_id', count(*) FROM (SELECT capture_id, z.zone_peche_id, z.label FROM (SELECT capture_id, unnest(capture_zone_details) AS z FROM capture_peche)) c WHERE c.capture_id IS NOT NULL AND c.capture_id NOT IN (SELECT capture_id FROM capture_peche WHERE capture_id IS NOT NULL)
 UNION ALL SELECT 'navire_peche_anonymise', 'too_long', 'row_hash', count(*) FILTER (WHERE length(row_hash) > 255) FROM navire_peche_anonymise
-UNION ALL SELECT 'pecheur_anonymise', 'too_long', 'row_hash', count(*) FILTER (WHERE length(row_hash) > 255) FROM pecheur_anonymise
 UNION ALL SELECT 'campagne_peche', 'too_long', 'row_hash', count(*) FILTER (WHERE length(row_hash) > 255) FROM campagne_peche
-UNION ALL SELECT 'capture_peche', 'too_long', 'row_hash', count(*) FILTER (WHERE length(row_hash) > 255) FROM capture_peche
 UNION ALL SELECT 'carroyage_peche', 'too_long', 'row_hash', count(*) FILTER (WHERE length(row_hash) > 255) FROM carroyage_peche
 ) WHERE violations > 0

@@ -106,13 +106,14 @@ class Staging:
 
     # ---- blocking checks -------------------------------------------------
 
-    def table_checks(self, name: str, with_references: bool = True) -> list[DataFrame | None]:
-        """Key, NULL, length and reference checks of one staging table."""
+    def table_checks(self, name: str, with_references: bool = True, lengths: list[str] | None = None) -> list[DataFrame | None]:
+        """Key, NULL, length and reference checks of one staging table; ``lengths`` names the columns whose length counts, by default all."""
         spec = S.STAGED[name]
+        limits = {c: n for c, n in spec.text_limits.items() if lengths is None or c in lengths}
         df = self._tables[name]
         parts: list[DataFrame | None] = [
             Q.duplicate_keys(df, name, list(spec.key)),
-            Q.column_rules(df, name, list(spec.key), spec.text_limits)]
+            Q.column_rules(df, name, list(spec.key), limits)]
         if with_references:
             for ref in spec.references:
                 parts.append(Q.orphans(df, name, ref.column, self._tables[ref.parent],
@@ -126,19 +127,19 @@ class Staging:
         if n:
             raise StagingRefused([(S.TRIPS, "several_expense_objects", "campagne_frais_details", n)])
 
-    def violations(self, names: list[str] | None = None) -> DataFrame:
+    def violations(self, names: list[str] | None = None, lengths: list[str] | None = None) -> DataFrame:
         """All blocking violations, one row per (table, rule, column) with a positive count."""
         names = names or S.STAGING_TABLES
         parts: list[DataFrame | None] = []
         for n in names:
-            parts += self.table_checks(n)
+            parts += self.table_checks(n, lengths=lengths)
         return Q.union_checks(self.spark, parts)
 
-    def require_clean(self, names: list[str] | None = None) -> None:
+    def require_clean(self, names: list[str] | None = None, lengths: list[str] | None = None) -> None:
         """Raise ``StagingRefused`` when any blocking check fails (a small collect of counts)."""
         if names is None and self.raw is not None:
             self.require_single_expenses()
-        found = [tuple(r) for r in self.violations(names).collect()]
+        found = [tuple(r) for r in self.violations(names, lengths).collect()]
         if found:
             raise StagingRefused(sorted(found))
 

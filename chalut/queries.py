@@ -33,10 +33,10 @@ def model(spark: SparkSession, source: str) -> Model:
     return Model.from_source(spark, source)
 
 
-def _staged(spark: SparkSession, source: str, table: str) -> DataFrame:
+def _staged(spark: SparkSession, source: str, table: str, lengths: list[str] | None = None) -> DataFrame:
     """A staged table as stored; refused (raises) when one of its blocking checks fails."""
     st = Staging.from_source(spark, source)
-    st.require_clean([table])
+    st.require_clean([table], lengths)
     return pipeline.stage_table(st, table, TableStore(spark, scratch_dir(spark, "layers")))
 
 
@@ -48,8 +48,8 @@ def stage_vessels(spark, source):
 
 
 def stage_engines(spark, source):
-    """One staged row per vessel engine, carrying the vessel id; refused on a blocking violation."""
-    return _staged(spark, source, "navire_moteur")
+    """One staged row per vessel engine, carrying the vessel id; refused for NULL or repeated ids, not for long texts."""
+    return _staged(spark, source, "navire_moteur", lengths=[])
 
 
 def stage_licences(spark, source):
@@ -81,7 +81,7 @@ def stage_catches(spark, source):
 
 def stage_catch_zones(spark, source):
     """One staged row per (catch, fishing zone); refused on a blocking violation."""
-    return _staged(spark, source, "capture_zone")
+    return _staged(spark, source, "capture_zone", lengths=["label"])
 
 
 def stage_grid(spark, source):

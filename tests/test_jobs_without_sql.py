@@ -9,7 +9,7 @@ import math
 import pytest
 
 from chalut import queries as q
-from chalut.plans.indicators import activity, economy, kpis, people
+from chalut.plans.indicators import activity, catches, economy, kpis, people
 from chalut.plans.model import Model
 from chalut.sources.schemas import DATASETS
 
@@ -79,13 +79,21 @@ def test_kpi_table_agrees_with_indicators(spark, sf001):
     table = kpis.kpi_themes(km, REF).collect()
     assert len(table) == 40
     assert [t for t in kpis.THEMES] == list(dict.fromkeys(r.theme for r in table))
-    by_label = {r.label: r for r in table}
+    figure = {(r.code, r.label): r for r in table}
     fresh = Model.from_source(spark, sf001)
-    assert by_label["Pêcheurs actifs"].value == people.active_captains(fresh, REF).collect()[0][0]
-    assert by_label["Campagnes actives"].value == activity.active_trips(fresh, REF).count()
-    assert by_label["Campagnes 2026"].value == economy.year_to_date_stats(fresh, REF).collect()[0].trips
+    assert figure["active_captains", "active_captains"].value == people.active_captains(fresh, REF).collect()[0][0]
+    assert figure["active_trips", "rows"].value == activity.active_trips(fresh, REF).count()
+    assert figure["year_to_date_stats", "trips"].value == economy.year_to_date_stats(fresh, REF).collect()[0].trips
     top = economy.expenses_by_type(fresh).collect()[0]
-    assert by_label["Premier poste de frais"].text == top.nature_frais
+    assert figure["expenses_by_type", "nature_frais"].text == top.nature_frais
+    summary = catches.catch_summary(fresh).collect()[0]
+    assert figure["catch_summary", "top_species"].text == summary.top_species
+    for label in ("catches", "weight", "value", "price", "species"):
+        assert figure["catch_summary", label].value == pytest.approx(summary[label])
+    assert figure["captain_mean_age", "mean_age"].value == pytest.approx(people.captain_mean_age(fresh, REF).collect()[0].mean_age)
+    assert figure["new_captains", "new_captains"].value == people.new_captains(fresh, REF).collect()[0][0]
+    assert figure["zoned_catch_share", "pct"].value == pytest.approx(catches.zoned_catch_share(fresh).collect()[0].pct)
+    assert figure["trip_profitability", "loss_pct"].value == pytest.approx(economy.trip_profitability(fresh).collect()[0].loss_pct)
     assert all(r.text for r in table)
 
 

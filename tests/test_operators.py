@@ -53,3 +53,11 @@ def test_band_counts_dense(spark):
     bands = [Band("low", 0, 4, True), Band("mid", 5, 9, True), Band("high", 10)]
     got = [tuple(r) for r in band_counts(df, "v", bands, "n", null_label="none").collect()]
     assert got == [(1, "low", 1), (2, "mid", 1), (3, "high", 1), (4, "none", 1)]
+
+
+def test_dense_keys_follow_the_order(spark):
+    names = [None, "", "a", "ab", "abc", "abd", "ab", "b", "Nouméa", "Noumea", "éa", "zz", "\u00e9"]
+    keyed = dense_keys(spark.createDataFrame([(n,) for n in names], "name string").repartition(5), "key", ["name"])
+    got = [(r.key, r.name) for r in keyed.orderBy("key").collect()]
+    assert got == list(enumerate(sorted(names, key=lambda n: (n is not None, (n or "").encode())), 1))
+    assert "Window [row_number() windowspecdefinition(name" not in keyed._jdf.queryExecution().toString()

@@ -110,3 +110,16 @@ def test_snapshot_round_trip(spark, sf0001):
     b = Staging.from_source(spark, base, fmt="json")
     for t in S.STAGING_TABLES:
         assert a.table(t).exceptAll(b.table(t)).count() == 0, t
+
+
+def test_text_elements_keep_their_quotes(spark):
+    """A JSON text that looks like a record is none; the payloads are made up."""
+    from chalut.plans.landed import landed_records
+    from chalut.sources.pages import unwrap_pages
+    payload = '{"data": ["abc", "{\\"navire_id\\": \\"V\\"}", {"navire_id": "W", "moteurs": ["{}"]}, {"navire_id": "X"}, null], "hasNextPage": false}'
+    pages = spark.createDataFrame([(1, "navire_peche_anonymise", 1, payload)], "page_id long, dataset string, page_no int, payload string").selectExpr(
+        "*", "timestamp_ntz'2026-01-01 00:00:00' as fetched_at")
+    records = [r.record for r in unwrap_pages(pages).orderBy("record_no").collect()]
+    assert records == ['"abc"', '"{\\"navire_id\\": \\"V\\"}"', '{"navire_id":"W","moteurs":["{}"]}', '{"navire_id":"X"}', None]
+    reasons = [r.reason for r in landed_records(pages).orderBy("position").collect()]
+    assert reasons == ["not_an_object", "not_an_object", "nested_list", None, "not_an_object"]
