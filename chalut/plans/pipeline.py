@@ -1,8 +1,8 @@
 """The layered run: stage the sources, build the warehouse, build the marts.
 
-Each step resolves all of its inputs before it replaces any output, and a
-failed step stops the later ones. Row counts are returned as small DataFrames
-read from the tables just written.
+Each step resolves all of its inputs first, writes all of its tables, verifies their
+counts and only then switches the layer to them. A failed step leaves its layer as
+it was and stops the later ones. Row counts are returned as small DataFrames.
 """
 
 from __future__ import annotations
@@ -24,9 +24,10 @@ from chalut.plans.marts import MARTS, Marts
 from chalut.plans.model import Model
 from chalut.plans.staging import Staging
 from chalut.plans.warehouse import DIMENSIONS, TABLES, Warehouse
+from chalut.sources import schemas as S
 from chalut.sources.editions import Editions
 from chalut.sources.schemas import STAGING_TABLES
-from chalut.sources.tables import TableStore
+from chalut.sources.tables import Replacement, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -44,9 +45,9 @@ class LoadCountMismatch(RuntimeError):
     """Stored staging counts differ from the counts implied by the source."""
 
 
-def _counts(store: TableStore, layer: str, names: list[str]) -> DataFrame:
-    parts = [store.read(layer, n).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
-             .select(F.lit(n).alias("table_name"), "row_count") for n in names]
+def _counts(tables: dict[str, DataFrame]) -> DataFrame:
+    parts = [df.agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+             .select(F.lit(n).alias("table_name"), "row_count") for n, df in tables.items()]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
@@ -106,10 +107,11 @@ def require_counts(staging: Staging, stored: dict[str, DataFrame]) -> None:
 
 def stage_table(staging: Staging, name: str, store: TableStore) -> DataFrame:
     """Store one accepted staging table and return what was stored, its row count checked."""
-    store.write(staging.table(name), "staging", name)
-    stored = store.read("staging", name)
-    require_counts(staging, {name: stored})
-    return stored
+    new = Replacement(store, "staging")
+    stored = new.write({name: staging.table(name)})
+    require_counts(staging, stored)
+    new.switch()
+    return stored[name]
 
 
 def stage_snapshot(spark: SparkSession, source: str, store: TableStore,
@@ -117,10 +119,19 @@ def stage_snapshot(spark: SparkSession, source: str, store: TableStore,
     """Load the five datasets into the staging layer, refusing the load on any blocking violation."""
     staging = Staging.from_source(spark, source, fmt)
     staging.require_clean()
-    store.write_all(staging.tables, "staging")
-    stored = store.require("staging", STAGING_TABLES)
+    new = Replacement(store, "staging")
+    stored = new.write(staging.tables)
     require_counts(staging, stored)
-    return _counts(store, "staging", STAGING_TABLES)
+    new.switch()
+    return _counts(stored)
+
+
+def require_parents(stored: dict[str, DataFrame], of: dict[str, DataFrame], pairs: dict[str, str]) -> None:
+    """Raise ``LoadCountMismatch`` when a stored table has another number of rows than the one it is made of, row by row."""
+    counts = {name: n for name, n in _counts({name: stored[name] for name in pairs} | {f"{name} source": of[parent] for name, parent in pairs.items()}).collect()}
+    bad = {name: (counts[name], counts[f"{name} source"]) for name in pairs if counts[name] != counts[f"{name} source"]}
+    if bad:
+        raise LoadCountMismatch(f"rows stored and rows of the source: {bad}")
 
 
 def _log_rows(title: str, df: DataFrame) -> None:
@@ -134,17 +145,20 @@ def build_warehouse(spark: SparkSession, store: TableStore, log_checks: bool = T
     wh = Warehouse(staging)
     keyed = wh.keyed_dimensions()
     first = {name: keyed[name] for name in DIMENSIONS} | {"fact_trip": wh.fact_trip}
-    store.write_all(first, "warehouse")
-    wh.fact_trip = store.read("warehouse", "fact_trip")  # catches and expenses inherit their keys from it
-    store.write_all({name: wh.table(name) for name in TABLES if name not in first}, "warehouse")
+    new = Replacement(store, "warehouse")
+    stored = new.write(first)
+    wh.fact_trip = stored["fact_trip"]  # catches and expenses inherit their keys from it
+    stored |= new.write({name: wh.table(name) for name in TABLES if name not in first})
+    require_parents(stored, staging.tables, {"fact_licence": S.LICENCES, "fact_trip": S.TRIPS, "fact_catch": S.CATCHES, "fact_expense": "campagne_frais"})
+    new.switch()
     if log_checks:
-        m = Model(staging, StoredWarehouse(spark, store.require("warehouse", TABLES), staging))
+        m = Model(staging, StoredWarehouse(spark, stored, staging))
         _log_rows("unknown rates", checks.unknown_rates(m))
         _log_rows("missed technique lookups", checks.missed_technique_lookups(m))
         _log_rows("grain and weights", checks.grain_and_weight_checks(m))
         _log_rows("licence revenue gaps",
                   economy.licence_revenue_reconciliation(m).agg(F.count(F.lit(1)).alias("licences")))
-    return _counts(store, "warehouse", TABLES)
+    return _counts({name: stored[name] for name in TABLES})
 
 
 def build_marts(spark: SparkSession, store: TableStore, log_checks: bool = True) -> DataFrame:
@@ -152,15 +166,16 @@ def build_marts(spark: SparkSession, store: TableStore, log_checks: bool = True)
     wh = StoredWarehouse(spark, store.require("warehouse", MART_INPUTS))
     marts = Marts(wh)
     # Marts are laid out by start year, so year-filtered report reads prune files.
-    store.write_all({name: marts.table(name) for name in MARTS}, "marts",
-                    partition_by={name: ["annee"] for name in MARTS})
+    new = Replacement(store, "marts")
+    stored = new.write({name: marts.table(name) for name in MARTS}, partition_by={name: ["annee"] for name in MARTS})
+    require_parents(stored, {n: wh.table(n) for n in MART_INPUTS}, {"mart_trip_performance": "fact_trip", "mart_trip_expense": "fact_expense"})
+    new.switch()
     if log_checks:
-        stored = {n: _in_mart_order(df, n, marts) for n, df in store.require("marts", MARTS).items()}
-        m = Model(None, wh, _StoredMarts(stored))
+        m = Model(None, wh, _StoredMarts({n: _in_mart_order(df, n, marts) for n, df in stored.items()}))
         _log_rows("profit identity gaps",
                   economy.profit_identity_gaps(m).agg(F.count(F.lit(1)).alias("trips")))
         _log_rows("layer reconciliation", checks.layer_reconciliation(m))
-    return _counts(store, "marts", MARTS)
+    return _counts(stored)
 
 
 def _in_mart_order(df: DataFrame, name: str, marts: Marts) -> DataFrame:
@@ -201,9 +216,19 @@ def publish_report(spark: SparkSession, store: TableStore, ref: dt.date | str =
     m = stored_model(spark, store)
     editions = Editions(spark, os.path.join(store.root, "report"))
     tables = editions.publish({name: table(m, as_date(ref)) for name, table in REPORT.items()})
-    parts = [df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-             for name, df in tables.items()]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    return _counts(tables)
+
+
+def refresh_all_layers(spark: SparkSession, source: str, store: TableStore, ref: dt.date | str = DEFAULT_REF, fmt: str = "parquet") -> DataFrame:
+    """Rebuild staging, warehouse, marts and report from the five datasets, each layer replaced whole or not at all.
+
+    A failure leaves the failed layer and all later ones as they were; the layers
+    before it have their new tables, and ``run_from_layer`` can go on from there.
+    Returns (layer, table_name, row_count).
+    """
+    built = {"staging": stage_snapshot(spark, source, store, fmt), "warehouse": build_warehouse(spark, store),
+             "marts": build_marts(spark, store), "report": publish_report(spark, store, ref)}
+    return reduce(lambda a, b: a.unionByName(b), [df.select(F.lit(layer).alias("layer"), "table_name", "row_count") for layer, df in built.items()])
 
 
 def run_from_layer(spark: SparkSession, store: TableStore, start: str = "staging") -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chalut.functions.formatting import format_amount, format_day, format_month
 from chalut.plans import checks, landed, pipeline
-from chalut.plans.indicators import activity, catches, economy, fleet, kpis, people
+from chalut.plans.indicators import DEFAULT_REF, activity, catches, economy, fleet, kpis, people
 from chalut.plans.marts import Marts
 from chalut.plans.model import Model
 from chalut.plans.warehouse import Warehouse
@@ -207,6 +207,11 @@ def publish_report(spark, source):
     return pipeline.publish_report(spark, store)
 
 
+def refresh_all_layers(spark, source, ref=DEFAULT_REF):
+    """The complete run: staging, warehouse, marts and report rebuilt in one go, each layer replaced whole or not at all."""
+    return pipeline.refresh_all_layers(spark, source, TableStore(spark, scratch_dir(spark, "layers")), ref)
+
+
 def data_fingerprint(spark, source):
     """Short SHA-1 of the row counts of the nine reporting views: a cheap change detector."""
     return pipeline.data_fingerprint(model(spark, source))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from chalut.plans import pipeline
 from chalut.plans.marts import MARTS
 from chalut.plans.model import Model
-from chalut.plans.staging import StagingRefused
-from chalut.plans.warehouse import TABLES
+from chalut.plans.staging import Staging, StagingRefused
+from chalut.plans.warehouse import TABLES, Warehouse
+from chalut.sources.schemas import STAGING_TABLES
 from chalut.sources.tables import MissingTables, TableStore
 
 
@@ -77,7 +78,7 @@ def test_missing_input_fails_before_writing(spark):
         pipeline.build_warehouse(spark, store)
     with pytest.raises(MissingTables):
         pipeline.build_marts(spark, store)
-    assert not os.path.exists(store.path("warehouse", "dim_vessel"))
+    assert not os.path.exists(os.path.join(store.root, "warehouse"))
 
 
 def test_refused_load_replaces_nothing(spark, odd_dir, built):
@@ -88,6 +89,37 @@ def test_refused_load_replaces_nothing(spark, odd_dir, built):
     assert store.read("staging", "campagne_peche").count() == before
 
 
+@pytest.mark.parametrize("failing", ["dim_vessel", "bridge_catch_zone"])
+def test_failed_build_leaves_the_old_layer(spark, built, monkeypatch, failing):
+    """Whichever table fails, in the first or the second group written, readers keep all old tables."""
+    store = built[0]
+    before = store.manifest("warehouse")
+    table = getattr(Warehouse(Staging.from_tables(spark, store.require("staging", STAGING_TABLES))), failing)
+    broken = table.withColumn(table.columns[0], F.raise_error(F.lit("made up for the test")).cast(table.schema[0].dataType))
+    monkeypatch.setattr(Warehouse, failing, broken)
+    with pytest.raises(Exception, match="made up for the test"):
+        pipeline.build_warehouse(spark, store)
+    assert store.manifest("warehouse") == before
+    assert {n: df.count() for n, df in store.require("warehouse", TABLES).items()} == built[2]
+
+
+def test_lost_rows_stop_the_switch(spark, built, monkeypatch):
+    store = built[0]
+    before = store.manifest("warehouse")
+    monkeypatch.setattr(Warehouse, "fact_catch", store.read("warehouse", "fact_catch").limit(5))
+    with pytest.raises(pipeline.LoadCountMismatch):
+        pipeline.build_warehouse(spark, store)
+    assert store.manifest("warehouse") == before
+
+
+def test_all_layers_in_one_go(spark, sf0001, built, tmp_path):
+    found = pipeline.refresh_all_layers(spark, sf0001, TableStore(spark, str(tmp_path)))
+    rows = {(r.layer, r.table_name): r.row_count for r in found.collect()}
+    assert len(rows) == 55 and [layer for layer in dict.fromkeys(k[0] for k in rows)] == ["staging", "warehouse", "marts", "report"]
+    for layer, counts in zip(("staging", "warehouse", "marts"), built[1:]):
+        assert {t: n for (where, t), n in rows.items() if where == layer} == counts
+
+
 def test_fingerprint_depends_on_counts_only(spark, sf0001):
     m = Model.from_source(spark, sf0001)
     fp = pipeline.data_fingerprint(m).collect()[0][0]
