@@ -20,9 +20,8 @@ from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PRIME = 2**31 - 1
@@ -139,37 +138,32 @@ def likeness(one: str, other: str) -> float:
     return covered / longest
 
 
-def with_fingerprints(rows: DataFrame, **columns: str) -> DataFrame:
+def with_fingerprints(rows: DataFrame, likenesses: dict[str, tuple[str, str]] | None = None, **columns: str) -> DataFrame:
     """``rows`` with a fingerprint for each text column: ``with_fingerprints(docs, print="text")`` adds ``print``.
 
-    The text columns themselves go. Equal texts have equal fingerprints; a NULL
+    ``likenesses`` names columns to add for how alike two of these fingerprints
+    are. The text columns themselves go. Equal texts have equal fingerprints; a NULL
     text counts as empty. Other columns stay as they are.
     """
-    kept, count = rows.drop(*columns.values()), len(columns)
+    kept, count, likenesses = rows.drop(*columns.values()), len(columns), likenesses or {}
     texts = [F.col(f"`{text}`").alias(f"_text{i}") for i, text in enumerate(columns.values())]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch.slice(start, 1000)
+            for start in range(0, len(batch), 500):
+                part = batch.slice(start, 500)
                 known: dict[str | None, str] = {}  # one text can stand in several rows and columns
-                found = []
-                for column in part.columns[:count]:
+                found: dict[str, list] = {}
+                for name, column in zip(columns, part.columns[:count]):
                     values = column.to_pylist()
                     for text in values:
                         if text not in known:
                             known[text] = fingerprint(text)
-                    found.append(pa.array([known[text] for text in values], pa.string()))
-                yield pa.RecordBatch.from_arrays([*part.columns[count:], *found], [*part.schema.names[count:], *columns])
+                    found[name] = [known[text] for text in values]
+                near = [pa.array([likeness(*pair) for pair in zip(found[a], found[b])], pa.float64()) for a, b in likenesses.values()]
+                yield pa.RecordBatch.from_arrays([*part.columns[count:], *(pa.array(f, pa.string()) for f in found.values()), *near],
+                                                 [*part.schema.names[count:], *found, *likenesses])
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), *(f"`{name}` string" for name in columns)])
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), *(f"`{name}` string" for name in columns),
+                        *(f"`{name}` double" for name in likenesses)])
     return rows.select(*texts, *(F.col(f"`{c}`") for c in kept.columns)).mapInArrow(add, schema)
-
-
-def likeness_of(one: Column | str, other: Column | str) -> Column:
-    """``likeness`` of two columns of fingerprints; NULL where one of them is."""
-    @F.pandas_udf("double")
-    def compare(one: pd.Series, other: pd.Series) -> pd.Series:
-        return pd.Series([None if a is None or b is None else likeness(a, b) for a, b in zip(one, other)], dtype="float64")
-
-    return compare(one, other)

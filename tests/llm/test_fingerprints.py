@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from chalut.llm.fingerprints import PrefixHashes, fingerprint, likeness, likeness_of, with_fingerprints
+from chalut.llm.fingerprints import PrefixHashes, fingerprint, likeness, with_fingerprints
 
 
 def prose(draw: random.Random, n: int) -> str:
@@ -62,7 +62,7 @@ def test_columns(spark):
     long = "x" * 3_000_000
     rows = [(1, None, ""), (2, "same", "same"), (3, long, long + "y"), (2, "same", None)]
     table = spark.createDataFrame(rows, "doc_id long, text string, other string").withColumn("score", F.lit(1))
-    found = with_fingerprints(table, a="text", b="other").withColumn("near", likeness_of("a", "b"))
+    found = with_fingerprints(table, {"near": ("a", "b")}, a="text", b="other")
     assert found.columns == ["doc_id", "score", "a", "b", "near"]
     got = sorted((r.doc_id, r.near, r.a == r.b) for r in found.collect())
     assert [g[2] for g in got] == [True, False, True, False] and got[0][1] == got[2][1] == 1
