@@ -36,8 +36,8 @@ from chalut.session import scratch_dir
 
 #: A word begins at a space or line end that follows another character.
 WORDS = re.compile(r"(?<=\S)(?=[ \n])")
-MOST_WORDS = 400_000
-CHUNK_CHARACTERS = 4 << 20
+MOST_WORDS = 150_000
+CHUNK_CHARACTERS = 1 << 20
 
 
 class Vocabularies:
@@ -147,12 +147,14 @@ def aligned_words(byte_level: str, pieces: bytes) -> Words:
     return held(("aligned words", byte_level, pieces), lambda: Words(Vocabularies(byte_level, pieces)))
 
 
-def packed(*arrays: np.ndarray) -> list[bytes]:
-    return [np.ascontiguousarray(a, "<u4").tobytes() for a in arrays]
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers in as few bytes each as the largest needs; the first byte says how many."""
+    kind = np.min_scalar_type(int(numbers.max(initial=0)))
+    return bytes([kind.itemsize]) + numbers.astype(kind).tobytes()
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, "<u4").astype(np.int64)
+    return np.frombuffer(data, f"u{data[0]}", offset=1).astype(np.int64)
 
 
 def align_texts(words: Words, texts: list[str | None]) -> tuple[dict[str, list], dict]:
@@ -175,14 +177,14 @@ def align_texts(words: Words, texts: list[str | None]) -> tuple[dict[str, list],
     rows = {"n_a": counts[:, 0], "n_b": counts[:, 1], "n_groups": counts[:, 2], "n_links": counts[:, 3], "groups_sha256": groups}
     chunk = {"usual_counts": np.bincount(usual.values, np.repeat(times, np.diff(usual.cuts)), len(words.vocabularies.same)).astype(np.int64),
              "pairs": pairs, "pair_counts": np.bincount(which, np.repeat(times, np.diff(others.cuts)), len(pairs)).astype(np.int64),
-             "links": packed(usual.values, usual.cuts, which, others.cuts, place, cuts)}
+             "links": [packed(x) for x in (usual.values, np.diff(usual.cuts), which, np.diff(others.cuts), place, lengths)]}
     return rows, chunk
 
 
 def add_up(links: list[bytes], usual_counts: np.ndarray, usual_best: np.ndarray, counts: np.ndarray, best: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each text of a chunk, its links whose count is the highest of their second token, and the sum of its links' counts."""
-    usual, usual_cuts, others, other_cuts, place, cuts = map(unpacked, links)
-    usual, others, texts = Ragged(usual, usual_cuts), Ragged(others, other_cuts), Ragged(place, cuts)
+    usual, usual_sizes, others, other_sizes, place, lengths = map(unpacked, links)
+    usual, others, texts = (Ragged().extended(values, sizes) for values, sizes in ((usual, usual_sizes), (others, other_sizes), (place, lengths)))
     return tuple(texts.sums((usual.sums(u[usual.values]) + others.sums(o[others.values]))[place]) for u, o in ((usual_best, best), (usual_counts, counts)))
 
 
@@ -219,6 +221,8 @@ def align(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
                 **{n: pa.array([rows[n]], pa.list_(pa.int64())) for n in numbers}, "groups_sha256": pa.array([rows["groups_sha256"]], pa.list_(pa.string())),
                 "usual_counts": pa.array([found["usual_counts"].tobytes()], pa.binary()), "pairs": pa.array([found["pairs"]], pa.list_(pa.int64())),
                 "pair_counts": pa.array([found["pair_counts"]], pa.list_(pa.int64())), "links": pa.array([found["links"]], pa.list_(pa.binary()))})
+        words.clear()  # later stages need the memory more than the next task needs the words
+        pa.default_memory_pool().release_unused()
 
     docs.select("doc_id", "text").mapInArrow(read, f"chunk long, doc_ids array<{kind.simpleString()}>, " + ", ".join(f"{n} array<long>" for n in numbers)
                                              + ", groups_sha256 array<string>, usual_counts binary, pairs array<long>, pair_counts array<long>, links array<binary>"
