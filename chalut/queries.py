@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chalut.functions.formatting import format_amount, format_day, format_month
 from chalut.plans import checks, landed, pipeline
-from chalut.plans.indicators import DEFAULT_REF, activity, catches, economy, fleet, kpis, people
+from chalut.plans.indicators import DEFAULT_REF, activity, captains, catches, economy, fleet, kpis, people
 from chalut.plans.marts import Marts
 from chalut.plans.model import Model
 from chalut.plans.warehouse import Warehouse
@@ -308,6 +308,11 @@ mean_expense_by_axis = _indicator(economy.mean_expense_by_axis)
 year_to_date_stats = _indicator(economy.year_to_date_stats)
 year_on_year_change = _indicator(economy.year_on_year_change)
 kpi_themes = _indicator(kpis.kpi_themes)
+captain_municipality_history = _indicator(captains.captain_municipality_history)
+municipality_activity = _indicator(captains.municipality_activity)
+captain_year_statement = _indicator(captains.captain_year_statement)
+overlapping_trips = _indicator(captains.overlapping_trips)
+licences_without_trips = _indicator(captains.licences_without_trips)
 
 
 # ---- exports -----------------------------------------------------------------
