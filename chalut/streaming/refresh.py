@@ -4,13 +4,15 @@ Each micro-batch reduces its files to the last arrived version of every trip in
 them and adds those rows to a log, under the batch's number. The work is
 proportional to the batch, not to the history; a retried batch replaces its own
 part of the log, and a batch runs only when new files arrived. The monthly
-result takes each trip's newest version from the log in one aggregation.
+result takes each trip's newest version from the log in one aggregation, once after
+a run that found new files; it is stored, and reading it computes nothing.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,9 +84,31 @@ class MonthlyRefresh:
             query.stop()
         if query.exception():
             raise query.exception()
+        self._refresh_months()
+
+    def _last_batch(self, table: str) -> int | None:
+        """Number of the newest batch that ``table`` has seen; None if there is no such table yet."""
+        try:
+            return self.spark.read.parquet(self._path(table)).agg(F.max("batch")).first()[0]
+        except AnalysisException as missing:
+            if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or one without rows
+                raise
+            return None
+
+    def _refresh_months(self) -> None:
+        """Store the monthly result anew if batches arrived since the last time."""
+        newest = self._last_batch("versions")
+        if newest is not None and newest != self._last_batch("months"):
+            self._months().withColumn("batch", F.lit(newest)).write.mode("append").partitionBy("batch").parquet(self._path("months"))
 
     def result(self) -> DataFrame:
-        """Trips and money per start month, each trip in its newest version."""
+        """Trips and money per start month, each trip in its newest version, as stored by the last run."""
+        newest = self._last_batch("months")
+        if newest is None:
+            return self._months()
+        return self.spark.read.parquet(self._path("months")).where(F.col("batch") == newest).drop("batch").orderBy("month")
+
+    def _months(self) -> DataFrame:
         values = [name for name, _ in MEASURES]
         newest = (self.spark.read.parquet(self._path("versions")).groupBy("campagne_id")
                   .agg(F.max_by(F.struct("month", *values), "batch").alias("_last")).select("_last.*"))
