@@ -69,8 +69,8 @@ class Chunk:
         words, pairs = np.zeros(len(self.words), np.int64), np.zeros(len(self.pairs), np.int64)
         for bucket, w, p in zip(*(rows.column(c).to_pylist() for c in ("bucket", "words", "pairs"))):
             if bucket >= 0:
-                words[self.word_order[self.word_cuts[bucket]:self.word_cuts[bucket + 1]]] = from_planes(w, 4).view(np.uint32)[:, 0]
-                pairs[self.pair_order[self.pair_cuts[bucket]:self.pair_cuts[bucket + 1]]] = from_planes(p, 4).view(np.uint32)[:, 0]
+                words[self.word_order[self.word_cuts[bucket]:self.word_cuts[bucket + 1]]] = from_planes(w, 8).view(np.uint64)[:, 0]
+                pairs[self.pair_order[self.pair_cuts[bucket]:self.pair_cuts[bucket + 1]]] = from_planes(p, 8).view(np.uint64)[:, 0]
         return words, pairs
 
 
@@ -101,7 +101,7 @@ def total_bucket(table: pa.Table) -> pa.Table:
         keys[:, :width] = np.concatenate([from_planes(part, width) for part in sent])
         counts = np.concatenate([from_planes(part, 4) for part in table.column(f"{name}_counts").to_pylist()]).view(np.uint32)[:, 0]
         _, place = np.unique(keys.view(np.uint64)[:, 0], return_inverse=True)
-        total = np.bincount(place, counts).astype(np.uint32) if len(place) else counts
+        total = np.bincount(place, counts).astype(np.uint64) if len(place) else counts.astype(np.uint64)
         if name == "word":
             size = np.array([total.sum(dtype=np.int64), np.count_nonzero(total)], np.int64).tobytes()
         out.append([planes(part) for part in np.split(total[place], np.cumsum([len(s) // width for s in sent])[:-1])])
@@ -161,7 +161,9 @@ def score_chunk(texts: pa.Table, rows: pa.Table, buckets: int) -> pa.Table:
     tokens, distinct, weights = model[0], model[1], model[2:].reshape(-1, 3)
     word, before = words[chunk.word], words[chunk.before]
     w = weights[level(before)]
-    p = w[:, 0] * pairs[chunk.pair] / np.maximum(before, 1) + w[:, 1] * word / max(tokens, 1) + w[:, 2] / (distinct + 1)
+    alone = w[:, 1] * word / max(tokens, 1) + w[:, 2] / (distinct + 1)
+    # nothing is known to follow a word that no training text has, so the other two terms share its weight
+    p = np.where(before > 0, w[:, 0] * pairs[chunk.pair] / np.maximum(before, 1) + alone, alone / (1 - w[:, 0]))
     starts = np.cumsum(chunk.lengths) - chunk.lengths
     base = np.add.reduceat(np.log10(word + 1.0), starts) - chunk.lengths * np.log10(tokens + distinct + 1)
     return pa.table({"doc_id": chunk.texts.column("doc_id"), "n_tokens": chunk.lengths, "n_known": np.add.reduceat((word > 0).astype(np.int64), starts),
