@@ -211,12 +211,29 @@ def publish_report(spark: SparkSession, store: TableStore, ref: dt.date | str =
     """Compute every report table at ``ref`` from the stored layers and publish them as one edition.
 
     Readers of ``Editions(spark, <store>/report)`` see the last whole edition
-    until the new one is complete. Returns (table_name, row_count).
+    until the new one is complete. Its table ``state`` holds the reference date and
+    the fingerprint of the layers. Returns (table_name, row_count).
     """
-    m = stored_model(spark, store)
+    m, ref = stored_model(spark, store), as_date(ref)
+    state = data_fingerprint(m).select(F.lit(ref).alias("ref"), "fingerprint")
     editions = Editions(spark, os.path.join(store.root, "report"))
-    tables = editions.publish({name: table(m, as_date(ref)) for name, table in REPORT.items()})
-    return _counts(tables)
+    tables = editions.publish({name: table(m, ref) for name, table in REPORT.items()} | {"state": state})
+    return _counts({name: tables[name] for name in REPORT})
+
+
+def refresh_report(spark: SparkSession, store: TableStore, ref: dt.date | str = DEFAULT_REF) -> DataFrame:
+    """Publish the report anew if the layers or the reference date differ from those of the last edition.
+
+    Meant to be called again and again: without a change it only computes the
+    fingerprint. When a publication fails, its error is raised, the last report
+    stays and the next call tries again. Returns one row (ref, fingerprint, published).
+    """
+    now = data_fingerprint(stored_model(spark, store)).select(F.lit(as_date(ref)).alias("ref"), "fingerprint").first()
+    last = Editions(spark, os.path.join(store.root, "report")).read("state")
+    changed = last is None or last.first() != now
+    if changed:
+        publish_report(spark, store, ref)
+    return spark.createDataFrame([(*now, changed)], "ref date, fingerprint string, published boolean")
 
 
 def refresh_all_layers(spark: SparkSession, source: str, store: TableStore, ref: dt.date | str = DEFAULT_REF, fmt: str = "parquet") -> DataFrame:

@@ -58,10 +58,10 @@ class Replacement:
     def read(self, name: str) -> DataFrame:
         return self.store.spark.read.parquet(self._path(name))
 
-    def switch(self) -> None:
-        """Make the new tables current; the layer's other tables stay as they are."""
+    def switch(self, names: list[str] | None = None) -> None:
+        """Make the new tables, or those named, current; the layer's other tables stay as they are."""
         number, folders = self.store.manifest(self.layer)
-        folders |= dict.fromkeys(self.names, self.folder)
+        folders |= dict.fromkeys(names or self.names, self.folder)
         rows = F.explode(F.array(*[F.struct(F.lit(n).alias("name"), F.lit(f).alias("folder")) for n, f in folders.items()]))
         entry = self.store.spark.range(1, numPartitions=1).select(F.lit(number + 1).alias("number"), rows.alias("t")).select("number", "t.*")
         entry.write.mode("append").parquet(self.store.manifest_path(self.layer))
