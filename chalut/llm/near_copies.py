@@ -30,9 +30,12 @@ from chalut.llm.textblocks import Block, blocks, mix
 from chalut.session import scratch_dir
 
 WIDTH, PERCENT = 5, 80
-GROUPS, LEAF, TILE = 32, 16, 4096
-#: Sets up to this size have GROUPS groups; each doubling of the size doubles them, or unrelated long texts would pass the bound.
-SMALL = 384
+GROUPS, LEAF, TILE = 64, 16, 4096
+#: Sets up to this size have GROUPS groups; each doubling of the size doubles them. With three shingles or fewer in a group,
+#: about one in 10^9 unrelated pairs passes the bound; with twelve it would be one in a hundred.
+SMALL = 192
+#: Counts are stored in four bits; the highest stands for any count from there on, and is read as MANY.
+FULL, MANY = 15, 1 << 12
 #: A shingle that this share of all documents is filed under counts as common, and is used last.
 COMMON = 0.0005
 
@@ -73,7 +76,7 @@ def enough(shared: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def points(sets: list[np.ndarray]) -> np.ndarray:
-    groups = min(32 * GROUPS, 4 * GROUPS << size_class(int(np.median([len(s) for s in sets]))))
+    groups = min(16 * GROUPS, GROUPS << max(1, size_class(int(np.median([len(s) for s in sets])))))
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     group = (np.concatenate(sets) >> np.uint64(20)) % np.uint64(groups) if sets else owner
     return np.bincount(owner * groups + group.astype(np.int64), minlength=len(sets) * groups).reshape(-1, groups)
@@ -85,17 +88,19 @@ def size_class(n: int) -> int:
 
 def packed_point(shingles: np.ndarray) -> bytes:
     groups = GROUPS << size_class(len(shingles))
-    return np.minimum(np.bincount(((shingles >> np.uint64(20)) % np.uint64(groups)).astype(np.int64), minlength=groups), 255).astype(np.uint8).tobytes()
+    counts = np.minimum(np.bincount(((shingles >> np.uint64(20)) % np.uint64(groups)).astype(np.int64), minlength=groups), FULL).astype(np.uint8)
+    return (counts[::2] | counts[1::2] << 4).tobytes()
 
 
 def unpacked_points(packed: list[bytes], groups: int) -> np.ndarray:
-    """Points with ``groups`` groups; finer ones are added up. 255 stands for any count from there on."""
-    out = np.zeros((len(packed), groups), np.int32)
+    """Points with ``groups`` groups; finer ones are added up."""
+    out = np.zeros((len(packed), groups), np.int16)
     sizes = np.array([len(p) for p in packed])
     for size in np.unique(sizes):
         rows = np.flatnonzero(sizes == size)
-        fine = np.frombuffer(b"".join(packed[i] for i in rows), np.uint8).astype(np.int32)
-        fine[fine == 255] = 1 << 20
+        pairs = np.frombuffer(b"".join(packed[i] for i in rows), np.uint8)
+        fine = np.stack([pairs & FULL, pairs >> 4], axis=1).astype(np.int16)
+        fine[fine == FULL] = MANY
         out[rows] = fine.reshape(len(rows), -1, groups).sum(1)
     return out
 

@@ -109,6 +109,16 @@ def test_box_pairs_lose_nothing():
                      if 180 * np.minimum(points[i], points[j]).sum() >= 80 * (sizes[i] + sizes[j])}
 
 
+@pytest.mark.parametrize("n", [60, 192, 384, 900])
+def test_unrelated_texts_that_share_a_line_are_no_candidates(n):
+    draw, many = np.random.default_rng(n), 3000
+    sets = [np.unique(draw.integers(0, 1 << 62, n).astype(np.uint64)) for _ in range(many)]
+    sets[1] = np.unique(np.append(sets[0][n // 12:], sets[1][:n // 12]))  # the only similar pair
+    table = pa.table({"key": np.zeros(many, np.int64), "tile": np.zeros(many, np.int32), "size_class": np.full(many, near_copies.size_class(n)),
+                      "node": np.arange(many), "n": [len(s) for s in sets], "point": [near_copies.packed_point(s) for s in sets]})
+    assert near_copies.candidate_links(table).to_pydict() == {"a": [1], "b": [0]}
+
+
 @pytest.mark.parametrize("most_around", [repeats.MOST_AROUND, 1])
 def test_repeats(docs, rows, most_around):
     seen, want = set(), {}
