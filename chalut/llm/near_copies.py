@@ -31,10 +31,11 @@ from chalut.session import scratch_dir
 
 WIDTH, PERCENT = 5, 80
 GROUPS, LEAF, TILE = 64, 16, 4096
-#: Sets up to this size have GROUPS groups; each doubling of the size doubles them. With three shingles or fewer in a group,
-#: about one in 10^9 unrelated pairs passes the bound; with twelve it would be one in a hundred.
-SMALL = 192
-#: Counts are stored in four bits; the highest stands for any count from there on, and is read as MANY.
+#: Sets up to this size have GROUPS groups; each doubling of the size doubles them. With six shingles or fewer in a group,
+#: hardly one in 10^7 unrelated pairs passes the bound; with twelve it would be one in a hundred.
+SMALL = 384
+#: Counts are stored in four bits; the highest stands for any count from there on, and is read as what the
+#: set's size leaves for it, or MANY.
 FULL, MANY = 15, 1 << 12
 #: A shingle that this share of all documents is filed under counts as common, and is used last.
 COMMON = 0.0005
@@ -92,15 +93,17 @@ def packed_point(shingles: np.ndarray) -> bytes:
     return (counts[::2] | counts[1::2] << 4).tobytes()
 
 
-def unpacked_points(packed: list[bytes], groups: int) -> np.ndarray:
-    """Points with ``groups`` groups; finer ones are added up."""
+def unpacked_points(packed: list[bytes], n: np.ndarray, groups: int) -> np.ndarray:
+    """Points of sets of ``n`` shingles with ``groups`` groups; finer ones are added up."""
     out = np.zeros((len(packed), groups), np.int16)
     sizes = np.array([len(p) for p in packed])
     for size in np.unique(sizes):
         rows = np.flatnonzero(sizes == size)
         pairs = np.frombuffer(b"".join(packed[i] for i in rows), np.uint8)
-        fine = np.stack([pairs & FULL, pairs >> 4], axis=1).astype(np.int16)
-        fine[fine == FULL] = MANY
+        fine = np.stack([pairs & FULL, pairs >> 4], axis=1).astype(np.int16).reshape(len(rows), -1)
+        full = fine == FULL
+        left = np.minimum(n[rows] - np.where(full, 0, fine).sum(1), MANY)
+        fine[full] = np.repeat(left, full.sum(1))
         out[rows] = fine.reshape(len(rows), -1, groups).sum(1)
     return out
 
@@ -140,7 +143,7 @@ def links_in_class(table: pa.Table, groups: int) -> np.ndarray:
     key, tile, node, n = (table.column(c).to_numpy() for c in ("key", "tile", "node", "n"))
     order = np.lexsort((n, tile, key))
     key, tile, node, n = key[order], tile[order], node[order], n[order]
-    vectors = unpacked_points(table.column("point").to_pylist(), groups)[order]
+    vectors = unpacked_points(table.column("point").to_pylist(), table.column("n").to_numpy(), groups)[order]
     same = (key[1:] == key[:-1]) & (tile[1:] == tile[:-1])
     starts = np.flatnonzero(np.append(True, ~same)) if len(key) else np.zeros(0, np.int64)
     lengths = np.diff(np.append(starts, len(key)))
