@@ -71,3 +71,11 @@ def test_alignment(spark, rows, size, monkeypatch):
     assert sorted(tuple(r) for r in found.collect()) == sorted(reference(rows))
     none = token_alignment.align(table.limit(0), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
     assert none.count() == 0
+
+
+def test_equal_tokens_that_only_overlap_have_one_count(spark):
+    """Both tokenizers have the token "inging". In the first text theirs only overlap, in the second they are in one place."""
+    folder = os.environ["TOKENIZER_DIR"]
+    rows = list(enumerate(["é'singinging's", ">inging"]))
+    found = token_alignment.align(spark.createDataFrame(rows, "doc_id long, text string"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    assert sorted(tuple(r) for r in found.collect()) == reference(rows)
