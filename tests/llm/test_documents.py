@@ -135,6 +135,14 @@ def test_repeats(docs, rows, most_around):
     assert got == want
 
 
+def test_buckets_follow_the_corpus(docs, monkeypatch):
+    """More text gives more buckets, not larger ones, and the same result."""
+    few = repeats.remove_repeats(docs).collect()
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 512)
+    assert sorted(repeats.remove_repeats(docs).collect(), key=str) == sorted(few, key=str)
+    assert repeats.bucket_count(1 << 34, 8) == 2 * repeats.bucket_count(1 << 33, 8) and repeats.bucket_count(0, 8) == 16
+
+
 def test_common_line_is_compared_in_many_buckets():
     """The surroundings of a line that all texts (made up) have do not meet in one bucket."""
     draw = random.Random(2)
