@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 
 from chalut.llm import (domain_mixing, exact_copies, interpolated_lm, language_id, near_copies, quality_classifier, quality_rules, repeats,
                         retrieval_packing, token_counts)
+from chalut.llm.kneser_ney import discounts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, node long"
 WORDS = {"en": "the and of house river water stone light under walking thinker", "de": "der und das haus fluss wasser stein licht unter straße größer"}
@@ -199,6 +200,49 @@ def test_quality_classifier(docs, spark):
     assert sum(kept[r.doc_id] for r in docs.where("doc_id < 150").collect()) >= 48
 
 
+def test_shuffled_prose_is_no_prose(spark):
+    """Made-up texts in which few words may follow each word, and new ones with the same words in any order."""
+    draw = random.Random(5)
+    following = {w: draw.sample(range(300), 4) for w in range(300)}
+
+    def prose() -> list[str]:
+        found = [draw.randrange(300)]
+        while len(found) < 200:
+            found.append(draw.choice(following[found[-1]]))
+        return [f"w{w}" for w in found]
+
+    texts = [prose() for _ in range(240)]
+    mixed = [draw.sample(t, len(t)) for t in texts[200:]]
+    docs = spark.createDataFrame([(i, " ".join(t), "en") for i, t in enumerate(texts + mixed)], "doc_id long, text string, lang string")
+    found = {r.doc_id: r for r in quality_classifier.classify(docs, docs.where("doc_id < 200").select("doc_id")).collect()}
+    assert sum(found[i].kept for i in range(200, 240)) >= 38 and not any(found[i].kept for i in range(240, 280))
+    assert min(found[i].perplexity for i in range(240, 280)) > 5 * max(found[i].perplexity for i in range(240))
+
+
+def test_perplexity_by_hand(spark):
+    """Made-up texts whose pairs and words are counted here one by one; a trusted text is left out of its own counts."""
+    draw = random.Random(2)
+    texts = [[draw.choice("abcdefgh") for _ in range(draw.randint(1, 12))] for _ in range(30)]
+    docs = spark.createDataFrame([(i, " ".join(t), "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string").repartition(3)
+    tokens = [list(zip([None, *t], [*t, None])) for t in texts]
+    every = collections.Counter(p for t in tokens[:20] for p in t)
+    preceded = collections.Counter(w for _, w in every)
+    cut, low = (discounts(np.array([sum(n == k for n in c.values()) for k in range(1, 5)], float)) for c in (every, preceded))
+    freed = sum(low[min(n, 3)] for n in preceded.values())
+    for r in quality_classifier.classify(docs, docs.where("doc_id < 20").select("doc_id")).collect():
+        pairs = every - collections.Counter(tokens[r.doc_id] if r.doc_id < 20 else [])
+        cost = 0.0
+        for before, word in tokens[r.doc_id]:
+            others = [n for (b, _), n in pairs.items() if b == before]
+            after = sum(w == word for _, w in pairs)
+            p = (after - low[min(after, 3)] + freed / (len(preceded) + 1)) / len(every)
+            if others:
+                n = pairs[before, word]
+                p = (n - cut[min(n, 3)] + sum(cut[min(o, 3)] for o in others) * p) / sum(others)
+            cost -= math.log(p)
+        assert r.perplexity == pytest.approx(math.exp(cost / len(tokens[r.doc_id])))
+
+
 def test_every_trusted_text_sets_limits(spark):
     """Each of many texts, made up for the test, is the only one of its language, so its own perplexity sets the limit."""
     docs = spark.range(21_000).selectExpr("id as doc_id", "concat('text ', sha2(string(id), 256)) as text", "string(id) as lang")
