@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -340,3 +341,17 @@ def test_domain_classifier_on_unseen_texts(spark):
     found = domain_mixing.posteriors(docs.where("doc_id >= 350"), domains, weights).collect()
     right = [truth[r.doc_id] == domains[max(range(2), key=r.shares.__getitem__)] for r in found]
     assert len(right) == 350 and sum(right) >= 343
+
+
+def test_classifier_fit_holds_few_rows_at_once(spark):
+    """Fitting on 4.5 million made-up words takes less than 100 MB of the calling process."""
+    draw = np.random.default_rng(6)
+    docs = spark.createDataFrame([(i, " ".join(map(str, draw.integers(0, 200_000, 1500))), "ab"[i % 2]) for i in range(3000)], "doc_id long, text string, domain string")
+    docs = docs.repartition(8).cache()
+    docs.count()
+    domain_mixing.train(docs.limit(10), docs.select("doc_id", "domain"))
+    tracemalloc.start()
+    domain_mixing.train(docs, docs.select("doc_id", "domain"))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6, peak
