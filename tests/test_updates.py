@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chalut.plans import pipeline
-from chalut.plans.updates import BUSINESS_KEYS, SURROGATE_KEYS, accept_delivery, changes_of, update_warehouse
+from chalut.plans.updates import BUSINESS_KEYS, SURROGATE_KEYS, accept_delivery, changes_of, differing_keys, differing_rows, update_warehouse
 from chalut.plans.warehouse import TABLES, Warehouse
 from chalut.sources.editions import Editions
 from chalut.sources.raw import dataset_path, read_all
@@ -128,3 +128,14 @@ def test_report_is_published_after_changes_only(spark, updated, monkeypatch):
     assert published("2026-07-01") and not published("2026-07-01")
     assert report.read("trips_by_month").inputFiles() != first
     assert report.read("state").first().ref == dt.date(2026, 7, 1)
+
+
+def test_tables_are_compared_by_keys_and_hashes(spark):
+    columns = "capture_id string, zone_peche_id string, nb_zones int, facteur double"
+    old = spark.createDataFrame([("a", "z", 1, None), ("b", "z", None, 1.0), ("c", "z", 1, 1.0), (None, "z", 2, 0.5)], columns)
+    new = spark.createDataFrame([("a", "z", None, 1.0), ("b", "z", None, 1.0), ("d", "z", 1, 1.0), (None, "z", 2, 0.25)], columns)
+    keys = differing_keys("bridge_catch_zone", old, new)
+    found = differing_rows("bridge_catch_zone", old, new, keys, DAY).drop("loaded_on").collect()
+    assert {tuple(r) for r in found} == {("a", "z", None, 1.0, "changed"), ("c", "z", 1, 1.0, "removed"), ("d", "z", 1, 1.0, "added"), (None, "z", 2, 0.25, "changed")}
+    plan = keys._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("Aggregate") == 1
