@@ -53,3 +53,13 @@ def test_scans_are_pruned(spark, sf0001, name):
     files = " ".join(re.findall(r"Location: [^\n]*", plan))
     for unwanted in PRUNED[name]:
         assert unwanted not in read and unwanted not in files, f"{name} reads {unwanted}"
+
+
+def test_catches_are_shuffled_once_to_meet_their_trip(spark, sf0001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # joins as they are planned for large tables
+    try:
+        plan = q.mart_trip_catch(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(re.findall(r"Exchange hashpartitioning\(campagne_id#", plan)) == 1
