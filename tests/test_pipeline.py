@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from chalut.functions.dates import as_date
 from chalut.plans import pipeline
+from chalut.plans.indicators import DEFAULT_REF
+from chalut.plans.indicators.report import REPORT
 from chalut.plans.marts import MARTS
 from chalut.plans.model import Model
 from chalut.plans.staging import Staging, StagingRefused
 from chalut.plans.warehouse import TABLES, Warehouse
 from chalut.sources.schemas import STAGING_TABLES
 from chalut.sources.tables import MissingTables, TableStore
+from tests.compare import assert_same_rows
 
 
 def _counts(df):
@@ -58,6 +63,21 @@ def test_stored_tables_equal_lazy_model(spark, sf0001, built):
         assert m.table(name).exceptAll(stored).count() == 0, name
 
 
+def test_stored_report_equals_lazy_model(spark, sf0001, built):
+    """Stored layers hold each id once; figures that rely on it are those of the sources."""
+    stored, m = pipeline.stored_model(spark, built[0]), Model.from_source(spark, sf0001)
+    for name in ["kpi_themes", "weight_by_zone", "catches_by_month", "catches_by_species", "trips_by_month", "catch_per_trip_by_year"]:
+        table = REPORT[name]
+        assert_same_rows([tuple(r) for r in table(stored, as_date(DEFAULT_REF)).collect()], [tuple(r) for r in table(m, as_date(DEFAULT_REF)).collect()], name)
+
+
+def test_stored_catches_are_counted_without_a_shuffle(spark, built):
+    stored = pipeline.stored_model(spark, built[0])
+    for name in ["catches_by_month", "catches_by_product", "trips_by_month"]:
+        plan = REPORT[name](stored, as_date(DEFAULT_REF))._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(r"hashpartitioning\([^)]*(capture_id|campagne_id)#", plan), name
+
+
 def test_resume_from_staging_gives_same_tables(spark, built):
     store, _, wh, marts = built
     before = {n: store.read("marts", n).collect() for n in MARTS}
